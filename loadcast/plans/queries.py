@@ -1,13 +1,93 @@
 """Named queries: each takes a Spark session and a data folder holding the
 feed tables (``meter_readings``, ``legacy_readings``, ``buildings``,
-``scoring_requests`` as ``<name>.parquet``) and returns a DataFrame."""
+``scoring_requests`` as ``<name>.parquet``) and returns a DataFrame.
+
+Stages (clean table, feature table, models) are built on first use and
+reused within the Spark application; see :mod:`loadcast.plans.stages`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadcast.operators import sampling, sequence
+from loadcast.plans import features as feature_plan
 from loadcast.plans import reports
-from loadcast.plans.stages import feature_table
+from loadcast.plans.clean import stage_counts_frame
+from loadcast.plans.stages import clean_result, clean_table, feature_table
+from loadcast.schema import CLEAN_COLUMNS, SERIES_ORDER
+from loadcast.sources.feeds import raw_readings
+
+
+# -- raw feeds and cleaning -------------------------------------------------
+
+
+def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds stacked by column name, tagged with their source feed."""
+    return raw_readings(spark, data_dir, tag="source")
+
+
+def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cleaning job and return the written clean table."""
+    return clean_table(spark, data_dir)
+
+
+def cleaning_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage_counts_frame(spark, clean_result(spark, data_dir).counts)
+
+
+def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 clean readings by time, then delivery position."""
+    return sampling.head_rows(clean_table(spark, data_dir), 20, SERIES_ORDER).select(*CLEAN_COLUMNS)
+
+
+# -- features ---------------------------------------------------------------
+
+
+def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the feature job and return the written feature table."""
+    return feature_table(spark, data_dir)
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_plan.calendar_table(clean_table(spark, data_dir))
+
+
+def temperature_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_plan.temperature_table(clean_table(spark, data_dir))
+
+
+def day_period_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_plan.day_period_coding(clean_table(spark, data_dir))
+
+
+def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_plan.window_feature_table(clean_table(spark, data_dir))
+
+
+def global_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lags and rolling statistics with the whole table as one sequence."""
+    return feature_plan.window_feature_table(clean_table(spark, data_dir), series=[])
+
+
+def leak_free_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_plan.window_feature_table(clean_table(spark, data_dir), include_current=False)
+
+
+def time_aware_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_table(spark, data_dir)
+    lagged = sequence.time_lags(clean, {"lag_1h": 1, "lag_24h": 24, "lag_168h": 168})
+    return lagged.select("file_name", "line_no", "meter_id", "ts", "lag_1h", "lag_24h", "lag_168h")
+
+
+def rolling_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings more than four deviations from their meter's previous 24 readings."""
+    scored = sequence.trailing_zscore(clean_table(spark, data_dir), window=24)
+    return scored.filter(F.abs(F.col("z")) > 4).select("file_name", "line_no", "meter_id", "ts", "energy", "z")
+
+
+# -- reports ----------------------------------------------------------------
 
 
 def building_season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
