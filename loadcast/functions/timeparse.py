@@ -28,3 +28,11 @@ def parse_reading_time(text: str | Column = "date") -> Column:
         col.rlike(READING_TIME_PATTERN),
         F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
     )
+
+
+def hours_between(start: str | Column, end: str | Column) -> Column:
+    """Fractional hours from ``start`` to ``end``, computed on wall-clock
+    times (no session time zone, so daylight-saving changes do not shift it)."""
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    return F.timestamp_diff("MICROSECOND", s, e).cast("double") / F.lit(3.6e9)

@@ -129,13 +129,13 @@ _FEED_SELECT = (
     "hdd18_3, cdd0, cdd10, holiday, wind_speed, file_name, line_no, received_at FROM {t}"
 )
 
-_TS_SQL = (
+TS_SQL = (
     "CASE WHEN regexp_full_match(date, '(\\d{1,2})/(\\d{1,2})/(\\d{4}) (\\d{1,2}):(\\d{2})') "
     "THEN try_strptime(date, '%m/%d/%Y %H:%M') END"
 )
 
 
-def _missing_sql(c: str) -> str:
+def missing_sql(c: str) -> str:
     if c == "holiday":
         return "holiday IS NULL"
     return f"({c} IS NULL OR isnan({c}))"
@@ -164,14 +164,14 @@ RAW_ROWS_CTE = (
 
 PARSED_ROWS_CTE = (
     "parsed_rows AS (SELECT meter_id, building_code, "
-    + _TS_SQL
+    + TS_SQL
     + " AS ts, energy, t2m, t2m_min, t2m_max, rh2m, allsky, hdd18_3, cdd0, cdd10, holiday, "
     "wind_speed, file_name, line_no, received_at FROM raw_rows)"
 )
 
 COMPLETE_ROWS_CTE = (
     "complete_rows AS (SELECT * FROM parsed_rows WHERE ts IS NOT NULL AND NOT ("
-    + " OR ".join(_missing_sql(c) for c in REQUIRED_VALUES)
+    + " OR ".join(missing_sql(c) for c in REQUIRED_VALUES)
     + "))"
 )
 

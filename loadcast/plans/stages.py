@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.plans.clean import CleanResult, run_clean
 from loadcast.plans.features import build_features
+from loadcast.plans.training import train_and_evaluate
 from loadcast.sources.tables import write_and_reload
 from loadcast.workspace import Workspace, workspace_for
 
@@ -59,3 +60,24 @@ def leak_free_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
             ws.table("features_leak_free"),
         ),
     )
+
+
+def training_result(spark: SparkSession, data_dir: str):
+    """Fit, evaluate and save both models once per application."""
+    ws = workspace_for(spark, data_dir)
+    return _memo(ws, "training", lambda: train_and_evaluate(feature_table(spark, data_dir), ws.path("models")))
+
+
+def saved_model_path(spark: SparkSession, data_dir: str, version: str) -> str:
+    return training_result(spark, data_dir).model_paths[version]
+
+
+def leak_free_training_result(spark: SparkSession, data_dir: str):
+    ws = workspace_for(spark, data_dir)
+    return _memo(
+        ws,
+        "training_leak_free",
+        lambda: train_and_evaluate(
+            leak_free_feature_table(spark, data_dir), ws.path("models_leak_free"), versions=("v1",)
+        ),
+    )
