@@ -91,19 +91,36 @@ def target_correlation(df: DataFrame, columns: list[str], target: str) -> DataFr
     return _explode(row, entries)
 
 
-def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson correlation of every pair (a, b), a before b in ``columns``."""
-    aggs = []
+def correlation_matrix(df: DataFrame, columns: list[str], complete: bool = False) -> DataFrame:
+    """Pearson correlation of every pair (a, b), a before b in ``columns``.
+
+    With ``complete=True`` (no NULLs in any column, as in clean readings)
+    each column's deviation is computed once and shared by all its pairs;
+    otherwise each pair uses only the rows where both values are present.
+    """
     pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1, len(columns))]
-    for i, j in pairs:
-        cov, sx, sy = _pearson(F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double"))
-        aggs += [cov.alias(f"_c{i}_{j}"), sx.alias(f"_x{i}_{j}"), sy.alias(f"_y{i}_{j}")]
+    x = [F.col(c).cast("double") for c in columns]
+    aggs = []
+    if complete:
+        aggs += [F.stddev_samp(x[i]).alias(f"_s{i}") for i in range(len(columns))]
+        for i, j in pairs:
+            aggs.append(F.covar_samp(x[i], x[j]).alias(f"_c{i}_{j}"))
+    else:
+        for i, j in pairs:
+            cov, sx, sy = _pearson(x[i], x[j])
+            aggs += [cov.alias(f"_c{i}_{j}"), sx.alias(f"_x{i}_{j}"), sy.alias(f"_y{i}_{j}")]
     row = df.agg(*aggs)
+
+    def devs(i: int, j: int) -> tuple[Column, Column]:
+        if complete:
+            return F.col(f"_s{i}"), F.col(f"_s{j}")
+        return F.col(f"_x{i}_{j}"), F.col(f"_y{i}_{j}")
+
     entries = [
         F.struct(
             F.lit(columns[i]).alias("col_a"),
             F.lit(columns[j]).alias("col_b"),
-            _corr(F.col(f"_c{i}_{j}"), F.col(f"_x{i}_{j}"), F.col(f"_y{i}_{j}")).alias("corr"),
+            _corr(F.col(f"_c{i}_{j}"), *devs(i, j)).alias("corr"),
         )
         for i, j in pairs
     ]

@@ -11,15 +11,15 @@ Stages, in order:
 
 The ``distinct`` stage is written once and every sigma step aggregates over
 that table, so the ten sequential bound computations do not re-read and
-re-parse the raw feeds. Row counts for the audit come from one pass over the
-raw rows plus counts of the written tables.
+re-parse the raw feeds. Row counts for the audit are observed while the
+stage tables are written, without extra passes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators.cleaning import (
@@ -80,18 +80,26 @@ def run_clean(
     """
     raw = raw_readings(spark, data_dir)
     parsed = parsed_readings(raw)
-    first = parsed.agg(
+    # Stage counts are observed while the stage tables are written, so the
+    # raw feeds are scanned once, not once more just to count them.
+    before = Observation("cleaning_input")
+    parsed = parsed.observe(
+        before,
         F.count(F.lit(1)).alias("raw"),
         F.count_if(complete_predicate(parsed, ["ts", *REQUIRED_VALUES])).alias("complete"),
-    ).first()
-    distinct = write_and_reload(distinct_readings(parsed), distinct_path)
+    )
+    distinct_rows = Observation("cleaning_distinct")
+    distinct = write_and_reload(
+        distinct_readings(parsed).observe(distinct_rows, F.count(F.lit(1)).alias("n")), distinct_path
+    )
     filtered, steps = sigma_filter_sequential(distinct, measures or MEASURES)
-    clean = write_and_reload(filtered, clean_path)
+    kept = Observation("cleaning_kept")
+    clean = write_and_reload(filtered.observe(kept, F.count(F.lit(1)).alias("n")), clean_path)
     counts = {
-        "raw": first["raw"],
-        "complete": first["complete"],
-        "distinct": distinct.count(),
-        "outliers_removed": clean.count(),
+        "raw": before.get["raw"],
+        "complete": before.get["complete"],
+        "distinct": distinct_rows.get["n"],
+        "outliers_removed": kept.get["n"],
     }
     return CleanResult(clean, distinct, counts, steps, clean_path, distinct_path)
 

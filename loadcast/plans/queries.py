@@ -212,7 +212,7 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.correlation_matrix(clean_table(spark, data_dir), REQUIRED_VALUES)
+    return profiling.correlation_matrix(clean_table(spark, data_dir), REQUIRED_VALUES, complete=True)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

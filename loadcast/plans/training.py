@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loadcast.operators import models
 from loadcast.operators.profiling import describe_columns, target_correlation
 from loadcast.operators.sampling import split_flag
-from loadcast.schema import MODEL_INPUTS
+from loadcast.schema import LINE_KEY, MODEL_INPUTS
 from loadcast.sources.tables import save_model
 
 MODEL_VERSIONS = ("v1", "v2")
@@ -42,6 +42,18 @@ def with_split(features: DataFrame, train_fraction: float = 0.8, seed: int = 42)
     return features.withColumn("is_train", split_flag(train_fraction, seed))
 
 
+def training_rows(train: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Training rows spread over the cluster in a layout fixed by their key.
+
+    Boosted trees make one pass per tree level, so the input is persisted
+    and spread over at least the cluster's parallelism. Hash partitioning by
+    the line key and sorting within partitions makes the layout, and so the
+    fitted model, independent of how the feature files were written.
+    """
+    n = partitions or max(train.sparkSession.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
+    return train.repartition(n, *LINE_KEY).sortWithinPartitions(*LINE_KEY).persist()
+
+
 def fit(version: str, train: DataFrame, params: models.TreeParams) -> PipelineModel:
     pipeline = models.base_pipeline(params) if version == "v1" else models.seasonal_pipeline(params)
     return pipeline.fit(train)
@@ -52,9 +64,14 @@ def evaluate(version: str, model: PipelineModel, split: DataFrame) -> tuple[Data
     keep = ["file_name", "line_no", "building_code", "season", "energy"]
     test_pred = models.predict(model, split.filter(~F.col("is_train")), keep)
     metrics = models.regression_metrics(test_pred).withColumnRenamed("n", "n_test")
-    n_train = split.agg(F.count_if(F.col("is_train")).alias("n_train"))
-    row = n_train.crossJoin(metrics).select(
-        F.lit(version).alias("model_version"), "n_train", "n_test", "rmse", "mae", "r2"
+    n_train = split.filter(F.col("is_train")).count()
+    row = metrics.select(
+        F.lit(version).alias("model_version"),
+        F.lit(n_train).cast("bigint").alias("n_train"),
+        "n_test",
+        "rmse",
+        "mae",
+        "r2",
     )
     return test_pred, row
 
@@ -67,7 +84,7 @@ def train_and_evaluate(
 ) -> TrainingResult:
     """Fit, evaluate and save each model version under ``model_dir/<version>``."""
     split = with_split(features)
-    train = split.filter(F.col("is_train"))
+    train = training_rows(split.filter(F.col("is_train")))
     fitted, paths, preds, rows = {}, {}, {}, []
     for version in versions:
         model = fit(version, train, params)
@@ -76,6 +93,7 @@ def train_and_evaluate(
         pred, row = evaluate(version, model, split)
         fitted[version], paths[version], preds[version] = model, path, pred
         rows.append(row)
+    train.unpersist()
     evaluation = rows[0]
     for r in rows[1:]:
         evaluation = evaluation.unionByName(r)
