@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loadcast.schema import SERIES_ORDER
+from loadcast.workspace import checkpoint_root
 
 FeatureFn = Callable[[WindowSpec], dict[str, Column]]
 
@@ -62,6 +63,26 @@ def bucketed_window(
     return inner.select(*out_cols).unionByName(fixed.select(*out_cols))
 
 
+_RANGE = "_range_bucket"
+
+
+def with_range_buckets(df: DataFrame, order_by: list[str], buckets: int | None = None) -> tuple[DataFrame, Column]:
+    """Number contiguous ranges of ``order_by`` holding about equal row counts.
+
+    ``repartitionByRange`` samples the order key and cuts it into ranges, so
+    a hot time (many rows at one hour) is split by the later order columns
+    too. The bucket numbers are frozen with a checkpoint (under the
+    session's checkpoint folder) so every later pass sees the same ranges.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = buckets or max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    ranged = df.repartitionByRange(n, *order_by).withColumn(_RANGE, F.spark_partition_id())
+    return ranged.checkpoint(eager=True), F.col(_RANGE)
+
+
 def lag_rolling_features(
     value: str = "energy",
     lags: tuple[int, ...] = (1, 2),
@@ -96,22 +117,30 @@ def series_window_features(
     """``energy_lag1``, ``energy_lag2``, ``energy_ma_3``, ``energy_std_3`` per series.
 
     ``series=["meter_id"]`` (the default) gives one sequence per meter,
-    bucketed by month of ``ts``; ``series=[]`` treats the whole table as one
-    sequence, bucketed by hour, as a single-sequence job would compute it.
+    bucketed by month of ``ts`` (a meter-month holds at most one month of
+    readings, whatever the meter's history); ``series=[]`` treats the whole
+    table as one sequence, as a single-sequence job would compute it, cut
+    into balanced contiguous ranges (``bucket_unit="range"``) so no time of
+    day or hot hour lands whole in one task.
     """
     series = ["meter_id"] if series is None else series
     order_by = order_by or SERIES_ORDER
-    unit = bucket_unit or ("month" if series else "hour")
+    unit = bucket_unit or ("month" if series else "range")
     width = 3
     lookback = width - 1 if include_current else width
-    return bucketed_window(
+    if unit == "range":
+        df, bucket = with_range_buckets(df, [*series, *order_by])
+    else:
+        bucket = F.date_trunc(unit, F.col("ts"))
+    out = bucketed_window(
         df,
         lag_rolling_features(include_current=include_current, width=width),
         partition_by=series,
         order_by=order_by,
-        bucket=F.date_trunc(unit, F.col("ts")),
+        bucket=bucket,
         lookback=max(2, lookback),
     )
+    return out.drop(_RANGE) if unit == "range" else out
 
 
 def trailing_zscore(

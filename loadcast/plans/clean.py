@@ -33,6 +33,7 @@ from loadcast.operators.cleaning import (
 from loadcast.schema import MEASURES, REQUIRED_VALUES
 from loadcast.sources.feeds import raw_readings
 from loadcast.sources.tables import write_and_reload
+from loadcast.workspace import checkpoint_root
 
 STAGES = ["raw", "complete", "distinct", "outliers_removed"]
 
@@ -114,6 +115,7 @@ def sigma_filter_until_stable(
     survivors and the number of passes, the last one included.
     """
     measures = measures or MEASURES
+    checkpoint_root(df.sparkSession)
     current = df
     n = current.count()
     passes = 0

@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcast.workspace import checkpoint_root
+
 
 def read_partitions(spark: SparkSession, path: str, partition: str, values: list) -> DataFrame | None:
     """Rows of the touched partitions, or None when the table does not exist yet."""
@@ -41,6 +43,7 @@ def merge_into_partitions(
     values = touched_values(batch, partition)
     if not values:
         return
+    checkpoint_root(spark)
     existing = read_partitions(spark, path, partition, values)
     merged = merge(existing, batch).checkpoint(eager=True)
     (

@@ -74,3 +74,18 @@ def test_leak_free_law(spark):
     a = series_window_features(base, include_current=False, bucket_unit="day").orderBy("ts").collect()
     b = series_window_features(changed, include_current=False, bucket_unit="day").orderBy("ts").collect()
     assert [a[2][c] for c in cols] == [b[2][c] for c in cols]
+
+
+def test_range_buckets_split_a_hot_hour(spark):
+    """Many rows at one hour: balanced ranges give the same features as one bucket."""
+    rows = []
+    for i in range(300):
+        hour = 5 if i % 3 else i % 11
+        rows.append((i % 7, f"2024-01-01 {hour:02d}:00:00", float((i * 37) % 101), f"f{i % 13}", i))
+    df = spark.createDataFrame(rows, "meter_id long, ts string, energy double, file_name string, line_no int").withColumn(
+        "ts", F.to_timestamp_ntz("ts")
+    )
+    by_range = series_window_features(df.repartition(5), series=[], bucket_unit="range")
+    single = series_window_features(df, series=[], bucket_unit="year")
+    key = ["ts", "file_name", "line_no"]
+    assert by_range.orderBy(*key).collect() == single.orderBy(*key).collect()
