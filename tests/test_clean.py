@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
 
-from pyspark.sql import functions as F
 
 from loadcast.functions.timeparse import parse_reading_time
 from loadcast.operators.cleaning import drop_incomplete, sigma_filter, sigma_filter_sequential

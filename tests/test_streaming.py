@@ -8,7 +8,6 @@ import os
 import tempfile
 import time
 
-import pytest
 from pyspark.sql import functions as F
 
 from loadcast.plans import queries as q
