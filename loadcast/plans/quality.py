@@ -47,6 +47,20 @@ def quarantine_bad_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(raw: DataFrame) -> DataFrame:
+    """Per feed, arrival day and reason: how many delivered lines were set
+    aside, for watching feed health over time."""
+    bad = raw.dropDuplicates(LINE_KEY).withColumn("ts", parse_reading_time("date"))
+    reason = quarantine_reason(bad, "ts", REQUIRED_VALUES)
+    feed = F.when(F.col("file_name").startswith("feeds/hourly/"), "hourly").otherwise("legacy")
+    return (
+        bad.withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
+        .groupBy(feed.alias("feed"), F.to_date("received_at").alias("received_date"), "reason")
+        .agg(F.count(F.lit(1)).alias("n_lines"))
+    )
+
+
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Lines delivered more than once, with their number of copies."""
     return (
@@ -283,3 +297,14 @@ SCORING_REQUEST_RETRIES_SQL = (
     "SELECT client_ref, CAST(sum(n) AS BIGINT) AS n_requests, min(first_id) AS first_request_id, "
     "max(last_at) AS last_requested_at, count(*) AS n_payloads FROM p GROUP BY client_ref HAVING sum(n) > 1"
 )
+
+QUARANTINE_SUMMARY_SQL = (
+    _RAW
+    + _LINES
+    + ",\n"
+    + _TIMED_LINES
+    + f",\nr AS (SELECT *, {_REASON} AS reason FROM timed)\n"
+    "SELECT CASE WHEN file_name LIKE 'feeds/hourly/%' THEN 'hourly' ELSE 'legacy' END AS feed, "
+    "CAST(received_at AS DATE) AS received_date, reason, count(*) AS n_lines FROM r "
+    "WHERE reason IS NOT NULL GROUP BY ALL"
+)

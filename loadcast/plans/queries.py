@@ -248,6 +248,10 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(bad, ws.fresh("quarantine"))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_summary(raw_readings(spark, data_dir))
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_deliveries(raw_readings(spark, data_dir))
 

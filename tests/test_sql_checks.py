@@ -23,6 +23,7 @@ CASES = [
     ("naive_forecast_by_meter", rs.NAIVE_FORECAST_BY_METER_SQL, ["meter_id"]),
     ("parse_reading_times", qs.PARSE_READING_TIMES_SQL, ["file_name", "line_no"]),
     ("quarantine_bad_rows", qs.QUARANTINE_BAD_ROWS_SQL, ["file_name", "line_no"]),
+    ("quarantine_summary", qs.QUARANTINE_SUMMARY_SQL, ["feed", "received_date", "reason"]),
     ("duplicate_deliveries", qs.DUPLICATE_DELIVERIES_SQL, ["file_name", "line_no"]),
     ("conflicting_resends", qs.CONFLICTING_RESENDS_SQL, ["meter_id", "ts"]),
     ("unknown_building_readings", qs.UNKNOWN_BUILDING_READINGS_SQL, ["building_code"]),
