@@ -21,7 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
@@ -40,6 +40,13 @@ class HighWater:
     at_last: object = None
 
 
+def _ntz(value) -> Column:
+    """A zone-free timestamp literal (NULL for None)."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _prefix_max_by_arrival(rows: DataFrame) -> DataFrame:
     """Per distinct arrival time: ``high`` = max reading time of strictly
     earlier arrivals in ``rows`` (NULL when there are none)."""
@@ -62,13 +69,10 @@ def late_rows(rows: DataFrame, state: HighWater = HighWater(), behind_hours: flo
     highs = _prefix_max_by_arrival(rows)
     prior = F.lit(None).cast("timestamp_ntz")
     if state.last_arrival is not None:
-        newer = F.col("received_at") > F.lit(state.last_arrival).cast("timestamp_ntz")
-        prior = F.when(
-            newer,
-            F.greatest(
-                F.lit(state.before_last).cast("timestamp_ntz"), F.lit(state.at_last).cast("timestamp_ntz")
-            ),
-        ).otherwise(F.lit(state.before_last).cast("timestamp_ntz"))
+        newer = F.col("received_at") > _ntz(state.last_arrival)
+        prior = F.when(newer, F.greatest(_ntz(state.before_last), _ntz(state.at_last))).otherwise(
+            _ntz(state.before_last)
+        )
     joined = rows.join(highs.select("received_at", "high"), on="received_at").withColumn(
         "high", F.greatest(prior, F.col("high"))
     )
@@ -85,8 +89,8 @@ def advance(state: HighWater, rows: DataFrame) -> HighWater:
         return state
     last = newest if state.last_arrival is None or newest > state.last_arrival else state.last_arrival
     agg = rows.agg(
-        F.max(F.when(F.col("received_at") < F.lit(last).cast("timestamp_ntz"), F.col("ts"))).alias("before"),
-        F.max(F.when(F.col("received_at") == F.lit(last).cast("timestamp_ntz"), F.col("ts"))).alias("at"),
+        F.max(F.when(F.col("received_at") < _ntz(last), F.col("ts"))).alias("before"),
+        F.max(F.when(F.col("received_at") == _ntz(last), F.col("ts"))).alias("at"),
     ).first()
 
     def top(*values):
