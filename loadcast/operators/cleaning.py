@@ -92,6 +92,19 @@ class SigmaStep:
     column: str
     mean: float | None
     stddev: float | None
+    rows: int | None = None
+
+
+def sigma_step(df: DataFrame, column: str, k: float = 3.0) -> tuple[DataFrame, SigmaStep]:
+    """One sigma filter step: moments and row count in one aggregation, then
+    the literal range predicate (no-op when the deviation is NULL or 0)."""
+    row = df.agg(F.avg(column).alias("m"), F.stddev_samp(column).alias("s"), F.count(F.lit(1)).alias("n")).first()
+    m, s = row["m"], row["s"]
+    step = SigmaStep(column, m, s, row["n"])
+    if s is None or s == 0:
+        return df, step
+    lo, hi = m - k * s, m + k * s
+    return df.filter((F.col(column) >= F.lit(lo)) & (F.col(column) <= F.lit(hi))), step
 
 
 def sigma_filter_sequential(
@@ -109,11 +122,8 @@ def sigma_filter_sequential(
     steps = []
     out = df
     for c in columns:
-        m, s = column_moments(out, c)
-        steps.append(SigmaStep(c, m, s))
-        if s is not None and s != 0:
-            lo, hi = m - k * s, m + k * s
-            out = out.filter((F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi)))
+        out, step = sigma_step(out, c, k)
+        steps.append(step)
     return out, steps
 
 

@@ -33,7 +33,6 @@ from loadcast.operators.cleaning import (
 from loadcast.schema import MEASURES, REQUIRED_VALUES
 from loadcast.sources.feeds import raw_readings
 from loadcast.sources.tables import write_and_reload
-from loadcast.workspace import checkpoint_root
 
 STAGES = ["raw", "complete", "distinct", "outliers_removed"]
 
@@ -106,27 +105,53 @@ def run_clean(
 
 
 def sigma_filter_until_stable(
-    df: DataFrame, measures: list[str] | None = None, max_passes: int = 100
+    df: DataFrame, measures: list[str] | None = None, max_passes: int = 100, k: float = 3.0
 ) -> tuple[DataFrame, int]:
     """Repeat the sequential sigma pass until a full pass removes nothing.
 
-    Each pass's survivors are checkpointed (to the session's checkpoint
-    folder), so the plan does not grow with the number of passes. Returns the
-    survivors and the number of passes, the last one included.
+    Range predicates on one column combine exactly into a single interval
+    (the greatest lower and the least upper bound seen), so every step
+    filters the input with at most one range per column: the plan stays a
+    scan plus a small filter however many passes run, nothing is
+    materialised, and the ranges are pushed into the Parquet scan. The first
+    step of each pass also counts its input, which tells whether the
+    previous pass removed anything; the loop stops right there. Returns the
+    survivors and the number of passes, the last one (that removed nothing)
+    included.
     """
     measures = measures or MEASURES
-    checkpoint_root(df.sparkSession)
-    current = df
-    n = current.count()
-    passes = 0
-    while True:
-        passes += 1
-        survivors, _ = sigma_filter_sequential(current, measures)
-        survivors = survivors.checkpoint(eager=True)
-        kept = survivors.count()
-        if kept == n or passes >= max_passes:
-            return survivors, passes
-        current, n = survivors, kept
+    bounds: dict[str, tuple[float, float]] = {}
+
+    def kept(source: DataFrame) -> DataFrame:
+        pred = F.lit(True)
+        for c, (lo, hi) in bounds.items():
+            pred = pred & (F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi))
+        return source.filter(pred) if bounds else source
+
+    # The measures are cached once for the many small aggregations; the
+    # survivors returned are defined over the input itself.
+    cached = df.select(*measures).persist()
+    try:
+        before, passes = None, 0
+        while True:
+            for i, c in enumerate(measures):
+                row = kept(cached).agg(
+                    F.avg(c).alias("m"), F.stddev_samp(c).alias("s"), F.count(F.lit(1)).alias("n")
+                ).first()
+                if i == 0:
+                    if before is not None and row["n"] == before:
+                        return kept(df), passes
+                    passes += 1
+                    before = row["n"]
+                m, s = row["m"], row["s"]
+                if s is not None and s != 0:
+                    lo, hi = m - k * s, m + k * s
+                    old_lo, old_hi = bounds.get(c, (lo, hi))
+                    bounds[c] = (max(lo, old_lo), min(hi, old_hi))
+            if passes >= max_passes:
+                return kept(df), passes
+    finally:
+        cached.unpersist()
 
 
 # ---------------------------------------------------------------------------
