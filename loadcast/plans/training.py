@@ -45,12 +45,14 @@ def with_split(features: DataFrame, train_fraction: float = 0.8, seed: int = 42)
 def training_rows(train: DataFrame, partitions: int | None = None) -> DataFrame:
     """Training rows spread over the cluster in a layout fixed by their key.
 
-    Boosted trees make one pass per tree level, so the input is persisted
-    and spread over at least the cluster's parallelism. Hash partitioning by
-    the line key and sorting within partitions makes the layout, and so the
-    fitted model, independent of how the feature files were written.
+    Boosted trees run several small jobs per tree level, so the input is
+    persisted and spread over exactly the cluster's parallelism: fewer
+    partitions leave cores idle, more add task overhead to every job. Hash
+    partitioning by the line key and sorting within partitions makes the
+    layout, and so the fitted model, independent of how the feature files
+    were written.
     """
-    n = partitions or max(train.sparkSession.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
+    n = partitions or train.sparkSession.sparkContext.defaultParallelism
     return train.repartition(n, *LINE_KEY).sortWithinPartitions(*LINE_KEY).persist()
 
 
