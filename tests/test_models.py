@@ -156,3 +156,41 @@ def test_score_requests_season_rules(spark, trained):
     assert out[4].status == "unknown_model" and out[4].model_version is None
     assert out[5].status == "unknown_model"
     assert out[6].status == "invalid_input"
+
+
+def test_leak_free_evaluation_laws(spark, sf001):
+    from loadcast.plans.stages import leak_free_training_result
+
+    r = q.leak_free_model_evaluation(spark, sf001).first()
+    assert r.mae <= r.rmse
+    assert r.r2 <= 1
+    split = leak_free_training_result(spark, sf001).split
+    test = split.filter(~F.col("is_train"))
+    assert r.n_test == test.count()
+    var = test.agg(F.var_pop("energy")).first()[0]
+    assert math.isclose(r.r2, 1 - r.rmse**2 / var, rel_tol=1e-9)
+    # The leak-free split draws the same rows as the default split for shared lines.
+    default = {(x.file_name, x.line_no): x.is_train for x in training_result(spark, sf001).split.select("file_name", "line_no", "is_train").collect()}
+    for x in split.select("file_name", "line_no", "is_train").collect():
+        if (x.file_name, x.line_no) in default:
+            assert default[(x.file_name, x.line_no)] == x.is_train
+
+
+def test_refresh_all_stages(spark, sf001):
+    from loadcast.plans.refresh import refresh_all_stages
+    from loadcast.plans.stages import clean_result
+
+    stages = {r.stage: r for r in refresh_all_stages(spark, sf001).collect()}
+    assert list(stages) == [
+        "clean_readings",
+        "build_features",
+        "model_v1",
+        "model_v2",
+        "perturbed_sample",
+        "score_perturbed_v1",
+        "score_perturbed_v2",
+    ]
+    assert stages["clean_readings"].n_rows == clean_result(spark, sf001).counts["outliers_removed"]
+    assert stages["build_features"].n_rows == feature_table(spark, sf001).count()
+    assert stages["score_perturbed_v1"].n_rows == stages["perturbed_sample"].n_rows == stages["score_perturbed_v2"].n_rows
+    assert PipelineModel.load(stages["model_v2"].path).stages[-1].getNumTrees == 100

@@ -96,3 +96,45 @@ def test_gap_report_on_made_up_hours(spark):
     df = spark.createDataFrame(rows, "meter_id bigint, date string")
     r = quality.meter_gap_report(df).first()
     assert (r.n_hours, r.n_missing_hours, r.n_gaps, r.longest_gap_hours) == (6, 5, 2, 3)
+
+
+def _brute_sigma_until_stable(rows, cols, k=3.0):
+    import statistics
+
+    kept = list(rows)
+    passes = 0
+    while True:
+        passes += 1
+        before = len(kept)
+        for c in cols:
+            vals = [r[c] for r in kept]
+            if len(vals) < 2:
+                continue
+            m, s = statistics.fmean(vals), statistics.stdev(vals)
+            if s == 0:
+                continue
+            kept = [r for r in kept if m - k * s <= r[c] <= m + k * s]
+        if len(kept) == before:
+            return kept, passes
+
+
+def test_sigma_until_stable_equals_brute_force(spark):
+    """Made-up rows with nested outliers that only show after earlier passes."""
+    from loadcast.plans.clean import sigma_filter_until_stable
+
+    rows = []
+    for i in range(200):
+        a = float(i % 10)
+        b = float((i * 7) % 13)
+        if i in (3, 50):
+            a = 400.0 + i
+        if i in (7, 8, 9):
+            b = 60.0 + i
+        if i == 11:
+            a = 25.0
+        rows.append({"id": i, "a": a, "b": b})
+    df = spark.createDataFrame([(r["id"], r["a"], r["b"]) for r in rows], "id int, a double, b double")
+    expected, passes = _brute_sigma_until_stable(rows, ["a", "b"])
+    got, got_passes = sigma_filter_until_stable(df, ["a", "b"])
+    assert sorted(r.id for r in got.collect()) == sorted(r["id"] for r in expected)
+    assert got_passes == passes
