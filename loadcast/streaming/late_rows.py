@@ -20,18 +20,40 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from loadcast.functions.timeparse import hours_between
 from loadcast.streaming.clean_stream import CLEAN_STREAM_SCHEMA
+from loadcast.streaming.merge import ensure_table, read_table
 from loadcast.streaming.sources import file_stream
 
 LATE_COLUMNS = ["file_name", "line_no", "meter_id", "ts", "received_at", "behind_hours"]
 
+LATE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("meter_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("behind_hours", T.DoubleType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("last_arrival", T.TimestampNTZType()),
+        T.StructField("before_last", T.TimestampNTZType()),
+        T.StructField("at_last", T.TimestampNTZType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
 
 @dataclass
 class HighWater:
@@ -103,10 +125,7 @@ def advance(state: HighWater, rows: DataFrame) -> HighWater:
 
 
 def _load_state(spark: SparkSession, path: str, batch_id: int) -> HighWater:
-    try:
-        states = spark.read.parquet(path)
-    except AnalysisException:
-        return HighWater()
+    states = read_table(spark, path, STATE_SCHEMA)
     row = states.filter(F.col("batch") < batch_id).orderBy(F.desc("batch")).limit(1).collect()
     if not row:
         return HighWater()
@@ -115,10 +134,7 @@ def _load_state(spark: SparkSession, path: str, batch_id: int) -> HighWater:
 
 
 def _save_state(spark: SparkSession, path: str, batch_id: int, state: HighWater) -> None:
-    df = spark.createDataFrame(
-        [(state.last_arrival, state.before_last, state.at_last, batch_id)],
-        "last_arrival timestamp_ntz, before_last timestamp_ntz, at_last timestamp_ntz, batch bigint",
-    )
+    df = spark.createDataFrame([(state.last_arrival, state.before_last, state.at_last, batch_id)], STATE_SCHEMA)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
 
@@ -132,6 +148,8 @@ def start_late_rows(
 ) -> StreamingQuery:
     source = file_stream(spark, accepted_folder, CLEAN_STREAM_SCHEMA)
     state_path = f"{checkpoint.rstrip('/')}/high_water"
+    ensure_table(spark, state_path, STATE_SCHEMA, "batch")
+    ensure_table(spark, late_path, LATE_SCHEMA, "batch")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("file_name", "line_no", "meter_id", "ts", "received_at").persist()
@@ -147,9 +165,4 @@ def start_late_rows(
 
 
 def read_late_rows(spark: SparkSession, late_path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(late_path).select(*LATE_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame(
-            [], "file_name string, line_no int, meter_id bigint, ts timestamp_ntz, received_at timestamp_ntz, behind_hours double"
-        )
+    return read_table(spark, late_path, LATE_SCHEMA).select(*LATE_COLUMNS)

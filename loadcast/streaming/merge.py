@@ -3,28 +3,32 @@
 Only the partitions a batch touches are read, merged and rewritten (dynamic
 partition overwrite), so a batch costs the size of the days it touches, not
 of the table. A rebalance hint lets adaptive execution split a very large
-day across several writers and pack small days into few files. The merged partitions are checkpointed before they are
-written, which cuts their lineage from the files being replaced.
+day across several writers and pack small days into few files. The merged
+partitions are checkpointed before they are written, which cuts their
+lineage from the files being replaced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadcast.workspace import checkpoint_root
 
 
-def read_partitions(spark: SparkSession, path: str, partition: str, values: list) -> DataFrame | None:
-    """Rows of the touched partitions, or None when the table does not exist yet."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return table.filter(F.col(partition).isin(values))
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str | None = None) -> None:
+    """Make sure a table folder exists; appending no rows never changes data."""
+    writer = spark.createDataFrame([], schema).write.mode("append")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
 
 
 def touched_values(batch: DataFrame, partition: str) -> list:
@@ -35,19 +39,25 @@ def touched_values(batch: DataFrame, partition: str) -> list:
 def merge_into_partitions(
     batch: DataFrame,
     path: str,
+    schema: T.StructType,
     partition: str,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Rewrite the partitions ``batch`` touches with ``merge(existing, batch)``."""
+    """Rewrite the partitions ``batch`` touches with ``merge(existing, batch)``.
+
+    ``path`` must exist (see :func:`ensure_table`); ``schema`` is the
+    table's schema, partition column included.
+    """
     spark = batch.sparkSession
     values = touched_values(batch, partition)
     if not values:
         return
     checkpoint_root(spark)
-    existing = read_partitions(spark, path, partition, values)
+    existing = read_table(spark, path, schema).filter(F.col(partition).isin(values))
     merged = merge(existing, batch).checkpoint(eager=True)
     (
-        merged.hint("rebalance", partition)
+        merged.select(*schema.fieldNames())
+        .hint("rebalance", partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)

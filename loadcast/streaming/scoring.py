@@ -11,13 +11,25 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loadcast.plans.scoring import score_requests
+from loadcast.streaming.merge import ensure_table, read_table
 from loadcast.streaming.sources import file_stream
 
 PREDICTION_COLUMNS = ["request_id", "model_version", "status", "prediction"]
 
+PREDICTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("model_version", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
 
 def start_request_scoring(
     spark: SparkSession,
@@ -34,6 +46,7 @@ def start_request_scoring(
     base = PipelineModel.load(base_model_path)
     seasonal = PipelineModel.load(seasonal_model_path)
     source = file_stream(spark, folder, schema, pattern, max_files_per_trigger)
+    ensure_table(spark, predictions_path, PREDICTIONS_SCHEMA, "batch")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         scored = score_requests(batch, base, seasonal).withColumn("batch", F.lit(batch_id).cast("bigint"))
@@ -50,4 +63,4 @@ def start_request_scoring(
 
 
 def read_predictions(spark: SparkSession, predictions_path: str) -> DataFrame:
-    return spark.read.parquet(predictions_path).select(*PREDICTION_COLUMNS)
+    return read_table(spark, predictions_path, PREDICTIONS_SCHEMA).select(*PREDICTION_COLUMNS)

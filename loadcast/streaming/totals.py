@@ -12,12 +12,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loadcast.streaming.clean_stream import CLEAN_STREAM_SCHEMA
-from loadcast.streaming.merge import merge_into_partitions
+from loadcast.streaming.merge import ensure_table, merge_into_partitions, read_table
 from loadcast.streaming.sources import file_stream
 
+TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("building_code", T.StringType()),
+        T.StructField("hour_start", T.TimestampNTZType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("total_energy", T.DoubleType()),
+        T.StructField("meters", T.ArrayType(T.LongType())),
+        T.StructField("last_batch", T.LongType()),
+        T.StructField("hour_date", T.DateType()),
+    ]
+)
+
+
 def hourly_partials(rows: DataFrame) -> DataFrame:
     hour = F.date_trunc("hour", F.col("ts"))
     return rows.groupBy("building_code", hour.alias("hour_start")).agg(
@@ -27,26 +41,28 @@ def hourly_partials(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_totals(existing: DataFrame | None, partials: DataFrame, batch_id: int) -> DataFrame:
+def merge_totals(existing: DataFrame, partials: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's partials to the existing rows of the touched days.
+
+    Days whose rows already carry this batch id (a replayed batch) are kept
+    as they are.
+    """
     key = ["building_code", "hour_start", "hour_date"]
-    new = partials.select(*key, "n_rows", "total_energy", "meters")
-    if existing is None:
-        return new.withColumn("last_batch", F.lit(batch_id).cast("bigint"))
     done = existing.filter(F.col("last_batch") >= batch_id).select("hour_date").distinct()
-    new = new.join(done, on="hour_date", how="left_anti")
+    new = partials.select(*key, "n_rows", "total_energy", "meters").join(done, on="hour_date", how="left_anti")
     old = existing.join(done, on="hour_date", how="left_anti")
     kept = existing.join(done, on="hour_date", how="left_semi")
     both = old.alias("o").join(new.alias("n"), on=key, how="full_outer")
+    no_meters = F.array().cast("array<bigint>")
     merged = both.select(
         *key,
         (F.coalesce(F.col("o.n_rows"), F.lit(0)) + F.coalesce(F.col("n.n_rows"), F.lit(0))).alias("n_rows"),
         (F.coalesce(F.col("o.total_energy"), F.lit(0.0)) + F.coalesce(F.col("n.total_energy"), F.lit(0.0))).alias(
             "total_energy"
         ),
-        F.array_union(
-            F.coalesce(F.col("o.meters"), F.array().cast("array<bigint>")),
-            F.coalesce(F.col("n.meters"), F.array().cast("array<bigint>")),
-        ).alias("meters"),
+        F.array_union(F.coalesce(F.col("o.meters"), no_meters), F.coalesce(F.col("n.meters"), no_meters)).alias(
+            "meters"
+        ),
         F.lit(batch_id).cast("bigint").alias("last_batch"),
     )
     return merged.unionByName(kept.select(*merged.columns))
@@ -61,10 +77,13 @@ def start_hourly_totals(
 ) -> StreamingQuery:
     """Stream accepted readings from ``accepted_folder`` into the totals table."""
     source = file_stream(spark, accepted_folder, CLEAN_STREAM_SCHEMA)
+    ensure_table(spark, totals_path, TOTALS_SCHEMA, "hour_date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         partials = hourly_partials(batch).withColumn("hour_date", F.to_date("hour_start"))
-        merge_into_partitions(partials, totals_path, "hour_date", lambda old, new: merge_totals(old, new, batch_id))
+        merge_into_partitions(
+            partials, totals_path, TOTALS_SCHEMA, "hour_date", lambda old, new: merge_totals(old, new, batch_id)
+        )
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -72,7 +91,7 @@ def start_hourly_totals(
 
 
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    t = spark.read.parquet(totals_path)
+    t = read_table(spark, totals_path, TOTALS_SCHEMA)
     return t.select("building_code", "hour_start", "n_rows", F.size("meters").cast("bigint").alias("n_meters"), "total_energy")
 
 

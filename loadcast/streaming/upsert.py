@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadcast.operators.cleaning import first_per_key
 from loadcast.schema import CLEAN_COLUMNS
 from loadcast.streaming.clean_stream import CLEAN_STREAM_SCHEMA
-from loadcast.streaming.merge import merge_into_partitions
+from loadcast.streaming.merge import ensure_table, merge_into_partitions, read_table
 from loadcast.streaming.sources import file_stream
 
 KEY = ["meter_id", "ts"]
@@ -29,21 +29,19 @@ def latest_per_hour(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, KEY, [F.col(c) for c in LATEST])
 
 
-def merge_current(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_current(existing: DataFrame, batch: DataFrame) -> DataFrame:
     cols = [*CLEAN_COLUMNS, "reading_date"]
-    candidates = batch.select(*cols)
-    if existing is not None:
-        candidates = existing.select(*cols).unionByName(candidates)
-    return latest_per_hour(candidates)
+    return latest_per_hour(existing.select(*cols).unionByName(batch.select(*cols)))
 
 
 def start_upsert(
     spark: SparkSession, accepted_folder: str, target_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     source = file_stream(spark, accepted_folder, CLEAN_STREAM_SCHEMA)
+    ensure_table(spark, target_path, CLEAN_STREAM_SCHEMA, "reading_date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_into_partitions(batch, target_path, "reading_date", merge_current)
+        merge_into_partitions(batch, target_path, CLEAN_STREAM_SCHEMA, "reading_date", merge_current)
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -51,4 +49,4 @@ def start_upsert(
 
 
 def read_current(spark: SparkSession, target_path: str) -> DataFrame:
-    return spark.read.parquet(target_path).select(*CLEAN_COLUMNS)
+    return read_table(spark, target_path, CLEAN_STREAM_SCHEMA).select(*CLEAN_COLUMNS)
