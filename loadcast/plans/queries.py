@@ -73,6 +73,8 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before and after each cleaning stage (raw, complete, distinct,
+    outliers_removed), for audit."""
     return stage_counts_frame(spark, clean_result(spark, data_dir).counts)
 
 
@@ -90,18 +92,26 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean reading: hour, weekday (1 = Sunday), month, year, date, weekend flag, day
+    period and season."""
     return feature_plan.calendar_table(clean_table(spark, data_dir))
 
 
 def temperature_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean reading: daily temperature range and midpoint of the daily minimum and
+    maximum."""
     return feature_plan.temperature_table(clean_table(spark, data_dir))
 
 
 def day_period_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day-period coding: label, count and index by falling frequency over the clean
+    table."""
     return feature_plan.day_period_coding(clean_table(spark, data_dir))
 
 
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean reading: previous two energies and a three-row rolling mean and deviation
+    within its meter, before warm-up rows are dropped."""
     return feature_plan.window_feature_table(clean_table(spark, data_dir))
 
 
@@ -111,10 +121,14 @@ def global_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leak_free_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like window_features, but the rolling statistics use the three previous readings
+    only, so a reading never enters its own features."""
     return feature_plan.window_feature_table(clean_table(spark, data_dir), include_current=False)
 
 
 def time_aware_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean reading: the same meter's energy exactly 1, 24 and 168 hours earlier
+    (latest re-send wins), by time rather than by row."""
     clean = clean_table(spark, data_dir)
     lagged = sequence.time_lags(clean, {"lag_1h": 1, "lag_24h": 24, "lag_168h": 168})
     return lagged.select("file_name", "line_no", "meter_id", "ts", "lag_1h", "lag_24h", "lag_168h")
@@ -130,60 +144,83 @@ def rolling_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def building_season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building and season: readings, mean energy, and the mean and largest move from
+    the meter's previous reading."""
     return reports.building_season_profile(feature_table(spark, data_dir))
 
 
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building (hourly feed): mean energy on holidays against ordinary workdays, and
+    their ratio."""
     return reports.holiday_effect(clean_table(spark, data_dir))
 
 
 def degree_day_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: how much daily energy rises per heating and per cooling degree day
+    (least-squares slopes over its days)."""
     return reports.degree_day_sensitivity(clean_table(spark, data_dir))
 
 
 def energy_intensity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy per square metre of floor area by normalised building category and year."""
     return reports.energy_intensity_by_category(clean_table(spark, data_dir), read_buildings(spark, data_dir))
 
 
 def peak_hours_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building (hourly feed): the ten hours with the highest total energy over all its
+    meters."""
     return reports.peak_hours(clean_table(spark, data_dir), top=10)
 
 
 def monthly_consumption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly energy per building and its change against the same month a year earlier."""
     return reports.monthly_consumption_trend(clean_table(spark, data_dir))
 
 
 def temperature_band_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean energy per building (hourly feed) in five-degree bands of air temperature."""
     return reports.temperature_band_consumption(clean_table(spark, data_dir))
 
 
 def meter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per meter: feed, building, first and last reading, count, mean and largest
+    energy."""
     return reports.meter_summary(clean_table(spark, data_dir))
 
 
 def daily_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and day: readings and total, mean, minimum and maximum energy."""
     return reports.daily_energy_rollup(clean_table(spark, data_dir))
 
 
 def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean energy per building (hourly feed) by hour of day, weekdays and weekends apart,
+    with the meters contributing."""
     return reports.hourly_load_profile(clean_table(spark, data_dir))
 
 
 def daily_active_meters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: exact reading count and an approximate count of meters reporting
+    (HyperLogLog++, 1% relative error)."""
     return reports.daily_active_meters(clean_table(spark, data_dir))
 
 
 def naive_forecast_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: RMSE and MAE of predicting each reading by the previous one, a baseline
+    for the models."""
     return reports.naive_forecast_by_meter(feature_table(spark, data_dir))
 
 
 def energy_quantiles_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building: exact count and approximate median, 90th and 99th percentile of energy."""
     return profiling.approx_quantiles(
         clean_table(spark, data_dir), ["building_code"], "energy", {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     )
 
 
 def baseload_by_building_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building and month (hourly feed): mean energy and the approximate base load, the
+    5th percentile."""
     hourly = clean_table(spark, data_dir).filter(F.col("file_name").startswith("feeds/hourly/"))
     keyed = hourly.withColumns({"year": F.year("ts"), "month": F.month("ts")})
     q = profiling.approx_quantiles(keyed, ["building_code", "year", "month"], "energy", {"p05": 0.05})
@@ -202,14 +239,18 @@ def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, minimum and maximum of the seven model inputs over the
+    feature table."""
     return profiling.describe_columns(feature_table(spark, data_dir), MODEL_INPUTS)
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each model input with energy over the whole feature table."""
     return profiling.target_correlation(feature_table(spark, data_dir), MODEL_INPUTS, "energy")
 
 
 def measure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of reading measures over the clean table."""
     return profiling.correlation_matrix(clean_table(spark, data_dir), REQUIRED_VALUES, complete=True)
 
 
@@ -222,14 +263,19 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sigma_filter_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-outlier rows whose energy lies within three pooled sample deviations of the
+    pooled mean."""
     return sigma_filter(distinct_table(spark, data_dir), "energy")
 
 
 def per_meter_sigma_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-outlier rows whose energy lies within three deviations of their own meter's mean."""
     return sigma_filter_by_group(distinct_table(spark, data_dir), "energy", ["meter_id"])
 
 
 def sigma_filter_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequential three-sigma pass over all measures, repeated until a pass removes
+    nothing, with the number of passes."""
     survivors, passes = sigma_filter_until_stable(distinct_table(spark, data_dir), MEASURES)
     return survivors.withColumn("passes", F.lit(passes).cast("int"))
 
@@ -238,6 +284,8 @@ def sigma_filter_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered line: the time text as delivered and its parsed time (NULL when
+    unparseable)."""
     return quality.parse_reading_times(raw_readings(spark, data_dir))
 
 
@@ -249,31 +297,41 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, arrival day and reason: how many delivered lines cleaning sets aside."""
     return quality.quarantine_summary(raw_readings(spark, data_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines that arrived more than once, with their number of copies."""
     return quality.duplicate_deliveries(raw_readings(spark, data_dir))
 
 
 def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meter hours reported with more than one distinct energy value, with the latest value."""
     return quality.conflicting_resends(raw_readings(spark, data_dir))
 
 
 def unknown_building_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose building code is missing from the building register, per code."""
     return quality.unknown_building_readings(raw_readings(spark, data_dir), read_buildings(spark, data_dir))
 
 
 def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading day: lines, lines that arrived more than two days late, and the longest
+    delay."""
     return quality.late_arrivals_by_day(raw_readings(spark, data_dir))
 
 
 def meter_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hourly meter: missing hours between its first and last reading, the number of
+    gaps and the longest one."""
     hourly = read_feed(spark, table_path(data_dir, "meter_readings"))
     return quality.meter_gap_report(hourly)
 
 
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: rows, lines, lines with a bad time, incomplete lines and arrival
+    times."""
     return quality.feed_file_summary(raw_readings(spark, data_dir))
 
 
@@ -291,6 +349,8 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client references sent more than once, with the number of distinct payloads they
+    carried."""
     payload = ["meter_id", "model_version", *MODEL_INPUTS, "season"]
     return quality.scoring_request_retries(read_scoring_requests(spark, data_dir), payload)
 
@@ -299,10 +359,12 @@ def scoring_request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature row: whether the keyed, repeatable 80/20 split puts it in training."""
     return feature_table(spark, data_dir).select(*LINE_KEY, sampling.split_flag().alias("is_train"))
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A keyed, repeatable 5% Bernoulli sample of the feature rows."""
     return sampling.sample_rows(feature_table(spark, data_dir), 0.05, 42)
 
 
@@ -319,6 +381,7 @@ def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature row: the seven model inputs as one fixed-order vector."""
     assembled = models.assembler().transform(feature_table(spark, data_dir))
     return assembled.select(*LINE_KEY, models.as_array("features_vec", "features"))
 
@@ -331,14 +394,19 @@ def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature row: the input vector scaled to [0, 1] by the training rows' ranges (no
+    clipping)."""
     return _scaled(spark, data_dir).select(*LINE_KEY, models.as_array("scaled_features", "scaled"))
 
 
 def index_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The season coding learned from the training rows: label, count and index by falling
+    frequency."""
     return frequency_coding(_train_rows(spark, data_dir), "season", "season_index")
 
 
 def assemble_with_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature row: the scaled seven inputs followed by the unscaled season index."""
     scaled = _scaled(spark, data_dir)
     indexed = models.season_indexer().fit(_train_rows(spark, data_dir)).transform(scaled)
     final = VectorAssembler(inputCols=["scaled_features", "season_index"], outputCol="final_features")
@@ -354,24 +422,31 @@ def train_evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_base_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the base model; its predictions on the test rows."""
     pred = training_result(spark, data_dir).test_predictions["v1"]
     return pred.select(*LINE_KEY, "energy", "prediction")
 
 
 def fit_seasonal_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the seasonal model; its predictions on the test rows."""
     pred = training_result(spark, data_dir).test_predictions["v2"]
     return pred.select(*LINE_KEY, "season", "energy", "prediction")
 
 
 def seasonal_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season on the test rows: mean actual and mean predicted energy of the seasonal
+    model."""
     return training.seasonal_actual_vs_predicted(training_result(spark, data_dir).test_predictions["v2"])
 
 
 def error_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the base model per building, to find where it predicts poorly."""
     return training.error_by_building(training_result(spark, data_dir).test_predictions["v1"])
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the base model to a fresh folder, load it back, and score the test rows with
+    both copies."""
     result = training_result(spark, data_dir)
     test = result.split.filter(~F.col("is_train"))
     path = workspace_for(spark, data_dir).fresh("model_save_reload")
@@ -379,6 +454,8 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leak_free_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and evaluate the base model on leak-free rolling features, a measure of real
+    forecasting skill."""
     evaluation = leak_free_training_result(spark, data_dir).evaluation
     return evaluation.select("n_train", "n_test", "rmse", "mae", "r2")
 
@@ -387,11 +464,14 @@ def leak_free_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gaussian_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature row: energy and a repeatable noisy copy, round(x + |x| * 0.1 * z, 2)."""
     features = feature_table(spark, data_dir)
     return features.select(*LINE_KEY, "energy", noise("energy", 42, "noise:energy", LINE_KEY).alias("noisy_energy"))
 
 
 def perturb_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature row: the model inputs with repeatable proportional noise on each double
+    column; holiday and season unchanged."""
     requested = [*MODEL_INPUTS, "season"]
     return perturb(feature_table(spark, data_dir), requested, 42).select(*LINE_KEY, *requested)
 
@@ -403,12 +483,15 @@ def null_pad(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 5% feature sample plus the four NULL-padded season rows."""
     features = feature_table(spark, data_dir)
     padded = pad(category_table(spark, SEASON_LABELS, "season"), features.schema)
     return append_rows(sampling.sample_rows(features, 0.05, 42), padded)
 
 
 def perturbed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A keyed 5% sample of feature rows with repeatable proportional noise on the model
+    inputs."""
     return scoring.perturbed_sample(feature_table(spark, data_dir))
 
 
@@ -425,6 +508,8 @@ def score_perturbed_seasonal(spark: SparkSession, data_dir: str, on_invalid: str
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate client requests and score each valid one with the saved model version it
+    asks for."""
     base = PipelineModel.load(saved_model_path(spark, data_dir, "v1"))
     seasonal = PipelineModel.load(saved_model_path(spark, data_dir, "v2"))
     return scoring.score_requests(read_scoring_requests(spark, data_dir), base, seasonal)
