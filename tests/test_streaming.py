@@ -144,3 +144,27 @@ def test_clean_stream_resumes_exactly_once(spark):
     quarantined = spark.read.parquet(bad).collect()
     assert sorted(r.line_no for r in quarantined) == [i for i in range(1, 61) if i % 7 == 0]
     assert {r.reason for r in quarantined} == {"bad_date"}
+
+
+def test_upsert_merge_is_idempotent_and_keeps_newest(spark):
+    """Made-up re-sends of one meter hour merged in two batches, one applied twice."""
+    from loadcast.streaming.clean_stream import CLEAN_STREAM_SCHEMA
+    from loadcast.streaming.merge import ensure_table, merge_into_partitions, read_table
+    from loadcast.streaming.upsert import merge_current
+
+    def row(energy, received, line):
+        ts = dt.datetime(2024, 3, 1, 5)
+        return (9, "BLD-T", ts, energy, 1.0, 0.0, 2.0, 50.0, 3.0, 1.0, 1.0, 0.0, 0, 2.0, "feeds/hourly/t.csv", line, received, ts.date())
+
+    t0 = dt.datetime(2024, 3, 1, 6)
+    newer = spark.createDataFrame([row(12.0, t0 + dt.timedelta(hours=5), 2)], CLEAN_STREAM_SCHEMA)
+    older = spark.createDataFrame([row(10.0, t0, 1)], CLEAN_STREAM_SCHEMA)
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "current")
+    ensure_table(spark, path, CLEAN_STREAM_SCHEMA, "reading_date")
+    merge_into_partitions(newer, path, CLEAN_STREAM_SCHEMA, "reading_date", merge_current)
+    merge_into_partitions(older, path, CLEAN_STREAM_SCHEMA, "reading_date", merge_current)
+    first = read_table(spark, path, CLEAN_STREAM_SCHEMA).collect()
+    merge_into_partitions(older, path, CLEAN_STREAM_SCHEMA, "reading_date", merge_current)
+    again = read_table(spark, path, CLEAN_STREAM_SCHEMA).collect()
+    assert len(first) == 1 and first[0].energy == 12.0
+    assert again == first
