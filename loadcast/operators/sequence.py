@@ -121,7 +121,9 @@ def series_window_features(
     readings, whatever the meter's history); ``series=[]`` treats the whole
     table as one sequence, as a single-sequence job would compute it, cut
     into balanced contiguous ranges (``bucket_unit="range"``) so no time of
-    day or hot hour lands whole in one task.
+    day or hot hour lands whole in one task. Range buckets also work per
+    meter, for inputs where even one meter-month could be very large; they
+    cost a sampling pass and one more shuffle.
     """
     series = ["meter_id"] if series is None else series
     order_by = order_by or SERIES_ORDER

@@ -43,7 +43,7 @@ def _rows(df):
 def test_bucketing_matches_one_bucket(spark, rows, include_current):
     df = _frame(spark, rows)
     one = series_window_features(df, include_current=include_current, bucket_unit="year")
-    for unit in ("day", "month"):
+    for unit in ("day", "month", "range"):
         assert _rows(series_window_features(df, include_current=include_current, bucket_unit=unit)) == _rows(one)
     single_seq = series_window_features(df, series=[], include_current=include_current, bucket_unit="year")
     ranged = series_window_features(df.repartition(3), series=[], include_current=include_current)
