@@ -164,5 +164,12 @@ def first_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFra
     return picked.select(*key, "_row.*").select(*df.columns)
 
 
+def latest_per_meter_hour(rows: DataFrame) -> DataFrame:
+    """One row per (meter_id, ts): the latest arrival, ties by greatest
+    file_name, then line_no, so a re-sent correction replaces the earlier
+    value and an older arrival never replaces a newer one."""
+    return first_per_key(rows, ["meter_id", "ts"], [F.col("received_at"), F.col("file_name"), F.col("line_no")])
+
+
 def rank_within(df: DataFrame, partition: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))

@@ -158,18 +158,30 @@ LEAK_FREE_WINDOW_FEATURES_SQL = (
     + f"SELECT file_name, line_no, meter_id, ts, {_window_sql(_SERIES, _PREVIOUS)} FROM clean_rows"
 )
 
-FEATURE_ROWS_CTE = (
+def feature_rows_cte(source: str = "clean_rows") -> str:
+    """CTEs ending in ``feature_rows``: the feature table over ``source``."""
+    return (
+        _DAY_PERIOD_CTE.replace("FROM clean_rows", f"FROM {source}")
+        + ", feature_rows AS (SELECT meter_id, building_code, ts, energy, t2m, t2m_min, t2m_max, rh2m, "
+        "allsky, hdd18_3, cdd0, cdd10, holiday, wind_speed, file_name, line_no, received_at, hour, "
+        "day_of_week, month, year, reading_date, is_weekend, day_period_index, season, "
+        "t2m_max - t2m_min AS temp_diff, (t2m_max + t2m_min) / 2 AS temp_avg, energy_lag1, "
+        "energy_lag2, energy_ma_3, energy_std_3 FROM (SELECT cal.*, dp.day_period_index, "
+        + _window_sql(_SERIES, _CURRENT)
+        + " FROM cal JOIN dp USING (day_period)) "
+        "WHERE energy_lag1 IS NOT NULL AND energy_lag2 IS NOT NULL AND energy_ma_3 IS NOT NULL "
+        "AND energy_std_3 IS NOT NULL)\n"
+    )
+
+
+FEATURE_ROWS_CTE = CLEAN_ROWS_CTE + feature_rows_cte()
+
+RESEND_RESOLVED_FEATURES_SQL = (
     CLEAN_ROWS_CTE
-    + _DAY_PERIOD_CTE
-    + ", feature_rows AS (SELECT meter_id, building_code, ts, energy, t2m, t2m_min, t2m_max, rh2m, "
-    "allsky, hdd18_3, cdd0, cdd10, holiday, wind_speed, file_name, line_no, received_at, hour, "
-    "day_of_week, month, year, reading_date, is_weekend, day_period_index, season, "
-    "t2m_max - t2m_min AS temp_diff, (t2m_max + t2m_min) / 2 AS temp_avg, energy_lag1, "
-    "energy_lag2, energy_ma_3, energy_std_3 FROM (SELECT cal.*, dp.day_period_index, "
-    + _window_sql(_SERIES, _CURRENT)
-    + " FROM cal JOIN dp USING (day_period)) "
-    "WHERE energy_lag1 IS NOT NULL AND energy_lag2 IS NOT NULL AND energy_ma_3 IS NOT NULL "
-    "AND energy_std_3 IS NOT NULL)\n"
+    + ", resolved_rows AS (SELECT * FROM clean_rows QUALIFY row_number() OVER (PARTITION BY meter_id, ts "
+    "ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1)\n"
+    + feature_rows_cte("resolved_rows")
+    + "SELECT * FROM feature_rows"
 )
 
 BUILD_FEATURES_SQL = FEATURE_ROWS_CTE + "SELECT * FROM feature_rows"

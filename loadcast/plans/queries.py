@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.keyed_random import gaussian_noise as noise
 from loadcast.operators import models, profiling, sampling, sequence
-from loadcast.operators.cleaning import sigma_filter, sigma_filter_by_group
+from loadcast.operators.cleaning import latest_per_meter_hour, sigma_filter, sigma_filter_by_group
 from loadcast.operators.indexing import frequency_coding
 from loadcast.operators.scenarios import append_category_rows as append_rows
 from loadcast.operators.scenarios import category_table, null_pad as pad
@@ -91,6 +91,12 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(spark, data_dir)
 
 
+def resend_resolved_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows built after keeping only the latest re-sent reading per meter and hour,
+    so a re-send does not add an extra point to its meter's series."""
+    return feature_plan.build_features(latest_per_meter_hour(clean_table(spark, data_dir)))
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clean reading: hour, weekday (1 = Sunday), month, year, date, weekend flag, day
     period and season."""

@@ -11,22 +11,17 @@ newer one, and applying a batch again leaves the table unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadcast.operators.cleaning import first_per_key
+from loadcast.operators.cleaning import latest_per_meter_hour
 from loadcast.schema import CLEAN_COLUMNS
 from loadcast.streaming.clean_stream import CLEAN_STREAM_SCHEMA
 from loadcast.streaming.merge import ensure_table, merge_into_partitions, read_table
 from loadcast.streaming.sources import file_stream
 
-KEY = ["meter_id", "ts"]
-LATEST = ["received_at", "file_name", "line_no"]
-
-
 def latest_per_hour(rows: DataFrame) -> DataFrame:
     """The current row per (meter_id, ts): greatest arrival, then file, then line."""
-    return first_per_key(rows, KEY, [F.col(c) for c in LATEST])
+    return latest_per_meter_hour(rows)
 
 
 def merge_current(existing: DataFrame, batch: DataFrame) -> DataFrame:

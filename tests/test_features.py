@@ -23,6 +23,7 @@ KEY = ["file_name", "line_no"]
         ("leak_free_window_features", fp.LEAK_FREE_WINDOW_FEATURES_SQL),
         ("time_aware_lags", fp.TIME_AWARE_LAGS_SQL),
         ("build_features", fp.BUILD_FEATURES_SQL),
+        ("resend_resolved_features", fp.RESEND_RESOLVED_FEATURES_SQL),
         ("rolling_zscore_anomalies", fp.ROLLING_ZSCORE_ANOMALIES_SQL),
         ("head_rows", fp.HEAD_ROWS_SQL),
     ],

@@ -21,6 +21,7 @@ FEATURE_CASES = [
     ("leak_free_window_features", fs.LEAK_FREE_WINDOW_FEATURES_SQL, ["file_name", "line_no"]),
     ("time_aware_lags", fs.TIME_AWARE_LAGS_SQL, ["file_name", "line_no"]),
     ("build_features", fs.BUILD_FEATURES_SQL, ["file_name", "line_no"]),
+    ("resend_resolved_features", fs.RESEND_RESOLVED_FEATURES_SQL, ["file_name", "line_no"]),
     ("rolling_zscore_anomalies", fs.ROLLING_ZSCORE_ANOMALIES_SQL, ["file_name", "line_no"]),
 ]
 
