@@ -18,9 +18,11 @@ from loadcast.workspace import Workspace, workspace_for
 
 
 def _memo(ws: Workspace, name: str, build):
-    if name not in ws.stages:
-        ws.stages[name] = build()
-    return ws.stages[name]
+    """Build a stage once; callers in other threads wait for the first build."""
+    with ws.lock:
+        if name not in ws.stages:
+            ws.stages[name] = build()
+        return ws.stages[name]
 
 
 def clean_result(spark: SparkSession, data_dir: str) -> CleanResult:

@@ -23,6 +23,11 @@ from loadcast.workspace import workspace_for
 def _clean_stream_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Run the clean and quarantine streams once per application."""
     ws = workspace_for(spark, data_dir)
+    with ws.lock:
+        return _run_clean_streams(spark, data_dir, ws)
+
+
+def _run_clean_streams(spark: SparkSession, data_dir: str, ws) -> dict[str, str]:
     if "clean_stream" not in ws.stages:
         paths = {
             "clean": ws.table("stream_clean"),

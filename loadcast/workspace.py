@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
 import uuid
 from dataclasses import dataclass, field
 
@@ -48,6 +49,7 @@ class Workspace:
     data_dir: str
     root: str = ""
     stages: dict = field(default_factory=dict)
+    lock: threading.RLock = field(default_factory=threading.RLock, repr=False)
 
     def __post_init__(self) -> None:
         if not self.root:
@@ -73,6 +75,7 @@ class Workspace:
 
 
 _WORKSPACES: dict[tuple[str, str], Workspace] = {}
+_WORKSPACES_LOCK = threading.Lock()
 
 
 def workspace_for(spark: SparkSession, data_dir: str) -> Workspace:
@@ -82,8 +85,9 @@ def workspace_for(spark: SparkSession, data_dir: str) -> Workspace:
     reused, so a report that needs the clean table does not clean twice.
     """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    ws = _WORKSPACES.get(key)
-    if ws is None:
-        ws = Workspace(spark, key[1])
-        _WORKSPACES[key] = ws
+    with _WORKSPACES_LOCK:
+        ws = _WORKSPACES.get(key)
+        if ws is None:
+            ws = Workspace(spark, key[1])
+            _WORKSPACES[key] = ws
     return ws

@@ -90,3 +90,25 @@ def test_range_buckets_split_a_hot_hour(spark):
     single = series_window_features(df, series=[], bucket_unit="year")
     key = ["ts", "file_name", "line_no"]
     assert by_range.orderBy(*key).collect() == single.orderBy(*key).collect()
+
+
+def test_stages_build_once_across_threads(spark, sf001):
+    import shutil
+    import tempfile
+    import threading
+
+    from loadcast.plans.stages import feature_table
+    from loadcast.workspace import workspace_for
+
+    data = tempfile.mkdtemp(prefix="copy-of-tables-")
+    for name in ("meter_readings", "legacy_readings"):
+        shutil.copy(f"{sf001}/{name}.parquet", f"{data}/{name}.parquet")
+    results = []
+    threads = [threading.Thread(target=lambda: results.append(feature_table(spark, data))) for _ in range(2)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    assert len(results) == 2 and results[0] is results[1]
+    assert results[0].count() == feature_table(spark, sf001).count()
+    assert set(workspace_for(spark, data).stages) == {"clean", "features"}
