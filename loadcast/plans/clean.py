@@ -110,45 +110,75 @@ def sigma_filter_until_stable(
     """Repeat the sequential sigma pass until a full pass removes nothing.
 
     Range predicates on one column combine exactly into a single interval
-    (the greatest lower and the least upper bound seen), so every step
-    filters the input with at most one range per column: the plan stays a
-    scan plus a small filter however many passes run, nothing is
-    materialised, and the ranges are pushed into the Parquet scan. The first
-    step of each pass also counts its input, which tells whether the
-    previous pass removed anything; the loop stops right there. Returns the
-    survivors and the number of passes, the last one (that removed nothing)
-    included.
+    (the greatest lower and the least upper bound seen), so the kept rows are
+    always the input filtered by at most one range per column: the plan stays
+    a scan plus a small filter however many passes run, nothing is rewritten,
+    and the ranges can be pushed into the Parquet scan.
+
+    Within a pass, the moments of all remaining columns are computed in one
+    aggregation over the rows kept so far. They are exactly what the
+    sequential pass would compute up to the first column whose bounds remove
+    a row, since until then the kept rows do not change; a second
+    aggregation counts, for each remaining column, the rows its bounds would
+    remove, which finds that column. Its bounds are applied and the pass
+    continues after it. A pass where nothing is removed costs two
+    aggregations, and ends the loop. Returns the survivors and the number of
+    passes, the last one (that removed nothing) included.
     """
     measures = measures or MEASURES
     bounds: dict[str, tuple[float, float]] = {}
 
+    def within(c: str, lo: float, hi: float):
+        return (F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi))
+
     def kept(source: DataFrame) -> DataFrame:
         pred = F.lit(True)
         for c, (lo, hi) in bounds.items():
-            pred = pred & (F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi))
+            pred = pred & within(c, lo, hi)
         return source.filter(pred) if bounds else source
 
+    def narrow(c: str, lo: float, hi: float) -> None:
+        old = bounds.get(c)
+        bounds[c] = (lo, hi) if old is None else (max(lo, old[0]), min(hi, old[1]))
+
     # The measures are cached once for the many small aggregations; the
     # survivors returned are defined over the input itself.
     cached = df.select(*measures).persist()
     try:
-        before, passes = None, 0
+        passes = 0
         while True:
-            for i, c in enumerate(measures):
-                row = kept(cached).agg(
-                    F.avg(c).alias("m"), F.stddev_samp(c).alias("s"), F.count(F.lit(1)).alias("n")
+            passes += 1
+            removed, i = False, 0
+            while i < len(measures):
+                rest = measures[i:]
+                current = kept(cached)
+                row = current.agg(
+                    *[F.avg(c).alias(f"_m{j}") for j, c in enumerate(rest)],
+                    *[F.stddev_samp(c).alias(f"_s{j}") for j, c in enumerate(rest)],
+                ).first()
+                ranges = {}
+                for j, c in enumerate(rest):
+                    m, sd = row[f"_m{j}"], row[f"_s{j}"]
+                    if sd is not None and sd != 0:
+                        ranges[j] = (m - k * sd, m + k * sd)
+                if not ranges:
+                    break
+                # A row is removed unless its value is within the range (NULL
+                # and NaN are removed too, as the filter would).
+                drops = current.agg(
+                    *[
+                        F.count_if(F.coalesce(~within(rest[j], lo, hi), F.lit(True))).alias(f"_d{j}")
+                        for j, (lo, hi) in ranges.items()
+                    ]
                 ).first()
-                if i == 0:
-                    if before is not None and row["n"] == before:
-                        return kept(df), passes
-                    passes += 1
-                    before = row["n"]
-                m, s = row["m"], row["s"]
-                if s is not None and s != 0:
-                    lo, hi = m - k * s, m + k * s
-                    old_lo, old_hi = bounds.get(c, (lo, hi))
-                    bounds[c] = (max(lo, old_lo), min(hi, old_hi))
-            if passes >= max_passes:
+                first = next((j for j in ranges if drops[f"_d{j}"] > 0), None)
+                for j, (lo, hi) in ranges.items():
+                    if first is None or j <= first:
+                        narrow(rest[j], lo, hi)
+                if first is None:
+                    break
+                removed, i = True, i + first + 1
+            if not removed or passes >= max_passes:
                 return kept(df), passes
     finally:
         cached.unpersist()
