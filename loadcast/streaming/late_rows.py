@@ -145,8 +145,9 @@ def start_late_rows(
     checkpoint: str,
     behind_hours: float = 48.0,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    source = file_stream(spark, accepted_folder, CLEAN_STREAM_SCHEMA)
+    source = file_stream(spark, accepted_folder, CLEAN_STREAM_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     state_path = f"{checkpoint.rstrip('/')}/high_water"
     ensure_table(spark, state_path, STATE_SCHEMA, "batch")
     ensure_table(spark, late_path, LATE_SCHEMA, "batch")

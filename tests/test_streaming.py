@@ -168,3 +168,46 @@ def test_upsert_merge_is_idempotent_and_keeps_newest(spark):
     again = read_table(spark, path, CLEAN_STREAM_SCHEMA).collect()
     assert len(first) == 1 and first[0].energy == 12.0
     assert again == first
+
+
+def test_late_rows_stream_resumes(spark):
+    """Made-up accepted rows landing in three files over two runs of the stream."""
+    from loadcast.streaming.clean_stream import CLEAN_STREAM_SCHEMA
+
+    root = tempfile.mkdtemp(prefix="late-landing-")
+    landing, out, ck = (os.path.join(root, x) for x in ("in", "late", "ck"))
+    os.makedirs(landing)
+    base = dt.datetime(2024, 5, 1)
+
+    def land(name, rows):
+        staged = os.path.join(root, "stage-" + name)
+        spark.createDataFrame(rows, CLEAN_STREAM_SCHEMA).coalesce(1).write.parquet(staged)
+        part = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(staged, part), os.path.join(landing, name + ".parquet"))
+        time.sleep(1.1)
+
+    def row(line, ts_hours, arrival_hours):
+        ts = base + dt.timedelta(hours=ts_hours)
+        return (1, "BLD-T", ts, 1.0, 1.0, 0.0, 2.0, 50.0, 3.0, 1.0, 1.0, 0.0, 0, 2.0, "f", line, base + dt.timedelta(hours=arrival_hours), ts.date())
+
+    files = [
+        [row(1, 100, 101), row(2, 10, 102), row(3, 120, 102)],
+        [row(4, 60, 130), row(5, 119, 130), row(6, 200, 140)],
+        [row(7, 100, 150), row(8, 152, 150), row(9, 149, 151)],
+    ]
+
+    def run():
+        late.start_late_rows(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
+
+    land("a", files[0])
+    land("b", files[1])
+    run()
+    land("c", files[2])
+    run()
+    run()
+    got = {(r.file_name, r.line_no): r.behind_hours for r in late.read_late_rows(spark, out).collect()}
+    everything = [r for f in files for r in f]
+    accepted = spark.createDataFrame(everything, CLEAN_STREAM_SCHEMA).collect()
+    expected = _brute_force_late(accepted)
+    assert got == expected
+    assert set(expected) == {("f", 2), ("f", 4), ("f", 7), ("f", 9)}
