@@ -33,8 +33,8 @@ MAX_BITS = 18
 BLOCK_IDS = 1 << 16
 OFFSET_EVERY = 128
 FILE_IDS = 1 << 22
-_CACHED_WORDS = 250_000
-_CACHED_RUNS = 700_000
+_CACHED_WORDS = 600_000
+_CACHED_RUNS = 1_200_000
 _BLOCKS = "part int, start long, keys array<long>, lengths array<int>, bits binary, offsets binary"
 #: A space before anything but white space always begins a word of its own for a byte-level tokenizer.
 _WORD_START = re.compile(r" (?=\S)")
@@ -65,7 +65,7 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -74,12 +74,21 @@ class Encoder:
         self.by_word = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not parts["normalizer"]
         self.by_word = self.by_word and not before.get("add_prefix_space")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.runs = _Kept(self.whole, _CACHED_RUNS)
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelled = _Kept(lambda code: spell(chr(code))[0][0], 1 << 21)
+        self.model = self.tokenizer.model
+        self.runs = _Kept(self._run, _CACHED_RUNS)
         self.words = _Kept(self._word, _CACHED_WORDS)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
 
+    def _run(self, run: str) -> bytes:
+        """The ids of a run; letters are one unit to the tokenizer and go straight to its merges."""
+        if not run.lstrip(" ").isalpha():
+            return self.whole(run)
+        return np.array([t.id for t in self.model.tokenize(run.translate(self.spelled))], dtype=self.dtype).tobytes()
+
     def _word(self, word: str) -> bytes:
         """The ids of a word and the space before it."""
         if not word or _JOINED.search(word):
