@@ -135,7 +135,9 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     copies = kept.groupBy("fingerprint", "component_id").agg(F.count("*").alias("n"))
     chosen = copies.groupBy("component_id").agg(F.min(F.struct("fingerprint", "n")).alias("c"))
     chosen = chosen.select(F.col("c.fingerprint").alias(mark), F.col("component_id").alias(component), F.col("c.n").alias(rows))
-    found = marked.join(stored(chosen, "chosen"), mark).where(F.col(f"`{key}`").eqNullSafe(F.col(component)))
-    single = found.where(F.col(rows) == 1)
-    repeated = found.where(F.col(rows) > 1).dropDuplicates([mark, component])
-    return single.unionByName(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
+    chosen = stored(chosen, "chosen")
+    found = marked.join(chosen, mark).where(F.col(f"`{key}`").eqNullSafe(F.col(component)))
+    if not chosen.where(F.col(rows) > 1).isEmpty():
+        repeated = found.where(F.col(rows) > 1).dropDuplicates([mark, component])
+        found = found.where(F.col(rows) == 1).unionByName(repeated)
+    return found.select(*[F.col(f"`{c}`") for c in docs.columns])
