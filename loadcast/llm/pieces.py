@@ -7,8 +7,8 @@ extends the encoding that ends at its start if merging would leave the
 border between the two pieces alone. Exactly one edge per position does, and it gives
 the same pieces as merging pair by pair, best pair first.
 
-Words are apart where a space follows another sign and at line ends, which no piece crosses, and their ids are
-kept for later batches in a cache of bounded size. Encoding puts a space before the text, as the model asks;
+Words begin where a space follows another sign, which no piece crosses, and their ids are
+kept for later batches in caches of bounded size. Encoding puts a space before the text, as the model asks;
 decoding takes it away again.
 
 Defined results: a NULL or empty text has no ids; signs outside the vocabulary become the ids of their
@@ -28,11 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 SPACE = "▁"
-_WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+#: A space after another sign begins a word.
+_WORD_START = re.compile(r"(?<=[^ ]) ")
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _RUNS = re.compile(f"{SPACE}*[{_LATIN}]+|(?:[^{_LATIN}{SPACE}]|{SPACE}(?!{SPACE}*[{_LATIN}]))+")
-_CACHED_WORDS = 400_000
-_CHARS_AT_ONCE = 6_000_000
+_CACHED_WORDS = 120_000
+_CACHED_RUNS = 300_000
+_CHARS_AT_ONCE = 1_500_000
+_INDEXED_AT_ONCE = 30_000
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -187,7 +190,7 @@ class PieceModel:
     def _words(self, words: list[str]) -> list[bytes]:
         """The ids of each word."""
         unknown, nothing, begins = len(self.strings), -1, -2
-        letters = np.frombuffer("\n".join([*words, ""]).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64) + 1
+        letters = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64) + 1
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         firsts = np.cumsum(sizes + 1) - sizes - 1
         letters[firsts + sizes] = 0
@@ -236,20 +239,22 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [_WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        # The first word also has a space before it, which the model asks for.
+        texts = [t.replace(SPACE, " ") for t in texts]
+        split = [(_WORD_START.split(t) if t[0] == " " or "  " in t else t.split(" ")) if t else [] for t in texts]
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > _CACHED_WORDS:
             self.known.clear()
             new = set().union(*split)
-        parts = {word: self.runs.findall(word) for word in new if word != "\n"}
+        parts = {word: self.runs.findall(SPACE + word.replace(" ", SPACE)) for word in new}
         runs = set().union(*parts.values())
-        if len(self.known_runs) + len(runs) > _CACHED_WORDS:
+        if len(self.known_runs) + len(runs) > _CACHED_RUNS:
             self.known_runs.clear()
         runs = sorted(runs.difference(self.known_runs))
-        if runs:
-            self.known_runs.update(zip(runs, self._words(runs), strict=True))
+        for i in range(0, len(runs), _INDEXED_AT_ONCE):
+            part = runs[i : i + _INDEXED_AT_ONCE]
+            self.known_runs.update(zip(part, self._words(part), strict=True))
         self.known.update((word, b"".join(map(self.known_runs.__getitem__, p))) for word, p in parts.items())
-        self.known["\n"] = np.int32(self.ids.get("\n", self.byte_ids.get(10, 0))).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
