@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Month/day/four-digit year, one space, hour:minutes; month, day and hour
 # may carry a leading zero, minutes always have two digits.
-READING_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+READING_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
 
 def parse_reading_time(text: str | Column = "date") -> Column:

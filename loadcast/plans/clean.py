@@ -30,8 +30,8 @@ from loadcast.operators.cleaning import (
     sigma_filter_sequential,
     with_parsed_time,
 )
-from loadcast.schema import MEASURES, REQUIRED_VALUES
-from loadcast.sources.feeds import raw_readings
+from loadcast.schema import FEED_TABLES, MEASURES, REQUIRED_VALUES
+from loadcast.sources.feeds import check_feed_schema, raw_readings, read_table
 from loadcast.sources.tables import write_and_reload
 
 STAGES = ["raw", "complete", "distinct", "outliers_removed"]
@@ -78,6 +78,8 @@ def run_clean(
     ``distinct_path`` receives the de-duplicated, pre-outlier stage, which the
     sigma passes read. Both are replaced if they exist.
     """
+    for name in FEED_TABLES.values():
+        check_feed_schema(read_table(spark, data_dir, name), name)
     raw = raw_readings(spark, data_dir)
     parsed = parsed_readings(raw)
     # Stage counts are observed while the stage tables are written, so the
@@ -105,7 +107,7 @@ def run_clean(
 
 
 def sigma_filter_until_stable(
-    df: DataFrame, measures: list[str] | None = None, max_passes: int = 100, k: float = 3.0
+    df: DataFrame, measures: list[str] | None = None, k: float = 3.0
 ) -> tuple[DataFrame, int]:
     """Repeat the sequential sigma pass until a full pass removes nothing.
 
@@ -123,7 +125,8 @@ def sigma_filter_until_stable(
     remove, which finds that column. Its bounds are applied and the pass
     continues after it. A pass where nothing is removed costs two
     aggregations, and ends the loop. Returns the survivors and the number of
-    passes, the last one (that removed nothing) included.
+    passes, the last one (that removed nothing) included. Every pass but the
+    last removes a row, so the loop ends by itself.
     """
     measures = measures or MEASURES
     bounds: dict[str, tuple[float, float]] = {}
@@ -178,7 +181,7 @@ def sigma_filter_until_stable(
                 if first is None:
                     break
                 removed, i = True, i + first + 1
-            if not removed or passes >= max_passes:
+            if not removed:
                 return kept(df), passes
     finally:
         cached.unpersist()

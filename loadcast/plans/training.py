@@ -25,6 +25,7 @@ from loadcast.schema import LINE_KEY, MODEL_INPUTS
 from loadcast.sources.tables import save_model
 
 MODEL_VERSIONS = ("v1", "v2")
+ROWS_PER_PARTITION = 25_000
 
 
 @dataclass
@@ -42,17 +43,16 @@ def with_split(features: DataFrame, train_fraction: float = 0.8, seed: int = 42)
     return features.withColumn("is_train", split_flag(train_fraction, seed))
 
 
-def training_rows(train: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Training rows spread over the cluster in a layout fixed by their key.
+def training_rows(train: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Training rows in a layout fixed by their number and their key.
 
-    Boosted trees run several small jobs per tree level, so the input is
-    persisted and spread over exactly the cluster's parallelism: fewer
-    partitions leave cores idle, more add task overhead to every job. Hash
-    partitioning by the line key and sorting within partitions makes the
-    layout, and so the fitted model, independent of how the feature files
-    were written.
+    The fitted trees depend on how rows are spread, so the number of
+    partitions follows from the rows alone: the same rows give the same model
+    on any cluster, and partitions stay small however many rows there are.
+    Hash partitioning by the line key and sorting within partitions makes the
+    layout independent of how the feature files were written.
     """
-    n = partitions or train.sparkSession.sparkContext.defaultParallelism
+    n = max(1, -(-train.count() // rows_per_partition))
     return train.repartition(n, *LINE_KEY).sortWithinPartitions(*LINE_KEY).persist()
 
 

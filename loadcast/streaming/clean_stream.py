@@ -3,9 +3,9 @@
 Two streaming queries read the same feed folders:
 
 * the *clean* query keeps lines with a parsed time and every required value,
-  drops a line already accepted earlier (copies of a delivered line share its
-  arrival time, so de-duplication state expires behind an arrival-time
-  watermark), and appends to the clean table with its reading date;
+  drops a line already accepted earlier, and appends to the clean table with
+  its reading date. By default every accepted line's key is remembered, so a
+  feed delivered late or out of order is accepted whole;
 * the *quarantine* query keeps the failing lines with their reason.
 
 Both use Spark's file sink, so each batch is committed exactly once and a
@@ -56,13 +56,11 @@ def checked_lines(feeds: list[DataFrame]) -> DataFrame:
     return parsed.withColumn("reason", quarantine_reason(parsed, "ts", REQUIRED_VALUES))
 
 
-def _first_arrival(df: DataFrame, watermark: str) -> DataFrame:
-    return (
-        df.withColumn("_arrival", arrival_time())
-        .withWatermark("_arrival", watermark)
-        .dropDuplicates([*LINE_KEY, "_arrival"])
-        .drop("_arrival")
-    )
+def _first_arrival(df: DataFrame, horizon: str | None) -> DataFrame:
+    arrived = df.withColumn("_arrival", arrival_time())
+    if horizon:
+        arrived = arrived.withWatermark("_arrival", horizon)
+    return arrived.dropDuplicates([*LINE_KEY, "_arrival"]).drop("_arrival")
 
 
 def start_clean_streams(
@@ -71,19 +69,23 @@ def start_clean_streams(
     clean_path: str,
     quarantine_path: str,
     checkpoint_dir: str,
-    watermark: str = "2 days",
+    horizon: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the clean and the quarantine query; returns both handles."""
+    """Start the clean and the quarantine query; returns both handles.
+
+    ``horizon`` may bound the remembered lines where the feeds promise that
+    nothing arrives further behind the newest line; such lines would be lost.
+    """
 
     def lines() -> DataFrame:
         feeds = [feed_stream(spark, s.folder, s.pattern, max_files_per_trigger) for s in sources]
         return checked_lines(feeds)
 
-    good = _first_arrival(lines().filter(F.col("reason").isNull()), watermark)
+    good = _first_arrival(lines().filter(F.col("reason").isNull()), horizon)
     clean = good.select(*CLEAN_COLUMNS, F.to_date("ts").alias("reading_date"))
-    bad = _first_arrival(lines().filter(F.col("reason").isNotNull()), watermark)
+    bad = _first_arrival(lines().filter(F.col("reason").isNotNull()), horizon)
     quarantined = bad.select(*LINE_KEY, "meter_id", "date", "reason")
 
     def start(df: DataFrame, path: str, name: str, partition: list[str] | None) -> StreamingQuery:

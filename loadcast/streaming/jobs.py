@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.plans.stages import saved_model_path
-from loadcast.sources.feeds import read_scoring_requests
+from loadcast.sources.feeds import read_scoring_requests, table_path
 from loadcast.streaming import late_rows as late
 from loadcast.streaming import scoring as stream_scoring
 from loadcast.streaming import totals, upsert
@@ -20,6 +20,14 @@ from loadcast.streaming.clean_stream import FeedSource, read_clean_stream_table,
 from loadcast.workspace import workspace_for
 
 
+def landing_folder(spark: SparkSession, data_dir: str, name: str) -> FeedSource:
+    """Where the files of a table lie: its own folder, or the data folder if it is one file there."""
+    path = table_path(data_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    one_file = len(files) == 1 and files[0].rsplit("/", 1)[-1] == f"{name}.parquet"
+    return FeedSource(data_dir, f"{name}.parquet") if one_file else FeedSource(path)
+
+
 def _clean_stream_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Run the clean and quarantine streams once per application."""
     ws = workspace_for(spark, data_dir)
@@ -35,8 +43,8 @@ def _run_clean_streams(spark: SparkSession, data_dir: str, ws) -> dict[str, str]
             "checkpoint": ws.checkpoint("clean"),
         }
         sources = [
-            FeedSource(data_dir, "meter_readings.parquet"),
-            FeedSource(data_dir, "legacy_readings.parquet"),
+            landing_folder(spark, data_dir, "meter_readings"),
+            landing_folder(spark, data_dir, "legacy_readings"),
         ]
         for q in start_clean_streams(spark, sources, paths["clean"], paths["quarantine"], paths["checkpoint"]):
             q.awaitTermination()
@@ -77,10 +85,11 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace_for(spark, data_dir)
     out = ws.fresh("stream_predictions")
     schema = read_scoring_requests(spark, data_dir).schema
+    source = landing_folder(spark, data_dir, "scoring_requests")
     stream_scoring.start_request_scoring(
         spark,
-        data_dir,
-        "scoring_requests.parquet",
+        source.folder,
+        source.pattern,
         schema,
         saved_model_path(spark, data_dir, "v1"),
         saved_model_path(spark, data_dir, "v2"),
