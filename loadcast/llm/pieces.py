@@ -257,6 +257,11 @@ class PieceModel:
         self.known.update((word, b"".join(map(self.known_runs.__getitem__, p))) for word, p in parts.items())
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
 
+    def forget(self) -> None:
+        """Empty the caches, which a worker would otherwise hold while it does other work."""
+        self.known.clear()
+        self.known_runs.clear()
+
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
@@ -313,5 +318,6 @@ def document_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str
                 keys = batch[key].iloc[at : at + len(part)]
                 at += len(part)
                 yield pd.DataFrame({key: keys.array, "piece_ids": ids, "n_pieces": [len(i) for i in ids], "decoded_sha256": digests})
+        use.forget()
 
     return docs.select(key, F.coalesce(text, F.lit("")).alias(text)).mapInPandas(both, schema)

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.workspace import checkpoint_root
 
+#: Python workers get this much of a table at once, so that many long texts don't fill their memory.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder that nothing has written to yet."""
@@ -20,9 +24,14 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     Later jobs read the files instead of computing ``df`` again, whatever
     happens to the executors that wrote them.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_folder(spark, name), spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def free_name(df: DataFrame, name: str) -> str:
