@@ -32,10 +32,10 @@ SPACE = "▁"
 _WORD_START = re.compile(r"(?<=[^ ]) ")
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _RUNS = re.compile(f"{SPACE}*[{_LATIN}]+|(?:[^{_LATIN}{SPACE}]|{SPACE}(?!{SPACE}*[{_LATIN}]))+")
-_CACHED_WORDS = 120_000
-_CACHED_RUNS = 300_000
-_CHARS_AT_ONCE = 1_500_000
-_INDEXED_AT_ONCE = 30_000
+_CACHED_WORDS = 60_000
+_CACHED_RUNS = 120_000
+_CHARS_AT_ONCE = 1_000_000
+_INDEXED_AT_ONCE = 15_000
 _NEVER = np.iinfo(np.int64).max
 
 

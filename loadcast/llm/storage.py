@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadcast.workspace import checkpoint_root
 
 #: Python workers get this much of a table at once, so that many long texts don't fill their memory.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
