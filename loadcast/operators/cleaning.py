@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from loadcast.functions.timeparse import parse_reading_time
 from loadcast.schema import CLEAN_COLUMNS, MEASURES, REQUIRED_VALUES
@@ -73,11 +72,6 @@ def column_moments(df: DataFrame, column: str) -> tuple[float | None, float | No
     return row["m"], row["s"]
 
 
-def within_sigma(column: str | Column, m: float | Column, s: float | Column, k: float = 3.0) -> Column:
-    c = F.col(column) if isinstance(column, str) else column
-    return (c >= F.lit(m) - F.lit(k) * F.lit(s)) & (c <= F.lit(m) + F.lit(k) * F.lit(s))
-
-
 def sigma_filter(df: DataFrame, column: str, k: float = 3.0) -> DataFrame:
     """Keep rows within ``k`` pooled sample deviations of the pooled mean."""
     m, s = column_moments(df, column)
@@ -169,7 +163,3 @@ def latest_per_meter_hour(rows: DataFrame) -> DataFrame:
     file_name, then line_no, so a re-sent correction replaces the earlier
     value and an older arrival never replaces a newer one."""
     return first_per_key(rows, ["meter_id", "ts"], [F.col("received_at"), F.col("file_name"), F.col("line_no")])
-
-
-def rank_within(df: DataFrame, partition: list[str], order: list[Column], name: str = "rank") -> DataFrame:
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))

@@ -128,9 +128,9 @@ def correlation_matrix(df: DataFrame, columns: list[str], complete: bool = False
 
 
 def approx_quantiles(
-    df: DataFrame, group: list[str], value: str, qs: dict[str, float], accuracy: int = 10000
+    df: DataFrame, group: list[str], value: str, qs: dict[str, float], accuracy: int = 10000, mean: str | None = None
 ) -> DataFrame:
-    """Per group: exact row count and approximate quantiles of ``value``.
+    """Per group: exact row count, approximate quantiles of ``value`` and, if ``mean`` names it, its mean.
 
     ``percentile_approx`` keeps a mergeable sketch per group (relative rank
     error about ``1/accuracy``), so a very large group is summarised map-side
@@ -140,5 +140,6 @@ def approx_quantiles(
     out = df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.percentile_approx(value, probs, accuracy).alias("_q"),
+        *([F.avg(value).alias(mean)] if mean else []),
     )
-    return out.select(*group, "n_rows", *[F.col("_q")[i].alias(name) for i, name in enumerate(qs)])
+    return out.select(*group, "n_rows", *([mean] if mean else []), *[F.col("_q")[i].alias(name) for i, name in enumerate(qs)])

@@ -20,45 +20,32 @@ from loadcast.plans.clean import PARSED_ROWS_CTE, RAW_ROWS_CTE, TS_SQL, missing_
 from loadcast.schema import LINE_KEY, READING_SCHEMA, REQUIRED_VALUES
 
 
-def delivered_lines(raw: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no), with ``n_copies`` and the parsed ``ts``."""
-    others = [c for c in raw.columns if c not in LINE_KEY]
-    lines = raw.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("n_copies"), *[F.any_value(c).alias(c) for c in others]
-    )
-    return lines.withColumn("ts", parse_reading_time("date"))
-
-
 def parse_reading_times(raw: DataFrame) -> DataFrame:
     """Per delivered line: the time text as delivered and its parsed ``ts``."""
     lines = raw.select(*LINE_KEY, "date").dropDuplicates(LINE_KEY)
     return lines.select(*LINE_KEY, "date", parse_reading_time("date").alias("ts"))
 
 
+def _bad_lines(raw: DataFrame) -> DataFrame:
+    """Lines with a reason to set them aside. Copies are equal, so the few bad
+    rows are picked first and only they are shuffled to drop copies."""
+    timed = raw.withColumn("ts", parse_reading_time("date"))
+    bad = timed.withColumn("reason", quarantine_reason(timed, "ts", REQUIRED_VALUES)).filter("reason IS NOT NULL")
+    return bad.select(*LINE_KEY, "meter_id", "date", "received_at", "reason").dropDuplicates(LINE_KEY)
+
+
 def quarantine_bad_rows(raw: DataFrame) -> DataFrame:
     """Delivered lines that cleaning drops, with the reason: 'bad_date' or
     'missing_<first missing column>'."""
-    lines = raw.dropDuplicates(LINE_KEY).withColumn("ts", parse_reading_time("date"))
-    reason = quarantine_reason(lines, "ts", REQUIRED_VALUES)
-    return (
-        lines.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select(*LINE_KEY, "meter_id", "date", "reason")
-    )
+    return _bad_lines(raw).drop("received_at")
 
 
 def quarantine_summary(raw: DataFrame) -> DataFrame:
     """Per feed, arrival day and reason: how many delivered lines were set
     aside, for watching feed health over time."""
-    bad = raw.dropDuplicates(LINE_KEY).withColumn("ts", parse_reading_time("date"))
-    reason = quarantine_reason(bad, "ts", REQUIRED_VALUES)
     feed = F.when(F.col("file_name").startswith("feeds/hourly/"), "hourly").otherwise("legacy")
-    return (
-        bad.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .groupBy(feed.alias("feed"), F.to_date("received_at").alias("received_date"), "reason")
-        .agg(F.count(F.lit(1)).alias("n_lines"))
-    )
+    days = _bad_lines(raw).groupBy(feed.alias("feed"), F.to_date("received_at").alias("received_date"), "reason")
+    return days.agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
@@ -152,15 +139,29 @@ def meter_gap_report(raw: DataFrame) -> DataFrame:
 
 def feed_file_summary(raw: DataFrame) -> DataFrame:
     """Per delivered file: rows, lines, lines with a bad time, incomplete
-    lines and the first and last arrival."""
-    lines = delivered_lines(raw)
-    incomplete = F.col("ts").isNotNull() & ~complete_predicate(lines, REQUIRED_VALUES)
+    lines and the first and last arrival.
+
+    Rows are reduced to flags and numbers before the shuffle; copies of a
+    line are equal, so any aggregate of them gives the line's value.
+    """
+    ts = parse_reading_time("date")
+    flagged = raw.select(
+        *LINE_KEY,
+        "meter_id",
+        "received_at",
+        ts.isNull().alias("bad_date"),
+        (ts.isNotNull() & ~complete_predicate(raw, REQUIRED_VALUES)).alias("incomplete"),
+    )
+    lines = flagged.groupBy(*LINE_KEY).agg(
+        F.count(F.lit(1)).alias("n_copies"),
+        *[F.max(c).alias(c) for c in ("meter_id", "received_at", "bad_date", "incomplete")],
+    )
     return lines.groupBy("file_name").agg(
         F.min("meter_id").alias("meter_id"),
         F.sum("n_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("ts").isNull()).alias("n_bad_date"),
-        F.count_if(incomplete).alias("n_incomplete"),
+        F.count_if("bad_date").alias("n_bad_date"),
+        F.count_if("incomplete").alias("n_incomplete"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )

@@ -229,10 +229,8 @@ def baseload_by_building_month(spark: SparkSession, data_dir: str) -> DataFrame:
     5th percentile."""
     hourly = clean_table(spark, data_dir).filter(F.col("file_name").startswith("feeds/hourly/"))
     keyed = hourly.withColumns({"year": F.year("ts"), "month": F.month("ts")})
-    q = profiling.approx_quantiles(keyed, ["building_code", "year", "month"], "energy", {"p05": 0.05})
-    means = keyed.groupBy("building_code", "year", "month").agg(F.avg("energy").alias("mean_energy"))
-    return q.join(means, on=["building_code", "year", "month"]).select(
-        "building_code", "year", "month", "n_rows", "mean_energy", "p05"
+    return profiling.approx_quantiles(
+        keyed, ["building_code", "year", "month"], "energy", {"p05": 0.05}, mean="mean_energy"
     )
 
 

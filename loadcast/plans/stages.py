@@ -1,4 +1,4 @@
-"""Stage tables of one data folder, built once per Spark application.
+"""Stage tables of one data folder, built once per Spark application and state of the feeds.
 
 Reports read the clean table or the feature table; scoring reads the saved
 models. Each stage is written to the workspace on first use (see

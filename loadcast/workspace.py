@@ -20,6 +20,9 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from loadcast.schema import FEED_TABLES
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -74,20 +77,34 @@ class Workspace:
         return self.path("scratch", f"{name}-{uuid.uuid4().hex[:8]}")
 
 
-_WORKSPACES: dict[tuple[str, str], Workspace] = {}
+_WORKSPACES: dict[tuple[str, str], tuple[tuple, Workspace]] = {}
 _WORKSPACES_LOCK = threading.Lock()
 
 
+def feed_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes when a feed file is added, replaced or removed.
+
+    Lists the files' names, sizes and times on the executors; no content is read.
+    """
+    paths = [f"{data_dir}/{name}.parquet" for name in FEED_TABLES.values()]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    mark = F.xxhash64("path", "modificationTime", "length")
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(mark)).first())
+
+
 def workspace_for(spark: SparkSession, data_dir: str) -> Workspace:
     """The workspace of this session for one data folder, made on first use.
 
-    Stages built from the same data folder in the same Spark application are
-    reused, so a report that needs the clean table does not clean twice.
+    Stages built from the same feed files in the same Spark application are
+    reused, so a report that needs the clean table does not clean twice. When
+    the feed files have changed, a new workspace takes over and every stage is
+    built again.
     """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     with _WORKSPACES_LOCK:
-        ws = _WORKSPACES.get(key)
-        if ws is None:
+        state = feed_state(spark, key[1])
+        built_from, ws = _WORKSPACES.get(key, (None, None))
+        if ws is None or built_from != state:
             ws = Workspace(spark, key[1])
-            _WORKSPACES[key] = ws
+            _WORKSPACES[key] = state, ws
     return ws

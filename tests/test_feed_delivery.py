@@ -8,8 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.functions.timeparse import parse_reading_time
+from loadcast.plans import quality
 from loadcast.plans.clean import run_clean
+from loadcast.plans.queries import clean_readings
 from loadcast.plans.training import training_rows
+from loadcast.schema import READING_COLUMNS
+from loadcast.sources.feeds import read_feed_csv
 from loadcast.streaming.clean_stream import FeedSource, read_clean_stream_table, start_clean_streams
 from loadcast.streaming.jobs import stream_clean_readings
 
@@ -51,3 +55,28 @@ def test_feed_without_a_declared_column_stops_cleaning(spark, sf001, tmp_path):
 def test_training_layout_follows_the_rows_alone(spark):
     rows = spark.range(1000).select(F.lit("f").alias("file_name"), F.col("id").alias("line_no"))
     assert training_rows(rows.repartition(7), rows_per_partition=300).rdd.getNumPartitions() == 4
+
+
+def test_new_feed_files_reach_the_clean_table(spark, sf001, tmp_path):
+    feed = spark.read.parquet(f"{sf001}/meter_readings.parquet")
+    spark.read.parquet(f"{sf001}/legacy_readings.parquet").write.parquet(f"{tmp_path}/legacy_readings.parquet")
+    feed.where("meter_id % 2 = 0").write.parquet(f"{tmp_path}/meter_readings.parquet")
+    before = clean_readings(spark, str(tmp_path))
+    assert clean_readings(spark, str(tmp_path)).inputFiles() == before.inputFiles()
+    feed.where("meter_id % 2 = 1").write.mode("append").parquet(f"{tmp_path}/meter_readings.parquet")
+    after = clean_readings(spark, str(tmp_path))
+    assert after.exceptAll(clean_readings(spark, sf001)).isEmpty() and after.count() > before.count()
+
+
+def test_csv_files_with_other_column_orders_are_not_misread(spark, sf001, tmp_path):
+    feed = spark.read.parquet(f"{sf001}/meter_readings.parquet").limit(20).coalesce(1)
+    for columns in (READING_COLUMNS, READING_COLUMNS[::-1]):
+        feed.select(*columns).write.mode("append").option("header", True).csv(str(tmp_path / "feed"))
+    with pytest.raises(Exception, match="header"):
+        read_feed_csv(spark, str(tmp_path / "feed")).collect()
+
+
+def test_good_lines_are_not_shuffled_for_quarantine(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/meter_readings.parquet")
+    plan = quality.quarantine_bad_rows(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter")
