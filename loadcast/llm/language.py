@@ -37,7 +37,7 @@ UNDETERMINED = "und"
 _PREDICTION = StructType(
     [StructField("lang", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]
 )
-_CHARS_AT_ONCE = 1_000_000
+_CHARS_AT_ONCE = 250_000
 
 
 def _letters() -> np.ndarray:
@@ -89,7 +89,7 @@ class LanguageModel:
         out, start = [], 0
         while start < len(texts):
             end, chars = start, 0
-            while end < len(texts) and end - start < 256 and (chars < _CHARS_AT_ONCE or end == start):
+            while end < len(texts) and end - start < 64 and (chars < _CHARS_AT_ONCE or end == start):
                 chars += len(texts[end] or "")
                 end += 1
             counts = ngram_counts([t or "" for t in texts[start:end]])
