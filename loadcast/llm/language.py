@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from loadcast.llm.storage import free_name
+from loadcast.llm.storage import free_name, send_small_batches
 
 SAMPLE_PER_LANGUAGE = 600
 BINS = 4096
@@ -118,6 +118,7 @@ def _clustered(vectors: np.ndarray, k: int, seed: int) -> np.ndarray:
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on a sample of the rows whose text and language are not NULL."""
+    send_small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).dropna()
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
@@ -159,6 +160,7 @@ def predicted(text: Column, model: LanguageModel) -> Column:
 
 def with_known_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """The documents that ``model`` does not reject, unchanged."""
+    send_small_batches(docs.sparkSession)
     found = free_name(docs, "_language")
     kept = docs.withColumn(found, predicted(F.col(f"`{text}`"), model)).where(~F.col(f"{found}.rejected"))
     return kept.drop(found)

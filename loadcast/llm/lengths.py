@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from loadcast.llm.storage import send_small_batches
 from loadcast.llm.token_files import encoder
 
 
@@ -37,6 +38,7 @@ def length_histogram(docs: DataFrame, tokenizer: str, text: str = "text") -> Dat
     those of greater ones, ``share_at_most`` the share of documents up to it, and ``tokens_kept`` what
     is left of all documents if each is cut to that length.
     """
+    send_small_batches(docs.sparkSession)
     counted = docs.select(token_count(F.col(f"`{text}`"), tokenizer).alias("length")).groupBy("length")
     counted = counted.agg(F.count("*").alias("documents")).withColumn("tokens", F.col("length") * F.col("documents"))
     longer = Window.orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)

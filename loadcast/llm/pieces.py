@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
+from loadcast.llm.storage import send_small_batches
+
 SPACE = "▁"
 #: A space after another sign begins a word.
 _WORD_START = re.compile(r"(?<=[^ ]) ")
@@ -320,4 +322,5 @@ def document_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str
                 yield pd.DataFrame({key: keys.array, "piece_ids": ids, "n_pieces": [len(i) for i in ids], "decoded_sha256": digests})
         use.forget()
 
+    send_small_batches(docs.sparkSession)
     return docs.select(key, F.coalesce(text, F.lit("")).alias(text)).mapInPandas(both, schema)

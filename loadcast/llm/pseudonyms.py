@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from loadcast.llm.storage import free_name
+from loadcast.llm.storage import free_name, send_small_batches
 
 _ROUNDS = 8
 _NUMBERS = re.compile(
@@ -208,6 +208,7 @@ def with_pseudonyms(docs: DataFrame, key: bytes, text: str = "text", count: str
         rows = [(None, 0) if not isinstance(t, str) else pseudonymised(t, key) for t in texts]
         return pd.DataFrame(rows, columns=["text", "n"])
 
+    send_small_batches(docs.sparkSession)
     found = free_name(docs, "_found")
     out = docs.withColumn(found, replace(F.col(f"`{text}`")))
     columns = [F.col(f"{found}.text").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]

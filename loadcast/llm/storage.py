@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.workspace import checkpoint_root
 
-#: Python workers get this much of a table at once, so that many long texts don't fill their memory.
 BATCH_BYTES = 4 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -18,6 +16,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Let Python workers get 4 MB of a table at once, so that many long texts don't fill their memory.
+
+    Spark reads this setting when a DataFrame runs, so it stays in place for
+    the session: operations that return an unevaluated DataFrame need it later.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
@@ -25,12 +32,9 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     happens to the executors that wrote them.
     """
     spark = df.sparkSession
-    path, before = new_folder(spark, name), spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    try:
-        df.write.options(**options).parquet(path)
-    finally:
-        spark.conf.set(_BATCH_SETTING, before)
+    path = new_folder(spark, name)
+    send_small_batches(spark)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -190,3 +190,15 @@ def test_language_of_unseen_documents(spark, sf01, odd, empty):
     assert {i for i, r in plain.items() if r["lang_pred"] == "und"} == {0, 1, 2, 9}
     assert language.document_languages(empty).count() == 0
     assert language.with_known_language(odd, language.fit(odd)).columns == odd.columns
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    docs = spark.range(60, numPartitions=1).select(F.repeat(F.lit("word "), 50_000).alias("text"))
+    pseudonyms.with_pseudonyms(docs, b"made up for the test")
+
+    def chars(batches):
+        for b in batches:
+            yield b.text.str.len().agg(["sum"]).to_frame("n")
+
+    sizes = [r.n for r in docs.mapInPandas(chars, "n long").collect()]
+    assert sum(sizes) == 60 * 250_000 and max(sizes) < 5_000_000
