@@ -1,11 +1,11 @@
-"""Merging a micro-batch into a date-partitioned Parquet table.
-
-Only the partitions a batch touches are read, merged and rewritten (dynamic
-partition overwrite), so a batch costs the size of the days it touches, not
-of the table. A rebalance hint lets adaptive execution split a very large
-day across several writers and pack small days into few files. The merged
-partitions are checkpointed before they are written, which cuts their
-lineage from the files being replaced.
+"""Date-partitioned Parquet tables that micro-batches update and can be replayed into.
+
+A batch first writes its own contribution, partitioned by day and batch id.
+The days it touches are then rebuilt from the contributions of all batches
+and replace those days of the published table. Nothing is read from the
+table being replaced, so a replay after a failure at any point, even between
+the removal of a day and its replacement, gives the same result. A batch costs
+the size of the days it touches, not of the table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadcast.workspace import checkpoint_root
+_BATCH = "_batch_id"
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str | None = None) -> None:
@@ -31,35 +31,33 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def touched_values(batch: DataFrame, partition: str) -> list:
-    """Distinct partition values of a batch (one per touched day)."""
-    return [r[0] for r in batch.select(partition).distinct().collect()]
+def _replace_partitions(df: DataFrame, path: str, *partitions: str) -> None:
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions).parquet(path)
 
 
 def merge_into_partitions(
-    batch: DataFrame,
+    contribution: DataFrame,
+    batch_id: int,
+    contributions_path: str,
     path: str,
-    schema: T.StructType,
     partition: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Rewrite the partitions ``batch`` touches with ``merge(existing, batch)``.
+    """Store a batch's ``contribution`` and rebuild the days of ``path`` that it touches.
 
-    ``path`` must exist (see :func:`ensure_table`); ``schema`` is the
-    table's schema, partition column included.
+    ``combine`` turns the contributions of all batches to some days into the
+    published rows of those days; both have the column ``partition``. A
+    rebalance hint lets adaptive execution split a very large day across
+    several writers and pack small days into few files.
     """
-    spark = batch.sparkSession
-    values = touched_values(batch, partition)
-    if not values:
-        return
-    checkpoint_root(spark)
-    existing = read_table(spark, path, schema).filter(F.col(partition).isin(values))
-    merged = merge(existing, batch).checkpoint(eager=True)
-    (
-        merged.select(*schema.fieldNames())
-        .hint("rebalance", partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    spark = contribution.sparkSession
+    schema = T.StructType([*contribution.schema.fields, T.StructField(_BATCH, T.LongType())])
+    marked = contribution.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+    _replace_partitions(marked, contributions_path, partition, _BATCH)
+    stored = read_table(spark, contributions_path, schema)
+    # One value per day of the batch.
+    days = [r[0] for r in stored.where(F.col(_BATCH) == batch_id).select(partition).distinct().collect()]
+    if days:
+        rebuilt = combine(stored.where(F.col(partition).isin(days)).drop(_BATCH))
+        _replace_partitions(rebuilt.hint("rebalance", partition), path, partition)

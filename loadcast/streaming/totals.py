@@ -1,11 +1,11 @@
 """Running hourly energy totals per building, late readings included.
 
-Each micro-batch of accepted readings is reduced to one row per (building,
-hour) with its row count, energy sum and set of meters, then merged into
-the totals table: counts and sums add up, meter sets are united. Every
-merged row records the last batch applied to it, so a batch replayed after
-a failure skips the partitions it already updated instead of counting twice.
-A late reading simply updates its hour's partition when it arrives.
+Each micro-batch of accepted readings is reduced to one row per building,
+hour and meter with its row count and energy sum. The totals of the days it
+touches are rebuilt from these rows of all batches (see
+:mod:`loadcast.streaming.merge`), so a replayed batch does not count twice and
+a late reading simply updates its hour when it arrives. Meters stay rows
+until they are counted, however many a building has.
 """
 
 from __future__ import annotations
@@ -24,48 +24,29 @@ TOTALS_SCHEMA = T.StructType(
         T.StructField("building_code", T.StringType()),
         T.StructField("hour_start", T.TimestampNTZType()),
         T.StructField("n_rows", T.LongType()),
+        T.StructField("n_meters", T.LongType()),
         T.StructField("total_energy", T.DoubleType()),
-        T.StructField("meters", T.ArrayType(T.LongType())),
-        T.StructField("last_batch", T.LongType()),
         T.StructField("hour_date", T.DateType()),
     ]
 )
 
 
-def hourly_partials(rows: DataFrame) -> DataFrame:
+def meter_hours(rows: DataFrame) -> DataFrame:
+    """Row count and energy sum per building, hour and meter."""
     hour = F.date_trunc("hour", F.col("ts"))
-    return rows.groupBy("building_code", hour.alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum("energy").alias("total_energy"),
-        F.collect_set("meter_id").alias("meters"),
+    sums = rows.groupBy("building_code", hour.alias("hour_start"), "meter_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("energy").alias("energy")
     )
+    return sums.withColumn("hour_date", F.to_date("hour_start"))
 
 
-def merge_totals(existing: DataFrame, partials: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch's partials to the existing rows of the touched days.
-
-    Days whose rows already carry this batch id (a replayed batch) are kept
-    as they are.
-    """
-    key = ["building_code", "hour_start", "hour_date"]
-    done = existing.filter(F.col("last_batch") >= batch_id).select("hour_date").distinct()
-    new = partials.select(*key, "n_rows", "total_energy", "meters").join(done, on="hour_date", how="left_anti")
-    old = existing.join(done, on="hour_date", how="left_anti")
-    kept = existing.join(done, on="hour_date", how="left_semi")
-    both = old.alias("o").join(new.alias("n"), on=key, how="full_outer")
-    no_meters = F.array().cast("array<bigint>")
-    merged = both.select(
-        *key,
-        (F.coalesce(F.col("o.n_rows"), F.lit(0)) + F.coalesce(F.col("n.n_rows"), F.lit(0))).alias("n_rows"),
-        (F.coalesce(F.col("o.total_energy"), F.lit(0.0)) + F.coalesce(F.col("n.total_energy"), F.lit(0.0))).alias(
-            "total_energy"
-        ),
-        F.array_union(F.coalesce(F.col("o.meters"), no_meters), F.coalesce(F.col("n.meters"), no_meters)).alias(
-            "meters"
-        ),
-        F.lit(batch_id).cast("bigint").alias("last_batch"),
+def totals_of(meter_hours: DataFrame) -> DataFrame:
+    """Totals per building and hour from the rows of any number of batches."""
+    return meter_hours.groupBy("building_code", "hour_start", "hour_date").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.countDistinct("meter_id").alias("n_meters"),
+        F.sum("energy").alias("total_energy"),
     )
-    return merged.unionByName(kept.select(*merged.columns))
 
 
 def start_hourly_totals(
@@ -74,16 +55,15 @@ def start_hourly_totals(
     totals_path: str,
     checkpoint: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Stream accepted readings from ``accepted_folder`` into the totals table."""
-    source = file_stream(spark, accepted_folder, CLEAN_STREAM_SCHEMA)
+    source = file_stream(spark, accepted_folder, CLEAN_STREAM_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     ensure_table(spark, totals_path, TOTALS_SCHEMA, "hour_date")
+    parts = f"{checkpoint.rstrip('/')}/meter_hours"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        partials = hourly_partials(batch).withColumn("hour_date", F.to_date("hour_start"))
-        merge_into_partitions(
-            partials, totals_path, TOTALS_SCHEMA, "hour_date", lambda old, new: merge_totals(old, new, batch_id)
-        )
+        merge_into_partitions(meter_hours(batch), batch_id, parts, totals_path, "hour_date", totals_of)
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -91,8 +71,7 @@ def start_hourly_totals(
 
 
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    t = read_table(spark, totals_path, TOTALS_SCHEMA)
-    return t.select("building_code", "hour_start", "n_rows", F.size("meters").cast("bigint").alias("n_meters"), "total_energy")
+    return read_table(spark, totals_path, TOTALS_SCHEMA).drop("hour_date")
 
 
 def hourly_totals_batch(rows: DataFrame) -> DataFrame:
@@ -103,4 +82,3 @@ def hourly_totals_batch(rows: DataFrame) -> DataFrame:
         F.countDistinct("meter_id").alias("n_meters"),
         F.sum("energy").alias("total_energy"),
     )
-

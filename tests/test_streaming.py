@@ -15,8 +15,14 @@ from loadcast.plans.stages import distinct_table
 from loadcast.schema import CLEAN_COLUMNS, READING_SCHEMA
 from loadcast.streaming import jobs
 from loadcast.streaming import late_rows as late
-from loadcast.streaming.clean_stream import FeedSource, read_clean_stream_table, start_clean_streams
-from loadcast.streaming.totals import hourly_totals_batch
+from loadcast.streaming.clean_stream import (
+    CLEAN_STREAM_SCHEMA,
+    FeedSource,
+    read_clean_stream_table,
+    start_clean_streams,
+)
+from loadcast.streaming.merge import ensure_table, merge_into_partitions, read_table
+from loadcast.streaming.totals import hourly_totals_batch, read_totals, start_hourly_totals, totals_of
 from loadcast.streaming.upsert import latest_per_hour
 from tests.conftest import _close
 
@@ -146,11 +152,8 @@ def test_clean_stream_resumes_exactly_once(spark):
     assert {r.reason for r in quarantined} == {"bad_date"}
 
 
-def test_upsert_merge_is_idempotent_and_keeps_newest(spark):
-    """Made-up re-sends of one meter hour merged in two batches, one applied twice."""
-    from loadcast.streaming.clean_stream import CLEAN_STREAM_SCHEMA
-    from loadcast.streaming.merge import ensure_table, merge_into_partitions, read_table
-    from loadcast.streaming.upsert import merge_current
+def test_upsert_replays_without_change_and_keeps_newest(spark):
+    """Made-up re-sends of one meter hour in two batches, one applied again after its day was lost."""
 
     def row(energy, received, line):
         ts = dt.datetime(2024, 3, 1, 5)
@@ -159,21 +162,43 @@ def test_upsert_merge_is_idempotent_and_keeps_newest(spark):
     t0 = dt.datetime(2024, 3, 1, 6)
     newer = spark.createDataFrame([row(12.0, t0 + dt.timedelta(hours=5), 2)], CLEAN_STREAM_SCHEMA)
     older = spark.createDataFrame([row(10.0, t0, 1)], CLEAN_STREAM_SCHEMA)
-    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "current")
+    root = tempfile.mkdtemp(prefix="upsert-")
+    parts, path = os.path.join(root, "parts"), os.path.join(root, "current")
     ensure_table(spark, path, CLEAN_STREAM_SCHEMA, "reading_date")
-    merge_into_partitions(newer, path, CLEAN_STREAM_SCHEMA, "reading_date", merge_current)
-    merge_into_partitions(older, path, CLEAN_STREAM_SCHEMA, "reading_date", merge_current)
-    first = read_table(spark, path, CLEAN_STREAM_SCHEMA).collect()
-    merge_into_partitions(older, path, CLEAN_STREAM_SCHEMA, "reading_date", merge_current)
-    again = read_table(spark, path, CLEAN_STREAM_SCHEMA).collect()
+
+    def apply(rows, batch_id, target=path):
+        merge_into_partitions(rows, batch_id, parts, target, "reading_date", latest_per_hour)
+        return read_table(spark, target, CLEAN_STREAM_SCHEMA).collect()
+
+    apply(newer, 0)
+    first = apply(older, 1)
     assert len(first) == 1 and first[0].energy == 12.0
-    assert again == first
+    assert apply(older, 1) == first
+    # A crash may leave the published day without rows: the replay writes it whole.
+    assert apply(older, 1, os.path.join(root, "lost")) == first
+
+
+def test_hourly_totals_do_not_depend_on_batching(spark, sf001):
+    """One file per batch, and one batch applied twice, give the totals of a single pass."""
+    rows = distinct_table(spark, sf001).withColumn("reading_date", F.to_date("ts"))
+    root = tempfile.mkdtemp(prefix="totals-")
+    landing, out, ck = (os.path.join(root, x) for x in ("in", "totals", "ck"))
+    rows.select(*CLEAN_STREAM_SCHEMA.fieldNames()).repartition(3, "line_no").write.parquet(landing)
+    start_hourly_totals(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
+    last = spark.read.parquet(os.path.join(ck, "meter_hours")).where("_batch_id = 2").drop("_batch_id")
+    merge_into_partitions(last, 2, os.path.join(root, "again"), os.path.join(root, "unused"), "hour_date", totals_of)
+    again = spark.read.parquet(os.path.join(root, "again")).drop("_batch_id")
+    merge_into_partitions(again, 2, os.path.join(ck, "meter_hours"), out, "hour_date", totals_of)
+    got = {(r.building_code, r.hour_start): r for r in read_totals(spark, out).collect()}
+    exp = {(r.building_code, r.hour_start): r for r in hourly_totals_batch(rows).collect()}
+    assert got.keys() == exp.keys()
+    for k, r in exp.items():
+        assert (got[k].n_rows, got[k].n_meters) == (r.n_rows, r.n_meters)
+        assert _close(got[k].total_energy, r.total_energy, rel=1e-9)
 
 
 def test_late_rows_stream_resumes(spark):
     """Made-up accepted rows landing in three files over two runs of the stream."""
-    from loadcast.streaming.clean_stream import CLEAN_STREAM_SCHEMA
-
     root = tempfile.mkdtemp(prefix="late-landing-")
     landing, out, ck = (os.path.join(root, x) for x in ("in", "late", "ck"))
     os.makedirs(landing)
