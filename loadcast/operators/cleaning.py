@@ -48,15 +48,6 @@ def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return df.filter(complete_predicate(df, columns))
 
 
-def drop_copies(df: DataFrame) -> DataFrame:
-    """Whole-row distinct.
-
-    Planned as a hash aggregate with a map-side partial step, so a line
-    delivered many times collapses before the shuffle.
-    """
-    return df.dropDuplicates()
-
-
 def quarantine_reason(df: DataFrame, ts: str = "ts", required: list[str] | None = None) -> Column:
     """'bad_date', 'missing_<first missing column>', or NULL for a good row."""
     required = required if required is not None else REQUIRED_VALUES

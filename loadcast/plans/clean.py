@@ -12,7 +12,8 @@ Stages, in order:
 The ``distinct`` stage is written once and every sigma step aggregates over
 that table, so the ten sequential bound computations do not re-read and
 re-parse the raw feeds. Row counts for the audit are observed while the
-stage tables are written, without extra passes.
+stage tables are written, after the shuffle, where a task that runs again
+after a lost executor counts once; raw lines are counted from the files' footers.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from loadcast.operators.cleaning import (
     SigmaStep,
     clean_columns,
     complete_predicate,
-    drop_copies,
     sigma_filter_sequential,
     with_parsed_time,
 )
@@ -46,11 +46,6 @@ def complete_readings(parsed: DataFrame) -> DataFrame:
     return parsed.filter(complete_predicate(parsed, ["ts", *REQUIRED_VALUES]))
 
 
-def distinct_readings(parsed: DataFrame) -> DataFrame:
-    """Stage 3: parsed, complete, whole-row distinct; before outlier removal."""
-    return drop_copies(complete_readings(parsed))
-
-
 @dataclass
 class CleanResult:
     clean: DataFrame
@@ -82,24 +77,18 @@ def run_clean(
         check_feed_schema(read_table(spark, data_dir, name), name)
     raw = raw_readings(spark, data_dir)
     parsed = parsed_readings(raw)
-    # Stage counts are observed while the stage tables are written, so the
-    # raw feeds are scanned once, not once more just to count them.
-    before = Observation("cleaning_input")
-    parsed = parsed.observe(
-        before,
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(complete_predicate(parsed, ["ts", *REQUIRED_VALUES])).alias("complete"),
-    )
+    copies = complete_readings(parsed).groupBy(*parsed.columns).agg(F.count(F.lit(1)).alias("_copies"))
     distinct_rows = Observation("cleaning_distinct")
-    distinct = write_and_reload(
-        distinct_readings(parsed).observe(distinct_rows, F.count(F.lit(1)).alias("n")), distinct_path
+    observed = copies.observe(
+        distinct_rows, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_copies"), F.lit(0)).alias("complete")
     )
+    distinct = write_and_reload(observed.drop("_copies"), distinct_path)
     filtered, steps = sigma_filter_sequential(distinct, measures or MEASURES)
     kept = Observation("cleaning_kept")
     clean = write_and_reload(filtered.observe(kept, F.count(F.lit(1)).alias("n")), clean_path)
     counts = {
-        "raw": before.get["raw"],
-        "complete": before.get["complete"],
+        "raw": raw.count(),
+        "complete": distinct_rows.get["complete"],
         "distinct": distinct_rows.get["n"],
         "outliers_removed": kept.get["n"],
     }

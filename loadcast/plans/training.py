@@ -22,7 +22,7 @@ from loadcast.operators import models
 from loadcast.operators.profiling import describe_columns, target_correlation
 from loadcast.operators.sampling import split_flag
 from loadcast.schema import LINE_KEY, MODEL_INPUTS
-from loadcast.sources.tables import save_model
+from loadcast.sources.tables import save_model, write_and_reload
 
 MODEL_VERSIONS = ("v1", "v2")
 ROWS_PER_PARTITION = 25_000
@@ -84,13 +84,18 @@ def train_and_evaluate(
     params: models.TreeParams = models.TreeParams(),
     versions: tuple[str, ...] = MODEL_VERSIONS,
 ) -> TrainingResult:
-    """Fit, evaluate and save each model version under ``model_dir/<version>``."""
+    """Fit, evaluate and save each model version under ``model_dir/<version>``.
+
+    A summary of the model inputs and their correlations with the energy are
+    written beside the models, as ``input_summary`` and ``correlations``.
+    """
+    folder = model_dir.rstrip("/")
     split = with_split(features)
     train = training_rows(split.filter(F.col("is_train")))
     fitted, paths, preds, rows = {}, {}, {}, []
     for version in versions:
         model = fit(version, train, params)
-        path = f"{model_dir.rstrip('/')}/{version}"
+        path = f"{folder}/{version}"
         save_model(model, path)
         pred, row = evaluate(version, model, split)
         fitted[version], paths[version], preds[version] = model, path, pred
@@ -105,8 +110,10 @@ def train_and_evaluate(
         model_paths=paths,
         evaluation=evaluation,
         test_predictions=preds,
-        input_summary=describe_columns(features, MODEL_INPUTS),
-        correlations=target_correlation(features, MODEL_INPUTS, "energy"),
+        input_summary=write_and_reload(describe_columns(features, MODEL_INPUTS), f"{folder}/input_summary"),
+        correlations=write_and_reload(
+            target_correlation(features, MODEL_INPUTS, "energy"), f"{folder}/correlations"
+        ),
     )
 
 

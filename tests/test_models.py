@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from loadcast.operators import models
 from loadcast.plans import queries as q
 from loadcast.plans.stages import feature_table, training_result
+from loadcast.plans.training import train_and_evaluate
+from loadcast.schema import MODEL_INPUTS
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +76,16 @@ def test_saved_models_shape(trained):
     assert models.tree_model(v2).numFeatures == 8
 
 
+def test_input_reports_lie_beside_the_models(spark, sf001, tmp_path):
+    folder, features = str(tmp_path / "models"), feature_table(spark, sf001)
+    train_and_evaluate(features, folder, models.TreeParams(trees=1), ("v1",))
+    summary = {r.column_name: r for r in spark.read.parquet(f"{folder}/input_summary").collect()}
+    correlations = {r.column_name: r["corr"] for r in spark.read.parquet(f"{folder}/correlations").collect()}
+    assert set(summary) == set(correlations) == set(MODEL_INPUTS)
+    assert all(r.n == features.count() and r.min <= r.mean <= r.max for r in summary.values())
+    assert all(c is None or -1 - 1e-9 <= c <= 1 + 1e-9 for c in correlations.values())
+
+
 def test_save_reload_identical(spark, sf001, trained):
     out = q.model_save_reload(spark, sf001)
     assert out.count() == trained.split.filter(~F.col("is_train")).count()
