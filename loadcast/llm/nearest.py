@@ -5,7 +5,9 @@ sample of the vectors, which is halved again and again at the median between
 two of its means, so that lists are about equally long. A vector near a border is also
 kept in the lists of centroids almost as near. A graph over the centroids, small enough
 for every task's memory, finds the nearest ones for a vector without comparing all. A query reads
-the lists whose centroids are not much further than its nearest one.
+all lists whose centroids are not much further than its nearest one, however many these are: few where
+vectors lie in small groups, most where they are one large cloud. Short lists that lie side by side
+are read together, so that a query is not sent out once for each.
 
 One more coordinate gives all vectors the same length, which turns the largest inner
 product into the smallest distance. Every vector is indexed; equal vectors are indexed once, with
@@ -35,12 +37,13 @@ _LEAST_SAMPLED = 8
 BORDER_RATIO = 1.06
 BORDER_LISTS = 4
 QUERY_RATIO = 1.35
-QUERY_LISTS = 32
 #: Lists that a query reads however far their centroids are.
 LEAST_LISTS = 4
 _LINKS = 16
 _BEAM = 48
 _PIECE = 8192
+#: Neighbouring lists are read together up to about so many vectors.
+_TOGETHER = _PIECE // 2
 
 
 @dataclass
@@ -117,10 +120,20 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(whole & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _in_lists(vectors: DataFrame, centroids: Centroids, longest: float, asking: bool) -> DataFrame:
-    """Rows of ``vectors`` (with ``vector``), once for each list they are kept in or, if ``asking``, have to read."""
-    ratio, least, most = (QUERY_RATIO, LEAST_LISTS, QUERY_LISTS) if asking else (BORDER_RATIO, 1, BORDER_LISTS)
-    most = min(most, len(centroids.points))
+def _in_lists(vectors: DataFrame, centroids: Centroids, longest: float, together: int, asking: bool) -> DataFrame:
+    """Rows of ``vectors`` (with ``vector``), once for each ``together`` lists they are kept in or, if ``asking``, have to read."""
+    n = len(centroids.points)
+
+    def read(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        far = _distances(x, centroids.points)
+        least = min(LEAST_LISTS, n) - 1
+        reach = np.maximum(far.min(axis=1) * QUERY_RATIO, np.partition(far, least, axis=1)[:, least])
+        return np.nonzero(far <= reach[:, None])
+
+    def kept(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists, far = centroids.nearest(x, min(BORDER_LISTS, n))
+        row, place = np.nonzero(far <= far[:, :1] * BORDER_RATIO)
+        return row, lists[row, place]
 
     def place(batches):
         for batch in batches:
@@ -132,9 +145,9 @@ def _in_lists(vectors: DataFrame, centroids: Centroids, longest: float, asking:
                     x = np.column_stack([x * (longest / np.linalg.norm(x, axis=1, keepdims=True)), np.zeros(len(x))])
                 else:
                     x = np.column_stack([x, np.sqrt(np.maximum(longest**2 - (x**2).sum(axis=1), 0))])
-                lists, far = centroids.nearest(x, most)
-                row, place = np.nonzero((far <= far[:, :1] * ratio) | (np.arange(most) < least))
-                yield part.iloc[row].assign(list=lists[row, place])
+                row, lists = read(x) if asking else kept(x)
+                row, lists = np.divmod(np.unique(row * n + lists // together), n)
+                yield part.iloc[row].assign(list=lists)
 
     schema = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
     return vectors.mapInPandas(place, f"{schema}, list int")
@@ -183,10 +196,11 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, key
     x = np.stack(sample["vector"].to_numpy()).astype(np.float64) if len(sample) else np.zeros((1, shape["n"]))
     x = np.column_stack([x, np.sqrt(np.maximum(longest**2 - (x**2).sum(axis=1), 0))])
     centroids = Centroids.fitted(x, max(1, min(count // LIST_ROWS, len(x) // _LEAST_SAMPLED)))
+    together = max(1, _TOGETHER * len(centroids.points) // max(count, 1))
 
     queries = rows.where("asks").select(F.col("id").alias("query_id"), "vector").distinct()
-    asked = stored(_in_lists(queries, centroids, longest, asking=True), "asked")
-    listed = stored(_in_lists(unique, centroids, longest, asking=False), "lists")
+    asked = stored(_in_lists(queries, centroids, longest, together, asking=True), "asked")
+    listed = stored(_in_lists(unique, centroids, longest, together, asking=False), "lists")
     # One row per list; both sides of a long list are cut into pieces, and each piece meets all of the other side.
     pieces = listed.groupBy("list").agg(F.ceil(F.count("*") / _PIECE).alias("pieces"))
     rounds = asked.groupBy("list").agg(F.ceil(F.count("*") / _PIECE).alias("rounds"))

@@ -182,6 +182,20 @@ def test_neighbours_against_brute_force(spark):
     assert nearest.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_in_one_cloud_over_thousands_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_ROWS", 8)
+    monkeypatch.setattr(nearest, "_TOGETHER", 64, raising=False)
+    x = np.random.default_rng(3).normal(size=(20_000, 24)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = defaultdict(set)
+    for r in nearest.nearest_neighbours(table, F.col("vec_id") % 200 == 0).collect():
+        got[r["query_id"]].add(r["vec_id"])
+    scores = x[::200].astype(float) @ x.astype(float).T
+    scores[np.arange(100), np.arange(0, 20_000, 200)] = -np.inf
+    hits = [len(set(np.argsort(-row)[:20]) & got[200 * i]) / 20 for i, row in enumerate(scores)]
+    assert np.mean(hits) >= 0.97
+
+
 def test_language_of_unseen_documents(spark, sf01, odd, empty):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     found = language.document_languages(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
