@@ -5,8 +5,9 @@ triples of characters are counted in hashed bins over the whole text. The
 counts are damped, weighted by how few training texts hold a bin, and scaled
 to length one. Each language has a few centroids, found by clustering its
 training texts, and a text gets the language of the centroid with the largest
-cosine. A text further from every centroid than a small fixed likeness is
-rejected, as is one without letters.
+cosine. A text is rejected if it is clearly less alike than the training texts of
+that language are, each compared with centroids that it has no part in. Short texts
+are less alike to anything, so less is asked of them. A text without letters is rejected too.
 
 The model is fitted on a sample: about ``SAMPLE_PER_LANGUAGE`` texts of each
 language, chosen by a hash of the text. Prediction reads every text whole.
@@ -31,8 +32,16 @@ from loadcast.llm.storage import free_name, send_small_batches
 SAMPLE_PER_LANGUAGE = 600
 BINS = 4096
 CENTROIDS = 4
-#: A text less alike than this to every centroid is in none of the languages.
+#: A text less alike than this to every centroid is in none of the languages, whatever their own texts are like.
 LEAST_SCORE = 0.05
+#: Of a language's own texts, all but this share are more alike than what its limit is taken from.
+_ODD_SHARE = 0.01
+#: The limit is this part of it, as new texts differ more than those of a sample.
+_MARGIN = 0.7
+#: Likeness grows with the root of the number of different n-grams, up to about so many.
+_FULL_NGRAMS = 256
+#: Languages with fewer sampled texts take the lowest limit of the others.
+_LEAST_TEXTS = 20
 UNDETERMINED = "und"
 _PREDICTION = StructType(
     [StructField("lang", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]
@@ -80,6 +89,8 @@ class LanguageModel:
     rarity: np.ndarray
     centroids: np.ndarray
     language_of: np.ndarray
+    #: For each language, the likeness that a text of full length needs.
+    limits: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         v = np.log1p(counts) * self.rarity
@@ -97,13 +108,28 @@ class LanguageModel:
             best = scores.argmax(axis=1)
             lettered = counts.any(axis=1) & bool(self.languages)
             score = np.where(lettered, np.clip(scores[np.arange(len(best)), best], 0, 1), 0.0)
+            limit = self.limits[self.language_of[best]] * _fullness(counts) if self.languages else 0.0
             names = np.array([*self.languages, UNDETERMINED], dtype=object)
             lang = names[np.where(lettered, self.language_of[best] if self.languages else 0, len(self.languages))]
-            out.append(pd.DataFrame({"lang": lang, "score": score, "rejected": ~lettered | (score < LEAST_SCORE)}))
+            out.append(pd.DataFrame({"lang": lang, "score": score, "rejected": ~lettered | (score < np.maximum(limit, LEAST_SCORE))}))
             start = end
         return pd.concat(out) if out else pd.DataFrame({"lang": [], "score": [], "rejected": []})
 
 
+def _fullness(counts: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.minimum((counts > 0).sum(axis=1) / _FULL_NGRAMS, 1))
+
+
+def _likeness_of_others(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The largest cosine of each vector with the centroids, its own cluster's taken without it."""
+    scores = vectors @ centroids.T
+    own, row = scores.argmax(axis=1), np.arange(len(vectors))
+    sums = np.stack([vectors[own == i].sum(axis=0) for i in range(len(centroids))])
+    rest = sums[own] - vectors
+    scores[row, own] = (rest * vectors).sum(axis=1) / np.maximum(np.linalg.norm(rest, axis=1), 1e-6)
+    return scores.max(axis=1)
+
+
 def _clustered(vectors: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Unit centroids of up to ``k`` clusters by cosine."""
     rng = np.random.default_rng(seed)
@@ -123,7 +149,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_languag
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros(BINS), np.zeros((1, BINS)), np.zeros(1, dtype=int))
+        return LanguageModel([], np.zeros(BINS), np.zeros((1, BINS)), np.zeros(1, dtype=int), np.zeros(0))
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, per_language / n)]), F.col("lang"))
     draw = F.pmod(F.xxhash64("text", F.lit("language sample")), F.lit(1 << 30)) / float(1 << 30)
 
@@ -138,13 +164,19 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_languag
     sample = sample.sort_values(["lang", "counts"])
     counts = np.frombuffer(b"".join(sample["counts"]), dtype="<u2").reshape(-1, BINS).astype(np.float32)
     rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    model = LanguageModel(languages, rarity, np.zeros((0, BINS), np.float32), np.zeros(0, dtype=int))
+    model = LanguageModel(languages, rarity, np.zeros((0, BINS), np.float32), np.zeros(0, dtype=int), np.full(len(languages), np.inf))
     vectors, of = model.vectors(counts), sample["lang"].to_numpy()
     for i, name in enumerate(languages):
         if (of == name).any():
             found = _clustered(vectors[of == name], CENTROIDS, i)
             model.centroids = np.concatenate([model.centroids, found])
             model.language_of = np.concatenate([model.language_of, np.full(len(found), i)])
+            lettered = (of == name) & counts.any(axis=1)
+            if lettered.sum() >= _LEAST_TEXTS:
+                alike = _likeness_of_others(vectors[lettered], found) / _fullness(counts[lettered])
+                model.limits[i] = _MARGIN * np.quantile(alike, _ODD_SHARE)
+    lowest = model.limits.min()
+    model.limits[np.isinf(model.limits)] = lowest if np.isfinite(lowest) else 0.0
     return model
 
 

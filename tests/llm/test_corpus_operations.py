@@ -206,6 +206,17 @@ def test_language_of_unseen_documents(spark, sf01, odd, empty):
     assert language.with_known_language(odd, language.fit(odd)).columns == odd.columns
 
 
+def test_other_languages_and_gibberish_are_rejected(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").where("length(text) > 400").select("text", "lang").toPandas()
+    model = language.fit(spark.createDataFrame(docs[docs["lang"] != "de"][::2]))
+    known, other = docs[docs["lang"] != "de"][1::2], docs[docs["lang"] == "de"]
+    # Gibberish made up for the test.
+    letters = np.random.default_rng(4).choice(list("abcdefghijklmnopqrstuvwxyz      "), (50, 1500))
+    assert model.predict(known["text"].tolist())["rejected"].mean() < 0.01
+    assert model.predict(other["text"].tolist())["rejected"].mean() > 0.95
+    assert model.predict(["".join(x) for x in letters])["rejected"].all()
+
+
 def test_workers_get_long_texts_in_small_batches(spark):
     docs = spark.range(60, numPartitions=1).select(F.repeat(F.lit("word "), 50_000).alias("text"))
     pseudonyms.with_pseudonyms(docs, b"made up for the test")
