@@ -3,7 +3,7 @@
 Found are payment card numbers (with a right check digit), phone numbers, US
 social security numbers, IPv4 addresses, calendar dates and e-mail addresses.
 Anything that looks alike but isn't valid, such as a number with a wrong check
-digit, stays. Each value is replaced by a value of the same kind and format
+digit, stays. Where numbers follow each other, each is looked for by itself. Each value is replaced by a value of the same kind and format
 by a keyed Feistel permutation, so equal values get equal pseudonyms in every
 document and different values different ones. Cards keep a right check digit,
 phone numbers their country code, e-mail addresses their domain.
@@ -41,6 +41,9 @@ _NUMBERS = re.compile(
     )|(?<![\w.])(?P<plus>\+\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?![\d-])""",
     re.VERBOSE | re.ASCII,
 )
+#: A phone number that a longer row of digits begins with.
+_FIRST_PHONE = re.compile(r"\d{3}[.-]\d{3,4}[ .-]\d{3,4}(?![\d-])", re.ASCII)
+_GROUP = re.compile(r"\d+", re.ASCII)
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+$")
 _DOMAIN = re.compile(r"@[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?)+")
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
@@ -170,29 +173,52 @@ def pseudonym(kind: str, found: str, key: bytes) -> str:
     return {"ip": _ip, "ssn": _ssn, "card": _card, "phone": _phone, "plus": _phone, "email": _email}[kind](found, key)
 
 
+def _readings(text: str, start: int, end: int) -> list[tuple[str, int]]:
+    """What a row of digit groups may begin with, as kinds and ends: cards, the longest first, or a phone number."""
+    ends, digits = [], 0
+    for group in _GROUP.finditer(text, start, end):
+        digits += len(group[0])
+        if digits >= 13:
+            ends.append(group.end())
+    # A group that goes on behind a dot more likely begins an address.
+    ends.sort(key=lambda e: (text[e : e + 1] == "." and text[e + 1 : e + 2].isdigit(), -e))
+    phone = _FIRST_PHONE.match(text, start)
+    return [("card", e) for e in ends] + ([("phone", phone.end())] if phone else [])
+
+
+def _numbers_replaced(text: str, key: bytes) -> tuple[str, int]:
+    parts, done, at, replaced = [], 0, 0, 0
+    while match := _NUMBERS.search(text, at):
+        start, at = match.span()
+        row = match.lastgroup == "card"
+        for kind, end in _readings(text, start, at) if row else [(match.lastgroup, at)]:
+            new = pseudonym(kind, text[start:end], key)
+            if new != text[start:end]:
+                parts += [text[done:start], new]
+                done = at = end
+                replaced += 1
+                break
+        else:
+            # The next value may begin with the row's second group.
+            at = _GROUP.match(text, start).end() if row else at
+    return "".join([*parts, text[done:]]), replaced
+
+
 def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
     """The text with its personal values replaced, and how many were."""
-    replaced = 0
-
-    def number(match: re.Match) -> str:
-        nonlocal replaced
-        new = pseudonym(match.lastgroup, match[0], key)
-        replaced += new != match[0]
-        return new
-
-    if "@" in text:
-        parts, done = [], 0
-        at = text.find("@")
-        while at >= 0:
-            local = _LOCAL.search(text, max(done, at - 64), at)
-            domain = _DOMAIN.match(text, at)
-            if local and domain and any(c.isalnum() for c in local[0]):
-                parts += [_NUMBERS.sub(number, text[done : local.start()]), pseudonym("email", local[0], key), domain[0]]
-                done = domain.end()
-                replaced += 1
-            at = text.find("@", max(done, at + 1))
-        return "".join([*parts, _NUMBERS.sub(number, text[done:])]), replaced
-    return _NUMBERS.sub(number, text), replaced
+    parts, done, replaced = [], 0, 0
+    at = text.find("@")
+    while at >= 0:
+        local = _LOCAL.search(text, max(done, at - 64), at)
+        domain = _DOMAIN.match(text, at)
+        if local and domain and any(c.isalnum() for c in local[0]):
+            before, n = _numbers_replaced(text[done : local.start()], key)
+            parts += [before, pseudonym("email", local[0], key), domain[0]]
+            done = domain.end()
+            replaced += n + 1
+        at = text.find("@", max(done, at + 1))
+    rest, n = _numbers_replaced(text[done:], key)
+    return "".join([*parts, rest]), replaced + n
 
 
 def new_key() -> bytes:

@@ -80,6 +80,22 @@ def test_pseudonyms_keep_format_and_links(spark, empty):
     assert sorted(pseudonyms.permuted(v, 7, 9, b"k", "x") for v in range(63)) == list(range(63))
 
 
+def test_pseudonyms_of_values_in_a_row():
+    # Invented values: reserved example numbers.
+    card, phone, address = "4111 1111 1111 1111", "555-123-4567", "192.0.2.17"
+    for text, values in {
+        f"{card} 12/25": [card],
+        f"{card} {address}": [card, address],
+        f"123 {phone}": [phone],
+        f"{phone} 8901": [phone],
+        f"7 {card} 123, {phone}": [card, phone],
+    }.items():
+        new, n = pseudonyms.pseudonymised(text, b"test key")
+        assert n == len(values) and len(new) == len(text) and not any(v in new for v in values)
+    for text in ("4111 1111 1111 1112", "300.123.123.123", "12 34 56"):
+        assert pseudonyms.pseudonymised(text, b"test key") == (text, 0)
+
+
 def test_chat_round_trip_and_loss(spark):
     # Made-up turns, some with marks of the template inside.
     said = [(1, 0, "user", "a <|end|> b"), (1, 1, "assistant", "<~|x <|turn|>"), (1, 2, None, None), (1, 3, "assistant", "é🎉"), (None, 0, "user", "hi")]
