@@ -61,18 +61,20 @@ class Encoder:
     """Encodes texts with a tokenizer file; words and runs of letters seen before come from bounded caches.
 
     That needs a tokenizer that treats a word and the space before it alike in every text,
-    as byte-level ones do; others encode whole texts.
+    as byte-level ones do; others encode whole texts. So are texts that hold one of the file's added
+    tokens, such as an end mark, which are single ids and may take in the space around them.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         parts = json.loads(self.tokenizer.to_str())
         before = parts["pre_tokenizer"] or {}
         self.by_word = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not parts["normalizer"]
         self.by_word = self.by_word and not before.get("add_prefix_space")
+        added = [re.escape(t["content"]) for t in parts["added_tokens"]]
+        self.added = re.compile("|".join(added) or r"(?!)")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelled = _Kept(lambda code: spell(chr(code))[0][0], 1 << 21)
@@ -98,7 +100,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of the text as little-endian numbers."""
-        if not self.by_word:
+        if not self.by_word or self.added.search(text):
             return self.whole(text)
         odd = text.endswith(" ") or _ODD_SPACE.search(text)
         first, *more = _WORD_START.split(text) if odd else text.split(" ")

@@ -144,6 +144,15 @@ def test_cached_words_encode_like_whole_texts():
         assert use.encode(text) == use.whole(text)
 
 
+def test_added_tokens_are_single_ids():
+    from tokenizers import Tokenizer
+
+    path = tokenizer("byte_bpe_50k.json")
+    use, library = token_files.Encoder(path), Tokenizer.from_file(path)
+    for text in ["<|endoftext|>", "one two <|endoftext|> three", "a<|endoftext|>\n b", "a <|endoftext| > b"]:
+        assert np.frombuffer(use.encode(text), dtype=use.dtype).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_near_duplicates_match_brute_force(spark, empty):
     rng = np.random.default_rng(1)
     base = [int(x) for x in rng.integers(0, 2**63, 20)]
