@@ -9,8 +9,9 @@ cosine. A text is rejected if it is clearly less alike than the training texts o
 that language are, each compared with centroids that it has no part in. Short texts
 are less alike to anything, so less is asked of them. A text without letters is rejected too.
 
-The model is fitted on a sample: about ``SAMPLE_PER_LANGUAGE`` texts of each
-language, chosen by a hash of the text. Prediction reads every text whole.
+The model is fitted on a sample: the ``SAMPLE_PER_LANGUAGE`` different texts of each
+language with the smallest hashes, or all if it has fewer. Copies count once. Prediction
+reads every text whole.
 
 Defined results: a NULL text and one without a letter get ``und`` with score 0
 and are rejected, and so is every text if no text has a language. Equal texts
@@ -23,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
@@ -146,12 +147,15 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_languag
     """Fit on a sample of the rows whose text and language are not NULL."""
     send_small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).dropna()
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    languages = sorted(sizes)
+    rows = rows.withColumn("draw", F.xxhash64("text", F.lit("language sample")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = rows.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+    last = {r["lang"]: r["last"] for r in drawn.groupBy("lang").agg(F.max("draw").alias("last")).collect()}
+    languages = sorted(last)
     if not languages:
         return LanguageModel([], np.zeros(BINS), np.zeros((1, BINS)), np.zeros(1, dtype=int), np.zeros(0))
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, per_language / n)]), F.col("lang"))
-    draw = F.pmod(F.xxhash64("text", F.lit("language sample")), F.lit(1 << 30)) / float(1 << 30)
+    until = F.element_at(F.create_map(*[F.lit(x) for pair in last.items() for x in pair]), F.col("lang"))
+    texts = rows.where(F.col("draw") <= until).groupBy("lang", "draw").agg(F.min("text").alias("text")).select("lang", "text")
 
     def counted(batches):
         for b in batches:
@@ -160,7 +164,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_languag
                 counts = np.minimum(ngram_counts(part["text"].tolist()), 65535).astype("<u2")
                 yield pd.DataFrame({"lang": part["lang"], "counts": [c.tobytes() for c in counts]})
 
-    sample = rows.where(draw < share).mapInPandas(counted, "lang string, counts binary").toPandas()
+    sample = texts.mapInPandas(counted, "lang string, counts binary").toPandas()
     sample = sample.sort_values(["lang", "counts"])
     counts = np.frombuffer(b"".join(sample["counts"]), dtype="<u2").reshape(-1, BINS).astype(np.float32)
     rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1

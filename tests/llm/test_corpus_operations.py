@@ -242,6 +242,13 @@ def test_other_languages_and_gibberish_are_rejected(spark, sf01):
     assert model.predict(["".join(x) for x in letters])["rejected"].all()
 
 
+def test_languages_of_few_texts_with_many_copies_are_learned(spark):
+    texts = [(f"l{i}", f"{c * 3} {c}a{c} {c}e{c}o") for i, c in enumerate("bdfgklmn")]
+    copies = spark.createDataFrame(texts, "lang string, text string").crossJoin(spark.range(3000)).drop("id")
+    model = language.fit(copies)
+    assert [model.predict([text])["lang"].item() for _, text in texts] == [lang for lang, _ in texts]
+
+
 def test_workers_get_long_texts_in_small_batches(spark):
     docs = spark.range(60, numPartitions=1).select(F.repeat(F.lit("word "), 50_000).alias("text"))
     pseudonyms.with_pseudonyms(docs, b"made up for the test")
