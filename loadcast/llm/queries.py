@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm import language, lengths, mixing, nearest, pieces, pseudonyms, simhash, token_files
+from loadcast.llm import (
+    clusters,
+    language,
+    lengths,
+    mixing,
+    nearest,
+    phrases,
+    pieces,
+    pseudonyms,
+    repeated_lines,
+    simhash,
+    token_files,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +74,18 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, predicted by a model that has not seen a third of them."""
     return language.document_languages(_documents(spark, data_dir))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words stand together far more often than by chance."""
+    return phrases.collocations(_documents(spark, data_dir))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster and its distance from the centroid, after ten rounds."""
+    return clusters.clustered(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because other documents repeat them, and the hash of what is left."""
+    return repeated_lines.line_report(_documents(spark, data_dir))
