@@ -282,7 +282,8 @@ def _in_parts(texts: list[str]):
         if chars >= _CHARS_AT_ONCE:
             yield part
             part, chars = [], 0
-    yield part
+    if part:
+        yield part
 
 
 def encoded(text: Column, model: str) -> Column:
@@ -319,6 +320,7 @@ def document_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str
                 digests = [hashlib.sha256(use.decode(i).encode()).hexdigest() for i in ids]
                 keys = batch[key].iloc[at : at + len(part)]
                 at += len(part)
+                ids = pd.Series(ids, dtype=object)
                 yield pd.DataFrame({key: keys.array, "piece_ids": ids, "n_pieces": [len(i) for i in ids], "decoded_sha256": digests})
         use.forget()
 

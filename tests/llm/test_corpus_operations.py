@@ -189,6 +189,15 @@ def test_pieces_equal_the_library(odd, empty):
     assert pieces.document_pieces(empty, path).count() == 0
 
 
+def test_pieces_of_batches_that_end_with_a_part(spark):
+    path = tokenizer("piece_bpe_32k.model")
+    texts = ["a" * 1_000_000, "b c " * 250_000, "end"]
+    for batch in (texts, texts[:1], texts[:2]):
+        docs = spark.createDataFrame(list(enumerate(batch)), "doc_id long, text string").coalesce(1)
+        got = {r["doc_id"]: r["decoded_sha256"] for r in pieces.document_pieces(docs, path).collect()}
+        assert got == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(batch)}
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(2)
     x = (rng.normal(size=(40, 16))[rng.integers(0, 40, 3000)] + 0.6 * rng.normal(size=(3000, 16))).astype(np.float32)
