@@ -1,6 +1,6 @@
 """Phrases of two or three words that stand together more often than their words would by chance.
 
-Each task counts neighbours in blocks of two million words. It numbers the words
+Each task counts neighbours in blocks of half a million words. It numbers the words
 of a block by falling frequency and cuts the table of all pairs of numbers into tiles. A tile with many
 pairs is counted by address, in one dense array; the pairs of all others are sorted and
 counted as they come. Pairs that are frequent in the whole corpus are then numbered by frequency like
@@ -37,8 +37,8 @@ TOP = 2000
 _TILE = 1024
 #: A tile with at least one pair for so many cells is counted densely.
 _CELLS_A_PAIR = 16
-_WORDS_AT_ONCE = 2_000_000
-_KNOWN_AT_ONCE = 300_000
+_WORDS_AT_ONCE = 500_000
+_KNOWN_AT_ONCE = 200_000
 _ROWS_AT_ONCE = 100_000
 _MOST_BITS = 1 << 28
 #: No text in UTF-8 has this byte.
