@@ -66,7 +66,7 @@ def bucketed_window(
 _RANGE = "_range_bucket"
 
 
-def with_range_buckets(df: DataFrame, order_by: list[str], buckets: int | None = None) -> tuple[DataFrame, Column]:
+def with_range_buckets(df: DataFrame, order_by: list[str | Column], buckets: int | None = None) -> tuple[DataFrame, Column]:
     """Number contiguous ranges of ``order_by`` holding about equal row counts.
 
     ``repartitionByRange`` samples the order key and cuts it into ranges, so
@@ -83,6 +83,22 @@ def with_range_buckets(df: DataFrame, order_by: list[str], buckets: int | None =
     return ranged.checkpoint(eager=True), F.col(_RANGE)
 
 
+def numbered(df: DataFrame, order_by: list[str | Column], name: str = "number") -> DataFrame:
+    """Add consecutive numbers from 0 along ``order_by``, without one task for all rows.
+
+    Rows are numbered within balanced ranges; each range starts where those
+    before it end. Only the ranges' sizes are added up in one place.
+    """
+    ranged, bucket = with_range_buckets(df, order_by)
+    sizes = ranged.groupBy(bucket.alias(_B)).agg(F.count(F.lit(1)).alias(_N)).collect()
+    starts, at = {}, 0
+    for range_, size in sorted(sizes):
+        starts[range_], at = at, at + size
+    start = F.create_map(*[F.lit(x) for pair in starts.items() for x in pair])[bucket] if starts else F.lit(0)
+    place = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*order_by)) - 1
+    return ranged.withColumn(name, (start + place).cast("bigint")).drop(_RANGE)
+
+
 def lag_rolling_features(
     value: str = "energy",
     lags: tuple[int, ...] = (1, 2),
