@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 ASSISTANT = "assistant"
+_CHARS_AT_ONCE = 1_000_000
 FORMATTED = "conv_id long, formatted string, ids array<int>, starts array<int>, ends array<int>, loss array<boolean>"
 
 
@@ -76,14 +77,20 @@ def formatted(conversations: DataFrame, tokenizer: str) -> DataFrame:
     whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def encode(batches):
+        names = ["conv_id", "formatted", "ids", "starts", "ends", "loss"]
         for batch in batches:
+            rows, chars = [], 0
             for conv_id, turns in zip(batch["conv_id"], batch["turns"], strict=True):
                 text, spans = rendered([(t["role"], t["text"]) for t in turns])
                 coded = _tokenizer(tokenizer).encode(text, add_special_tokens=False)
                 offsets = np.array(coded.offsets, dtype=np.int32).reshape(-1, 2)
-                row = [conv_id, text, coded.ids, offsets[:, 0], offsets[:, 1], loss_mask(offsets[:, 0], spans)]
-                out = pd.DataFrame([row], columns=["conv_id", "formatted", "ids", "starts", "ends", "loss"])
-                yield out.astype({"conv_id": "Int64"})
+                rows.append((conv_id, text, coded.ids, offsets[:, 0], offsets[:, 1], loss_mask(offsets[:, 0], spans)))
+                chars += len(text)
+                if chars >= _CHARS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64"})
+                    rows, chars = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64"})
 
     return whole.mapInPandas(encode, FORMATTED)
 

@@ -1,15 +1,14 @@
 """Mixing sources to target weights by Sainte-Lague apportionment.
 
-The mix is made of blocks of equally many words. Blocks go to sources by the
-highest quotients target / (2k - 1), k being the source's next block, which
-gives whole numbers that follow the targets without bias. The same rule
-splits a source's blocks over its shards, by the shards' sizes. A shard lays
-its documents end to end in a seeded order, again and again for up to three
-passes, and cuts that into blocks. The mix takes all blocks of the passes it
-needs in full, and a seeded choice of the blocks of the last pass.
+Each word of the mix goes to the source with the highest quotient target / (2k - 1), k being the
+source's next word. That gives whole numbers that follow the targets without bias, however small a
+source is. The same rule splits a source's quota over its shards, by the shards'
+sizes. A shard lays its documents end to end in a seeded order. The mix takes as many whole passes over it
+as the quota holds, and the rest as a seeded choice of blocks of equally many words, the last of them in part.
 
 A shard holds about as many documents as its source has shards, so neither
-the documents of a shard nor the shards of a source pile up as sources grow.
+the documents of a shard nor the shards of a source pile up as sources grow. Sources may be many: no
+task sees them all.
 
 Defined results: documents without words take part with size 0 and nothing is
 taken from them; NULL is a source of its own, the last one; repeated rows count
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from loadcast.llm.storage import free_name, stored
 from loadcast.llm.words import words
+from loadcast.operators.sequence import numbered
 
 BLOCK_WORDS = 64
 MOST_PASSES = 3
@@ -31,21 +31,41 @@ _LEAST_SHARD = 500
 _STRIDE = (1 << 31) - 1
 
 
-def apportioned(claims: DataFrame, within: list[str], claim: str, seats: str, key: str) -> DataFrame:
-    """Add ``quota``: the ``seats`` of each group, split by ``claim`` with Sainte-Lague's divisors.
+def _contested(claims: DataFrame, claim: str, seats: Column, n: Column, total: Column) -> DataFrame:
+    """Add ``_sure``, the seats that each row wins in any case, and ``_most``, those it may win."""
+    share = F.when(total > 0, F.col(claim) / total).otherwise(0.0)
+    sure = F.floor(share * F.greatest(seats - n / 2, F.lit(0)) + 0.5)
+    return claims.withColumns({"_sure": sure, "_most": F.floor(share * (seats + n / 2) + 0.5) + 1})
 
-    ``seats`` is the same in all rows of a group. A seat count just below the
-    proportional one is sure; only the few seats left are ranked by quotient.
+
+def _quotient(claim: str) -> Column:
+    return F.col(claim) / (2 * F.col("_seat") - 1)
+
+
+def _open_seats() -> Column:
+    return F.explode(F.sequence(F.col("_sure") + 1, F.col("_most")))
+
+
+def apportioned(claims: DataFrame, claim: str, seats: int, key: str) -> DataFrame:
+    """Add ``quota``: ``seats`` split over all rows by ``claim`` with Sainte-Lague's divisors, ties by ``key``.
+
+    A seat count just below the proportional one is sure; only the few seats left are ranked by quotient.
     """
-    group = Window.partitionBy(*within)
-    n, total = F.count("*").over(group), F.sum(claim).over(group)
-    share = F.when(F.col("_total") > 0, F.col(claim) / F.col("_total")).otherwise(0.0)
-    sure = F.floor(share * F.greatest(F.col(seats) - F.col("_n") / 2, F.lit(0)) + 0.5)
-    most = F.floor(share * (F.col(seats) + F.col("_n") / 2) + 0.5) + 1
-    rows = claims.withColumns({"_n": n, "_total": total}).withColumn("_sure", sure)
-    rows = rows.withColumn("_left", F.col(seats) - F.sum("_sure").over(group))
-    rows = rows.withColumn("_seat", F.explode(F.sequence(F.col("_sure") + 1, most)))
-    first = group.orderBy(F.desc(F.col(claim) / (2 * F.col("_seat") - 1)), F.asc_nulls_last(key), "_seat")
+    n, total = claims.agg(F.count("*"), F.coalesce(F.sum(claim), F.lit(0))).first()
+    rows = stored(_contested(claims, claim, F.lit(seats), F.lit(n), F.lit(total)), "claims")
+    left = seats - (rows.agg(F.sum("_sure")).first()[0] or 0) if total else 0
+    ranked = numbered(rows.withColumn("_seat", _open_seats()), [F.desc(_quotient(claim)), F.asc_nulls_last(key), "_seat"], "_place")
+    won = (F.col("_place") < left).cast("long")
+    return ranked.groupBy(*claims.columns).agg((F.first("_sure") + F.sum(won)).alias("quota"))
+
+
+def apportioned_within(claims: DataFrame, group: str, claim: str, seats: str, key: str) -> DataFrame:
+    """Like :func:`apportioned`, but for each ``group`` by itself, whose rows all hold its ``seats``."""
+    window = Window.partitionBy(group)
+    rows = claims.withColumns({"_n": F.count("*").over(window), "_total": F.sum(claim).over(window)})
+    rows = _contested(rows, claim, F.col(seats), F.col("_n"), F.col("_total"))
+    rows = rows.withColumn("_left", F.col(seats) - F.sum("_sure").over(window)).withColumn("_seat", _open_seats())
+    first = window.orderBy(F.desc(_quotient(claim)), F.asc_nulls_last(key), "_seat")
     won = (F.row_number().over(first) <= F.col("_left")) & (F.col("_total") > 0)
     out = rows.withColumn("_won", won.cast("long")).groupBy(*claims.columns)
     return out.agg((F.first("_sure") + F.sum("_won")).alias("quota"))
@@ -57,52 +77,45 @@ def source_targets(sources: DataFrame, share: float = 1.0) -> DataFrame:
     ``share`` of all sizes is split by weight; no source gets more than three
     times its size, and what it can't take goes to the others by weight.
     """
-    everything = Window.partitionBy()
-    most = F.col("source_size") * float(MOST_PASSES)
-    # Fill the sources that overflow first; the level stops rising when the rest can take their shares.
-    fill = Window.orderBy(most / F.col("weight"), F.asc_nulls_last("source"))
-    full = F.sum(most).over(fill.rowsBetween(Window.unboundedPreceding, -1))
-    open_weight = F.sum("weight").over(fill.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    level = (F.sum("source_size").over(everything) * share - F.coalesce(full, F.lit(0.0))) / open_weight
-    out = sources.withColumn("_level", level).withColumn("_level", F.max("_level").over(everything))
-    return out.withColumn("target", F.least(most, F.col("_level") * F.col("weight"))).drop("_level")
+    most = F.col("source_size") * MOST_PASSES
+    wanted = (sources.agg(F.sum("source_size")).first()[0] or 0) * share
+    # Targets are level * weight. What full sources leave raises the level, which may fill more of them.
+    level, full = 0.0, -1
+    while True:
+        fills = most <= level * F.col("weight")
+        taken, n, weight = sources.agg(
+            F.coalesce(F.sum(F.when(fills, most)), F.lit(0)), F.count_if(fills), F.coalesce(F.sum(F.when(~fills, F.col("weight"))), F.lit(0))
+        ).first()
+        if n == full or not weight:
+            break
+        level, full = (wanted - taken) / weight, n
+    return sources.withColumn("target", F.least(most.cast("double"), F.lit(float(level)) * F.col("weight")))
 
 
 def repeating_weights(sources: DataFrame) -> DataFrame:
     """Weights 1, 2, 3, 1, 2, 3 ... for the sources in order of code points, NULL last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    return sources.withColumn("weight", (place - 1) % 3 + 1)
+    placed = numbered(sources, [F.asc_nulls_last("source")], "weight")
+    return placed.withColumn("weight", F.col("weight") % 3 + 1)
 
 
 def _words_taken() -> Column:
-    """Words taken from a document at ``start`` of its shard's ``shard_size`` words, for ``quota`` blocks."""
-    size, start, shard, quota = (F.col(c) for c in ("size", "start", "shard_size", "quota"))
-    quota = F.least(quota, F.floor(shard * MOST_PASSES / BLOCK_WORDS))
-    passes = F.floor(quota * BLOCK_WORDS / shard)
-    sure = F.floor(passes * shard / BLOCK_WORDS)
-    end = F.least(F.floor((passes + 1) * shard / BLOCK_WORDS), F.floor(shard * MOST_PASSES / BLOCK_WORDS))
-    zero = F.lit(0).cast("long")
-
-    def overlap(lo: Column, hi: Column, at: Column) -> Column:
-        return F.greatest(F.least(hi, at + size) - F.greatest(lo, at), zero)
-
-    def chosen(block: Column) -> Column:
-        return F.pmod((block - sure) * F.lit(_STRIDE) + F.col("seed"), end - sure) < quota - sure
-
-    def from_last_pass(at: Column) -> Column:
-        first = F.greatest(F.floor(at / BLOCK_WORDS), sure)
-        last = F.least(F.floor((at + size - 1) / BLOCK_WORDS), end - 1)
-        blocks = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
-        return F.aggregate(
-            blocks,
-            zero,
-            lambda sum_, b: sum_ + F.when(chosen(b), overlap(b * BLOCK_WORDS, (b + 1) * BLOCK_WORDS, at)).otherwise(zero),
-        )
-
-    whole = sum((overlap(zero, sure * BLOCK_WORDS, start + shard * p) for p in range(MOST_PASSES)), zero)
-    # The first block of the last pass may begin in the pass before.
-    partly = from_last_pass(start + shard * passes) + F.when(passes > 0, from_last_pass(start + shard * (passes - 1))).otherwise(zero)
-    return F.when(size > 0, whole + partly).otherwise(zero)
+    """Words taken from a document at ``start`` of its shard's ``shard_size`` words, for a ``quota`` of words."""
+    size, start, seed = F.col("size"), F.col("start"), F.col("seed")
+    shard = F.greatest("shard_size", F.lit(1))
+    quota = F.least(F.col("quota"), shard * MOST_PASSES)
+    passes = F.floor(quota / shard)
+    rest, whole = quota - passes * shard, F.floor(shard / BLOCK_WORDS)
+
+    def from_block(block: Column) -> Column:
+        # The short block at the end comes last.
+        turn = F.when(block < whole, F.pmod(block * _STRIDE + seed, F.greatest(whole, F.lit(1)))).otherwise(whole)
+        length = F.greatest(F.least(rest - turn * BLOCK_WORDS, F.lit(BLOCK_WORDS)), F.lit(0))
+        begin = block * BLOCK_WORDS
+        return F.greatest(F.least(begin + length, start + size) - F.greatest(begin, start), F.lit(0)).cast("long")
+
+    blocks = F.sequence(F.floor(start / BLOCK_WORDS), F.floor((start + size - 1) / BLOCK_WORDS))
+    partly = F.aggregate(blocks, F.lit(0).cast("long"), lambda sum_, b: sum_ + from_block(b))
+    return F.when(size > 0, passes * size + F.when(rest > 0, partly).otherwise(0)).otherwise(0).cast("long")
 
 
 def mix(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
@@ -110,15 +123,15 @@ def mix(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
 
     ``targets`` has one row per source, as :func:`source_targets` gives it, with its number of ``docs``.
     """
-    blocks = F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS)
-    quotas = apportioned(targets.withColumn("seats", blocks), [], "target", "seats", "source")
-    quotas = stored(quotas.withColumnRenamed("quota", "source_quota").drop("seats", "weight"), "quotas")
+    seats = round(targets.agg(F.sum("target")).first()[0] or 0)
+    quotas = apportioned(targets, "target", seats, "source")
+    quotas = stored(quotas.withColumnRenamed("quota", "source_quota").drop("weight"), "quotas")
     shards = F.ceil(F.col("docs") / F.greatest(F.sqrt("docs"), F.lit(float(_LEAST_SHARD))))
     order = F.xxhash64("key", F.lit(seed))
     placed = sized.join(quotas.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     placed = placed.withColumn("shard", F.pmod(F.xxhash64("key", F.lit(seed), F.lit("shard")), shards))
     by_shard = placed.groupBy("source", "shard", "source_quota").agg(F.sum("size").alias("shard_size"))
-    by_shard = apportioned(by_shard, ["source"], "shard_size", "source_quota", "shard")
+    by_shard = apportioned_within(by_shard, "source", "shard_size", "source_quota", "shard")
     by_shard = by_shard.select(
         F.col("source").alias("of"), F.col("shard").alias("part"), "quota", "shard_size",
         F.pmod(F.xxhash64("source", "shard", F.lit(seed)), F.lit(_STRIDE)).alias("seed"),
@@ -147,13 +160,13 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     """
     taken = mixed_words(docs, key, text, source, seed)
     # Rows with the same key, source and size share what they were given.
-    taken = taken.groupBy(F.col(key).alias("k"), F.col("source").alias("s"), F.col("size").alias("z")).agg(F.avg("taken").alias("taken"))
-    draw = F.pmod(F.xxhash64("k", "s", "z", F.lit(seed), F.lit("copy")), F.lit(1 << 30)) / float(1 << 30)
-    copies = F.floor(F.col("taken") / F.col("z") + draw).cast("int")
-    taken = stored(taken.where("z > 0").select("k", "s", "z", copies.alias("copies")).where("copies > 0"), "copies")
+    k, s, z, n = (free_name(docs, c) for c in ("_key", "_source", "_words", "_copies"))
+    taken = taken.groupBy(F.col(key).alias(k), F.col("source").alias(s), F.col("size").alias(z)).agg(F.avg("taken").alias("taken"))
+    draw = F.pmod(F.xxhash64(k, s, z, F.lit(seed), F.lit("copy")), F.lit(1 << 30)) / float(1 << 30)
+    copies = F.floor(F.col("taken") / F.col(z) + draw).cast("int")
+    taken = stored(taken.where(F.col(z) > 0).select(k, s, z, copies.alias(n)).where(F.col(n) > 0), "copies")
     size, copy = free_name(docs, "_size"), free_name(docs, "_copy")
     sized = docs.withColumn(size, F.size(words(F.col(f"`{text}`"))).cast("long"))
-    same = F.col(f"`{key}`").eqNullSafe(F.col("k_")) & F.col(f"`{source}`").eqNullSafe(F.col("s_")) & (F.col(size) == F.col("z_"))
-    taken = taken.select(F.col("k").alias("k_"), F.col("s").alias("s_"), F.col("z").alias("z_"), F.col("copies").alias("n_"))
-    found = sized.join(taken, same).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("n_"))))
+    same = F.col(f"`{key}`").eqNullSafe(F.col(k)) & F.col(f"`{source}`").eqNullSafe(F.col(s)) & (F.col(size) == F.col(z))
+    found = sized.join(taken, same).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(n))))
     return found.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -18,6 +18,7 @@ import hashlib
 import math
 import re
 import secrets
+import string
 from collections.abc import Callable
 from datetime import date
 from functools import lru_cache
@@ -37,14 +38,17 @@ _NUMBERS = re.compile(
       | (?P<day>\d\d?([/.])\d\d?\4\d{4})(?![\d/])
       | (?P<ssn>\d{3}-\d\d-\d{4})(?![\d-])
       | (?P<card>\d(?:[ -]?\d){12,18})(?![\d-])
-      | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}|\+\d{8,15})(?![\d-])
+      | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}|\+\d{8,15}
+          |(?:\d{3}[ ]\d{3}|0\d\d[ ]\d{4}|0\d{3}[ ]\d{3})[ ]\d{4})(?![\d-])
     )|(?<![\w.])(?P<plus>\+\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?![\d-])""",
     re.VERBOSE | re.ASCII,
 )
 #: A phone number that a longer row of digits begins with.
-_FIRST_PHONE = re.compile(r"\d{3}[.-]\d{3,4}[ .-]\d{3,4}(?![\d-])", re.ASCII)
+_FIRST_PHONE = re.compile(r"(?:\d{3}[.-]\d{3,4}[ .-]\d{3,4}|(?:\d{3} \d{3}|0\d\d \d{4}|0\d{3} \d{3}) \d{4})(?![\d-])", re.ASCII)
 _GROUP = re.compile(r"\d+", re.ASCII)
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+$")
+_LOCAL = string.ascii_letters + string.digits + "._%+-"
+#: Longer addresses are permuted in parts of so many signs.
+_ADDRESS_SIGNS = 64
 _DOMAIN = re.compile(r"@[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?)+")
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
@@ -147,6 +151,10 @@ def _date(found: str, order: str, key: bytes) -> str:
 
 def _email(local: str, key: bytes) -> str:
     """Letters become letters and digits digits; case, dots and other signs stay."""
+    return "".join(_email_part(local[i : i + _ADDRESS_SIGNS], key) for i in range(0, len(local), _ADDRESS_SIGNS))
+
+
+def _email_part(local: str, key: bytes) -> str:
     sizes = [26 if c.isalpha() else 10 for c in local if c.isalnum()]
     half = len(sizes) // 2
     left, right = math.prod(sizes[:half]), math.prod(sizes[half:])
@@ -204,16 +212,27 @@ def _numbers_replaced(text: str, key: bytes) -> tuple[str, int]:
     return "".join([*parts, text[done:]]), replaced
 
 
+def _address_start(text: str, low: int, at: int) -> int:
+    """Where the signs before an ``@`` begin that an address may have, at ``low`` or later."""
+    width = _ADDRESS_SIGNS
+    while True:
+        start = max(low, at - width)
+        before = text[start:at].rstrip(_LOCAL)
+        if before or start == low:
+            return start + len(before)
+        width *= 2
+
+
 def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
     """The text with its personal values replaced, and how many were."""
     parts, done, replaced = [], 0, 0
     at = text.find("@")
     while at >= 0:
-        local = _LOCAL.search(text, max(done, at - 64), at)
         domain = _DOMAIN.match(text, at)
-        if local and domain and any(c.isalnum() for c in local[0]):
-            before, n = _numbers_replaced(text[done : local.start()], key)
-            parts += [before, pseudonym("email", local[0], key), domain[0]]
+        start = _address_start(text, done, at) if domain else at
+        if any(c.isalnum() for c in text[start:at]):
+            before, n = _numbers_replaced(text[done:start], key)
+            parts += [before, pseudonym("email", text[start:at], key), domain[0]]
             done = domain.end()
             replaced += n + 1
         at = text.find("@", max(done, at + 1))

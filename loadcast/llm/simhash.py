@@ -100,7 +100,8 @@ def links(fingerprints: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(marked: DataFrame, key: str, fingerprint: str) -> DataFrame:
-    """(fingerprint, component_id): the smallest ``key`` that links of ``marked``'s fingerprints reach."""
+    """(fingerprint, component_id, root): the smallest ``key`` that links of ``marked``'s fingerprints reach,
+    and one fingerprint that stands for all of them, as two groups may share a key."""
     nodes = marked.groupBy(F.col(fingerprint).alias("fingerprint")).agg(F.min(key).alias("first"))
     nodes = stored(nodes, "fingerprints")
     linked = components(links(nodes.select("fingerprint")))
@@ -109,7 +110,7 @@ def near_duplicate_classes(marked: DataFrame, key: str, fingerprint: str) -> Dat
     smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("first").alias("smallest"))
     smallest = stored(smallest, "smallest")
     found = rooted.join(smallest, "root", "left")
-    return stored(found.select("fingerprint", F.coalesce("smallest", "first").alias("component_id")), "classes")
+    return stored(found.select("fingerprint", F.coalesce("smallest", "first").alias("component_id"), F.coalesce("root", "fingerprint").alias("root")), "classes")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -132,9 +133,9 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     slim = stored(marked.select(F.col(f"`{key}`").alias("key"), F.col(mark).alias("fingerprint")), "marked")
     classes = near_duplicate_classes(slim, "key", "fingerprint")
     kept = slim.join(classes, "fingerprint").where("key <=> component_id")
-    copies = kept.groupBy("fingerprint", "component_id").agg(F.count("*").alias("n"))
-    chosen = copies.groupBy("component_id").agg(F.min(F.struct("fingerprint", "n")).alias("c"))
-    chosen = chosen.select(F.col("c.fingerprint").alias(mark), F.col("component_id").alias(component), F.col("c.n").alias(rows))
+    copies = kept.groupBy("root", "fingerprint", "component_id").agg(F.count("*").alias("n"))
+    chosen = copies.groupBy("root").agg(F.min(F.struct("fingerprint", "component_id", "n")).alias("c"))
+    chosen = chosen.select(F.col("c.fingerprint").alias(mark), F.col("c.component_id").alias(component), F.col("c.n").alias(rows))
     chosen = stored(chosen, "chosen")
     found = marked.join(chosen, mark).where(F.col(f"`{key}`").eqNullSafe(F.col(component)))
     if not chosen.where(F.col(rows) > 1).isEmpty():

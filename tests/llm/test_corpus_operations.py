@@ -92,10 +92,22 @@ def test_pseudonyms_of_values_in_a_row():
     }.items():
         new, n = pseudonyms.pseudonymised(text, b"test key")
         assert n == len(values) and len(new) == len(text) and not any(v in new for v in values)
-    for text in ("4111 1111 1111 1112", "300.123.123.123", "12 34 56"):
+    for text in ("555 123 4567", "020 7946 0018", "0161 496 0000"):
+        new, n = pseudonyms.pseudonymised(f"Call {text}, or {text}.", b"test key")
+        assert n == 2 and text not in new and new.count(new[5 : 5 + len(text)]) == 2
+    for text in ("4111 1111 1111 1112", "300.123.123.123", "12 34 56", "100 200 300", "1 000 000 000"):
         assert pseudonyms.pseudonymised(text, b"test key") == (text, 0)
 
 
+def test_pseudonyms_of_long_addresses():
+    # Made-up addresses, far longer than real ones.
+    for size in (63, 64, 65, 300, 20_000):
+        local = "".join("abcdefg.h1"[i * i % 10] for i in range(size))
+        new, n = pseudonyms.pseudonymised(f"write to {local}@mail.example.com now", b"test key")
+        parts = [local[i : i + 20] for i in range(0, size - 20, 20)]
+        assert n == 1 and len(new) == size + len("write to @mail.example.com now") and not any(p in new for p in parts)
+
+
 def test_chat_round_trip_and_loss(spark):
     # Made-up turns, some with marks of the template inside.
     said = [(1, 0, "user", "a <|end|> b"), (1, 1, "assistant", "<~|x <|turn|>"), (1, 2, None, None), (1, 3, "assistant", "é🎉"), (None, 0, "user", "hi")]
@@ -120,6 +132,37 @@ def test_mix_reaches_targets(spark, odd, empty):
     assert mixing.mixed_words(empty).count() == 0
 
 
+def highest_quotients(claims, seats):
+    """Sainte-Lague one seat at a time; ties go to the first."""
+    won = [0] * len(claims)
+    for _ in range(seats):
+        won[max(range(len(claims)), key=lambda i: (claims[i] / (2 * won[i] + 1), -i))] += 1
+    return won
+
+
+def test_quotas_equal_the_highest_quotients_one_by_one(spark):
+    rng = np.random.default_rng(11)
+    for n, seats in ((1, 5), (40, 333), (300, 120), (7, 0)):
+        claims = [float(x) for x in rng.integers(0, 50, n) ** 2]
+        want = highest_quotients(claims, seats) if sum(claims) else [0] * n
+        table = spark.createDataFrame([(i, c, "g", seats) for i, c in enumerate(claims)], "source long, c double, g string, seats int")
+        for got in (mixing.apportioned(table, "c", seats, "source"), mixing.apportioned_within(table, "g", "c", "seats", "source")):
+            assert [r["quota"] for r in got.orderBy("source").collect()] == want
+
+
+def test_small_sources_reach_three_times_their_size(spark):
+    sizes = {"a": 100_000, "b": 1, "c": 20, "d": 60, "e": 64, "f": 700, "g": 0}
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    taken = {r["source"]: (r["taken"], r["target"]) for r in mixing.mixed_words(docs).collect()}
+    assert {s: t for s, (t, _) in taken.items() if s != "a"} == {s: 3 * n for s, n in sizes.items() if s != "a"}
+    assert abs(taken["a"][0] - taken["a"][1]) <= 1 and sum(t for t, _ in taken.values()) == sum(sizes.values())
+
+
+def test_mix_with_columns_named_like_its_own(spark):
+    docs = spark.range(30).selectExpr("id doc_id", "'a b c' text", "'s' source", "1 k_", "2 s_", "3 z_", "4 n_", "5 _key", "6 _copies", "7 weight")
+    assert mixing.mixed_documents(docs).columns == docs.columns and mixing.mixed_documents(docs).count() == 30
+
+
 def test_token_files_give_back_all_ids(spark, odd, empty, tmp_path):
     path = tokenizer("byte_bpe_50k.json")
     token_files.write_token_files(odd, str(tmp_path / "files"), path)
@@ -175,6 +218,13 @@ def test_near_duplicate_documents(odd, empty):
     assert simhash.without_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicate_removal_keeps_other_texts_with_the_same_id(spark):
+    texts = ["first text about rivers and boats", "second one on trees in winter", "a third that is about bread"]
+    docs = spark.createDataFrame([(5, texts[0]), (5, texts[1]), (5, texts[0]), (None, texts[2]), (None, "and a fourth, on chairs")], "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted({tuple(r) for r in docs.collect()}, key=str)
+
+
 def test_pieces_equal_the_library(odd, empty):
     import sentencepiece
 
