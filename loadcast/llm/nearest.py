@@ -6,9 +6,13 @@ two of its means, so that lists are about equally long. A vector near a border i
 kept in the lists of centroids almost as near. A graph over the centroids, small enough
 for every task's memory, finds the nearest ones for a vector without comparing all. A query reads
 all lists whose centroids are not much further than its nearest one, however many these are: few where
-vectors lie in small groups, most where they are one large cloud. Short lists that lie side by side
+vectors lie in small groups, most where they are one large cloud. (Only a query that has more such lists than
+a search of the graph returns is compared with all centroids.) Short lists that lie side by side
 are read together, so that a query is not sent out once for each.
 
+A query first reads the lists around it. Its last neighbour there sets the score that vectors of further lists
+have to reach, so these return few candidates.
+
 One more coordinate gives all vectors the same length, which turns the largest inner
 product into the smallest distance. Every vector is indexed; equal vectors are indexed once, with
 their smallest ids, and all of these come back. Long lists, and lists
@@ -41,7 +45,11 @@ QUERY_RATIO = 1.35
 LEAST_LISTS = 4
 _LINKS = 16
 _BEAM = 48
+#: Lists that a search of the graph returns for a query.
+_SEARCHED = 32
 _PIECE = 8192
+#: Pairs whose scores are summed at once.
+_PAIRS = 100_000
 #: Neighbouring lists are read together up to about so many vectors.
 _TOGETHER = _PIECE // 2
 
@@ -125,10 +133,17 @@ def _in_lists(vectors: DataFrame, centroids: Centroids, longest: float, together
     n = len(centroids.points)
 
     def read(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        far = _distances(x, centroids.points)
+        lists, far = centroids.nearest(x, min(_SEARCHED, n))
         least = min(LEAST_LISTS, n) - 1
-        reach = np.maximum(far.min(axis=1) * QUERY_RATIO, np.partition(far, least, axis=1)[:, least])
-        return np.nonzero(far <= reach[:, None])
+        reach = np.maximum(far[:, 0] * QUERY_RATIO, far[:, least])
+        row, place = np.nonzero(far <= reach[:, None])
+        lists = lists[row, place]
+        more = np.flatnonzero(far[:, -1] <= reach) if n > _SEARCHED else []
+        if len(more):
+            inner = ~np.isin(row, more)
+            all_row, all_lists = np.nonzero(_distances(x[more], centroids.points) <= reach[more, None])
+            row, lists = np.concatenate([row[inner], more[all_row]]), np.concatenate([lists[inner], all_lists])
+        return row, lists
 
     def kept(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lists, far = centroids.nearest(x, min(BORDER_LISTS, n))
@@ -147,10 +162,27 @@ def _in_lists(vectors: DataFrame, centroids: Centroids, longest: float, together
                     x = np.column_stack([x, np.sqrt(np.maximum(longest**2 - (x**2).sum(axis=1), 0))])
                 row, lists = read(x) if asking else kept(x)
                 row, lists = np.divmod(np.unique(row * n + lists // together), n)
-                yield part.iloc[row].assign(list=lists)
+                home = centroids.nearest(x, 1)[0][:, 0] // together
+                yield part.iloc[row].assign(list=lists, home=lists == home[row])
 
     schema = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
-    return vectors.mapInPandas(place, f"{schema}, list int")
+    return vectors.mapInPandas(place, f"{schema}, list int, home boolean")
+
+
+def _best(q: np.ndarray, x: np.ndarray, first_ids: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, vector, score) of the ``k`` best vectors for each query that reach its ``least`` score, ties by id."""
+    rough = q @ x.T
+    # Room for what sums differ in when they are added up in another order.
+    slack = 1e-12 * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max()
+    last = np.maximum(-np.partition(-rough, min(k, len(x)) - 1, axis=1)[:, min(k, len(x)) - 1], least) - slack
+    row, col = np.nonzero(rough >= last[:, None])
+    # Summed anew in one fixed order, so that a pair has one score wherever it is compared.
+    scores = np.concatenate([(q[row[i : i + _PAIRS]] * x[col[i : i + _PAIRS]]).sum(axis=1) for i in range(0, len(row), _PAIRS)] or [np.zeros(0)])
+    order = np.lexsort((first_ids[col], -scores, row))
+    row, col, scores = row[order], col[order], scores[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    keep = (place < k) & (scores >= least[row])
+    return row[keep], col[keep], scores[keep]
 
 
 def _compared(k: int):
@@ -161,19 +193,39 @@ def _compared(k: int):
         if len(queries) and len(vectors):
             x = np.stack(vectors["vector"].to_numpy()).astype(np.float64)
             ids = vectors["ids"].to_numpy()
+            first_ids = np.array([i[0] for i in ids])
             for i in range(0, len(queries), 256):
                 part = queries.iloc[i : i + 256]
                 q = np.stack(part["vector"].to_numpy()).astype(np.float64)
-                best = np.argpartition(-(q @ x.T), min(k, len(x)) - 1, axis=1)[:, :k]
-                # Summed anew in one fixed order, so that a pair has one score wherever it is compared.
-                scores = (q[:, None] * x[best]).sum(axis=2)
-                query = np.repeat(part["query_id"].to_numpy(), best.shape[1])
-                out.append(pd.DataFrame({"query_id": query, "score": scores.ravel(), "ids": ids[best.ravel()]}))
+                row, col, scores = _best(q, x, first_ids, part["least"].to_numpy(), k)
+                out.append(pd.DataFrame({"query_id": part["query_id"].to_numpy()[row], "score": scores, "ids": ids[col]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "score": [], "ids": []})
 
     return compare
 
 
+def _met(asked: DataFrame, listed: DataFrame, k: int) -> DataFrame:
+    """(query_id, vec_id, score): the best vectors that each query finds in each of its lists."""
+    # One row per list; both sides of a long list are cut into pieces, and each piece meets all of the other side.
+    pieces = listed.groupBy("list").agg(F.ceil(F.count("*") / _PIECE).alias("pieces"))
+    rounds = asked.groupBy("list").agg(F.ceil(F.count("*") / _PIECE).alias("rounds"))
+    cut = stored(pieces.join(rounds, "list"), "cuts")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    def own(c: str, n: str) -> Column:
+        return F.pmod(F.xxhash64(c), F.col(n))
+
+    asked = asked.join(cut, "list").withColumn("round", own("query_id", "rounds")).withColumn("piece", every("pieces")).drop("pieces", "rounds")
+    listed = listed.join(cut, "list").withColumn("piece", own("ids", "pieces")).withColumn("round", every("rounds")).drop("pieces", "rounds")
+    by = ["list", "piece", "round"]
+    found = asked.groupBy(*by).cogroup(listed.groupBy(*by)).applyInPandas(_compared(k + 1), "query_id long, score double, ids array<long>")
+    # A vector in several lists is found several times.
+    found = found.select("query_id", F.explode("ids").alias("vec_id"), "score").where("query_id <> vec_id").distinct()
+    return stored(found, "found")
+
+
 def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors with the largest inner product for each query row."""
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks"))
@@ -201,22 +253,9 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, key
     queries = rows.where("asks").select(F.col("id").alias("query_id"), "vector").distinct()
     asked = stored(_in_lists(queries, centroids, longest, together, asking=True), "asked")
     listed = stored(_in_lists(unique, centroids, longest, together, asking=False), "lists")
-    # One row per list; both sides of a long list are cut into pieces, and each piece meets all of the other side.
-    pieces = listed.groupBy("list").agg(F.ceil(F.count("*") / _PIECE).alias("pieces"))
-    rounds = asked.groupBy("list").agg(F.ceil(F.count("*") / _PIECE).alias("rounds"))
-    cut = stored(pieces.join(rounds, "list"), "cuts")
-
-    def every(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-
-    def own(c: str, n: str) -> Column:
-        return F.pmod(F.xxhash64(c), F.col(n))
-
-    asked = asked.join(cut, "list").withColumn("round", own("query_id", "rounds")).withColumn("piece", every("pieces")).drop("pieces", "rounds")
-    listed = listed.join(cut, "list").withColumn("piece", own("ids", "pieces")).withColumn("round", every("rounds")).drop("pieces", "rounds")
-    by = ["list", "piece", "round"]
-    found = asked.groupBy(*by).cogroup(listed.groupBy(*by)).applyInPandas(_compared(k + 1), "query_id long, score double, ids array<long>")
-    # A vector in several lists is found several times.
-    found = found.select("query_id", "score", F.explode("ids").alias("vec_id")).where("query_id <> vec_id").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    near = _met(asked.where("home").withColumn("least", F.lit(float("-inf"))), listed, k)
+    least = near.withColumn("rank", rank).where(F.col("rank") == k).select("query_id", F.col("score").alias("least"))
+    further = asked.where("NOT home").join(least, "query_id", "left").fillna(float("-inf"), ["least"])
+    found = near.unionByName(_met(further, listed, k)).distinct()
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -266,6 +266,15 @@ def test_neighbours_against_brute_force(spark):
     assert nearest.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_of_equal_score_come_by_id(spark):
+    x = np.zeros((300, 8))
+    x[:, 0], x[:, 1] = 0.3, np.linspace(0.1, 0.9, 300)
+    rows = [(0, [1.0] + [0.0] * 7), *((i + 1, v.tolist()) for i, v in enumerate(x))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(5)
+    got = nearest.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == list(range(1, 21))
+
+
 def test_neighbours_in_one_cloud_over_thousands_of_lists(spark, monkeypatch):
     monkeypatch.setattr(nearest, "LIST_ROWS", 8)
     monkeypatch.setattr(nearest, "_TOGETHER", 64, raising=False)
