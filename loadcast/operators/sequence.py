@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from loadcast.functions.timeparse import hours_between
 from loadcast.schema import SERIES_ORDER
 from loadcast.workspace import checkpoint_root
 
@@ -244,3 +245,28 @@ def time_lags(
         *[F.max(F.when(F.col("_lag") == name, F.col("_v"))).alias(name) for name in offsets_hours]
     )
     return df.join(wide, on=[series, ts], how="left")
+
+
+def complete_hours(readings: DataFrame, series: str = "meter_id", hour: str = "hour_start", value: str = "energy") -> DataFrame:
+    """Fill the missing hours of each series, from one row per series and hour.
+
+    Every row looks back to the row before it and brings along the hours missing in
+    between, with values on the straight line between both. ``is_filled`` marks them, and
+    ``gap_hours`` is the length of their run (0 for readings).
+    """
+
+    def before(w: WindowSpec) -> dict[str, Column]:
+        return {"_hour": F.lag(hour, 1).over(w), "_value": F.lag(value, 1).over(w)}
+
+    rows = bucketed_window(readings, before, [series], [hour], F.date_trunc("month", hour), lookback=1)
+    missing = F.coalesce(hours_between("_hour", hour).cast("int") - 1, F.lit(0))
+    rows = rows.withColumn("_missing", missing).withColumn("_back", F.explode(F.sequence(F.lit(0), F.col("_missing"))))
+    filled, back = F.col("_back") > 0, F.col("_back")
+    line = F.col(value) - (F.col(value) - F.col("_value")) * back / (F.col("_missing") + 1)
+    return rows.select(
+        series,
+        (F.col(hour) - F.make_dt_interval(hours=back)).alias(hour),
+        F.when(filled, line).otherwise(F.col(value)).alias(value),
+        filled.alias("is_filled"),
+        F.when(filled, F.col("_missing")).otherwise(0).cast("bigint").alias("gap_hours"),
+    )

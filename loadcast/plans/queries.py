@@ -23,7 +23,7 @@ from loadcast.operators.scenarios import append_category_rows as append_rows
 from loadcast.operators.scenarios import category_table, null_pad as pad
 from loadcast.operators.scenarios import perturb_columns as perturb
 from loadcast.plans import features as feature_plan
-from loadcast.plans import quality, reports, scoring, training
+from loadcast.plans import forecast, quality, reports, scoring, stages, training
 from loadcast.plans.clean import CLEAN_ROWS_CTE, sigma_filter_until_stable, stage_counts_frame
 from loadcast.plans.features import FEATURE_ROWS_CTE
 from loadcast.plans.stages import (
@@ -49,6 +49,7 @@ from loadcast.schema import (
 from loadcast.sources.feeds import (
     check_feed_schema,
     feed_column_profile as column_profile,
+    is_hourly_file,
     read_buildings,
     read_feed,
     read_scoring_requests,
@@ -417,6 +418,20 @@ def assemble_with_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return final.transform(indexed).select(*LINE_KEY, models.as_array("final_features", "features8"))
 
 
+def complete_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hourly meter's energy for every hour from its first to its last, missing hours filled in."""
+    hourly = clean_table(spark, data_dir).where(is_hourly_file())
+    hour = F.col("ts") - F.make_dt_interval(mins=F.minute("ts"), secs=F.second("ts"))
+    latest = F.max_by("energy", F.struct("received_at", "file_name", "line_no"))
+    readings = hourly.groupBy("meter_id", hour.alias("hour_start")).agg(latest.alias("energy"))
+    return sequence.complete_hours(readings)
+
+
+def weather_normalised_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building and month, energy without the fitted effect of degree days."""
+    return reports.weather_normalised_consumption(clean_table(spark, data_dir), read_buildings(spark, data_dir))
+
+
 # -- models -------------------------------------------------------------------------
 
 
@@ -464,6 +479,46 @@ def leak_free_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.select("n_train", "n_test", "rmse", "mae", "r2")
 
 
+def forecast_backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the earlier four fifths of the readings; the model's error in each later month, beside a naive
+    forecast's."""
+    found = stages.backtest_model(spark, data_dir)
+    features = stages.leak_free_feature_table(spark, data_dir)
+    if found is None:
+        columns = "year int, month int, trained_until timestamp_ntz, n_rows bigint, mean_energy double, naive_rmse double, rmse double, mae double"
+        return spark.createDataFrame([], columns)
+    columns = ["year", "month", "trained_until", "n_rows", "mean_energy", "naive_rmse", "rmse", "mae"]
+    return forecast.backtest_by_month(features, *found).select(*columns)
+
+
+def forecast_next_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's next reading, forecast by the leak-free model from its last three."""
+    model = leak_free_training_result(spark, data_dir).models["v1"]
+    columns = ["meter_id", "building_code", "last_ts", "next_ts", *MODEL_INPUTS, "prediction"]
+    return forecast.forecast_next_reading(clean_table(spark, data_dir), model).select(*columns)
+
+
+def model_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each saved model's test error rises when the values of one input are exchanged among the rows."""
+    result = training_result(spark, data_dir)
+    rmse = {r["model_version"]: r["rmse"] for r in result.evaluation.collect()}
+    inputs = {"v1": MODEL_INPUTS, "v2": [*MODEL_INPUTS, "season"]}
+    test = result.split.where(~F.col("is_train")).select(*LINE_KEY, "energy", *inputs["v2"])
+    test = forecast.with_other_row(test, inputs["v2"]).checkpoint()
+    rows = [forecast.input_importance(test, result.models[v], v, names, rmse[v]) for v, names in inputs.items()]
+    return rows[0].unionByName(rows[1])
+
+
+def score_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the stored feature table with both saved models and keep the predictions as the current ones.
+
+    Tables and models come from the store of stages; only what it lacks is built first.
+    """
+    features = feature_table(spark, data_dir)
+    base, seasonal = (PipelineModel.load(saved_model_path(spark, data_dir, v)) for v in ("v1", "v2"))
+    return stages.table_stage(spark, data_dir, "predictions", lambda: forecast.score_features(features, base, seasonal), renew=True)
+
+
 # -- scenarios and scoring -------------------------------------------------------------
 
 

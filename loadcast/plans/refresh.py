@@ -1,8 +1,8 @@
-"""Run every stage from the raw feeds, in order, into a fresh run folder.
+"""Run every stage anew from the raw feeds, in order.
 
 Cleaning, features, training (both models) and both scorings of the
-perturbed sample, each written as a table; returns one summary row per
-stage with its output location and row count.
+perturbed sample. Each result replaces the current one in the store of stages, so later
+sessions use it. Returns one summary row per stage with its output location and row count.
 """
 
 from __future__ import annotations
@@ -10,30 +10,28 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.plans.clean import run_clean
-from loadcast.plans.features import build_features
 from loadcast.plans.scoring import perturbed_sample, score_sample
-from loadcast.plans.training import train_and_evaluate
+from loadcast.plans.stages import clean_result, feature_table, table_stage, training_result
 from loadcast.schema import LINE_KEY
-from loadcast.sources.tables import write_and_reload
-from loadcast.workspace import Workspace
 
 
 def refresh_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace(spark, data_dir.rstrip("/"))
     summary = []
-    clean = run_clean(spark, data_dir, ws.table("clean_readings"), ws.table("distinct_readings"))
-    summary.append(("clean_readings", clean.clean_path, clean.counts["outliers_removed"]))
-    features = write_and_reload(build_features(clean.clean), ws.table("features"))
-    summary.append(("build_features", ws.table("features"), features.count()))
-    trained = train_and_evaluate(features, ws.path("models"))
+
+    def add(stage: str, table: DataFrame, path: str | None = None) -> None:
+        summary.append((stage, path or (table.inputFiles() or [""])[0].rsplit("/", 1)[0], table.count()))
+
+    clean = clean_result(spark, data_dir, renew=True)
+    add("clean_readings", clean.clean, clean.clean_path)
+    features = feature_table(spark, data_dir, renew=True)
+    add("build_features", features)
+    trained = training_result(spark, data_dir, renew=True)
     for version, path in trained.model_paths.items():
-        summary.append((f"model_{version}", path, trained.split.filter("is_train").count()))
-    sample = write_and_reload(perturbed_sample(features), ws.table("perturbed_sample"))
-    summary.append(("perturbed_sample", ws.table("perturbed_sample"), sample.count()))
+        add(f"model_{version}", trained.split.filter("is_train"), path)
+    sample = table_stage(spark, data_dir, "perturbed_sample", lambda: perturbed_sample(features), renew=True)
+    add("perturbed_sample", sample)
     for version, keep in (("v1", LINE_KEY), ("v2", [*LINE_KEY, "season"])):
         model = PipelineModel.load(trained.model_paths[version])
-        path = ws.table(f"scored_{version}")
-        scored = write_and_reload(score_sample(model, sample, keep), path)
-        summary.append((f"score_perturbed_{version}", path, scored.count()))
+        scored = table_stage(spark, data_dir, f"scored_{version}", lambda: score_sample(model, sample, keep), renew=True)
+        add(f"score_perturbed_{version}", scored)
     return spark.createDataFrame(summary, "stage string, path string, n_rows bigint")

@@ -75,6 +75,55 @@ def degree_day_sensitivity(clean: DataFrame) -> DataFrame:
     )
 
 
+def _weather_slopes(clean: DataFrame) -> DataFrame:
+    """Per meter, by how much energy rises per heating and per cooling degree day, fitted together.
+
+    Variances and covariances add up over tasks, so a large meter never lands in one. A column with a
+    single value has slope 0; where both columns say nearly the same, only heating counts.
+    """
+    h, c = F.col("_h"), F.col("_c")
+    sums = clean.groupBy("meter_id").agg(
+        *[F.var_pop(x).alias(v) for x, v in (("hdd18_3", "_h"), ("cdd10", "_c"))],
+        (F.min("hdd18_3") < F.max("hdd18_3")).alias("_heats"),
+        (F.min("cdd10") < F.max("cdd10")).alias("_cools"),
+        F.covar_pop("hdd18_3", "cdd10").alias("_hc"),
+        F.covar_pop("energy", "hdd18_3").alias("_eh"),
+        F.covar_pop("energy", "cdd10").alias("_ec"),
+    )
+    both = F.col("_heats") & F.col("_cools")
+    apart = both & (F.abs("_hc") <= 0.99 * F.sqrt(h * c))
+    rest = h * c - F.col("_hc") * F.col("_hc")
+    hdd = F.when(apart, (F.col("_eh") * c - F.col("_ec") * F.col("_hc")) / rest).when(F.col("_heats"), F.col("_eh") / h)
+    cdd = F.when(apart, (F.col("_ec") * h - F.col("_eh") * F.col("_hc")) / rest).when(~F.col("_heats") & F.col("_cools"), F.col("_ec") / c)
+    return sums.select("meter_id", F.coalesce(hdd, F.lit(0.0)).alias("hdd_slope"), F.coalesce(cdd, F.lit(0.0)).alias("cdd_slope"))
+
+
+def weather_normalised_consumption(clean: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Per building and month: energy without what each meter's readings owe to degree days.
+
+    Readings are summed per building, meter and month before they meet the slopes and the register.
+    """
+    keys = ["building_code", "year", "month"]
+    monthly = clean.groupBy("building_code", "meter_id", year_of("ts").alias("year"), month_of_year("ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("energy").alias("energy"), F.sum("hdd18_3").alias("hdd"), F.sum("cdd10").alias("cdd")
+    )
+    weather = F.col("hdd_slope") * F.col("hdd") + F.col("cdd_slope") * F.col("cdd")
+    totals = monthly.join(_weather_slopes(clean), "meter_id").groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("energy").alias("total_energy"), F.sum(weather).alias("weather_energy")
+    )
+    left = F.col("total_energy") - F.col("weather_energy")
+    area = F.col("floor_area_m2")
+    return totals.join(buildings.select("building_code", "climate_zone", "floor_area_m2"), "building_code", "left").select(
+        *keys,
+        "climate_zone",
+        "n_rows",
+        "total_energy",
+        "weather_energy",
+        left.alias("normalised_energy"),
+        F.when((area > 0) & ~F.isnan(area), left / area).alias("normalised_per_m2"),
+    )
+
+
 def normalised_category(col: str = "category") -> Column:
     """Trimmed, lower-cased category; NULL becomes 'unknown'."""
     return F.coalesce(F.lower(F.trim(F.col(col))), F.lit("unknown"))
@@ -243,6 +292,22 @@ DEGREE_DAY_SENSITIVITY_SQL = CLEAN_ROWS_CTE + (
     "FROM daily GROUP BY meter_id"
 )
 
+WEATHER_NORMALISED_CONSUMPTION_SQL = CLEAN_ROWS_CTE + (
+    ", sums AS (SELECT meter_id, var_pop(hdd18_3) AS h, var_pop(cdd10) AS c, min(hdd18_3) < max(hdd18_3) AS heats, "
+    "min(cdd10) < max(cdd10) AS cools, covar_pop(hdd18_3, cdd10) AS hc, covar_pop(energy, hdd18_3) AS eh, "
+    "covar_pop(energy, cdd10) AS ec FROM clean_rows GROUP BY meter_id),\n"
+    "kinds AS (SELECT *, heats AND cools AND abs(hc) <= 0.99 * sqrt(h * c) AS apart FROM sums),\n"
+    "slopes AS (SELECT meter_id, CASE WHEN apart THEN (eh * c - ec * hc) / (h * c - hc * hc) WHEN heats THEN eh / h ELSE 0 END AS b1, "
+    "CASE WHEN apart THEN (ec * h - eh * hc) / (h * c - hc * hc) WHEN cools AND NOT heats THEN ec / c ELSE 0 END AS b2 FROM kinds),\n"
+    "totals AS (SELECT building_code, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, count(*) AS n_rows, "
+    "sum(energy) AS total_energy, sum(b1 * hdd18_3 + b2 * cdd10) AS weather_energy "
+    "FROM clean_rows JOIN slopes USING (meter_id) GROUP BY ALL)\n"
+    "SELECT building_code, year, month, climate_zone, n_rows, total_energy, weather_energy, "
+    "total_energy - weather_energy AS normalised_energy, CASE WHEN floor_area_m2 > 0 AND NOT isnan(floor_area_m2) "
+    "THEN (total_energy - weather_energy) / floor_area_m2 END AS normalised_per_m2 "
+    "FROM totals LEFT JOIN (SELECT building_code, climate_zone, floor_area_m2 FROM buildings) USING (building_code)"
+)
+
 ENERGY_INTENSITY_BY_CATEGORY_SQL = CLEAN_ROWS_CTE + (
     ", per_building AS (SELECT building_code, CAST(year(ts) AS INTEGER) AS year, sum(energy) AS e "
     "FROM clean_rows GROUP BY building_code, year(ts)),\n"
@@ -299,3 +364,14 @@ NAIVE_FORECAST_BY_METER_SQL = FEATURE_ROWS_CTE + (
     "sqrt(avg((energy - energy_lag1) * (energy - energy_lag1))) AS rmse, avg(abs(energy - energy_lag1)) AS mae, "
     "avg(energy) AS mean_energy FROM feature_rows GROUP BY meter_id"
 )
+
+COMPLETE_HOURLY_SERIES_SQL = CLEAN_ROWS_CTE + (
+    ", hours AS (SELECT meter_id, date_trunc('hour', ts) AS hour_start, arg_max(energy, (received_at, file_name, line_no)) AS energy "
+    f"FROM clean_rows WHERE {_HOURLY} GROUP BY ALL),\n"
+    "steps AS (SELECT *, lag(hour_start) OVER w AS last_hour, lag(energy) OVER w AS last_energy FROM hours "
+    "WINDOW w AS (PARTITION BY meter_id ORDER BY hour_start)),\n"
+    "gaps AS (SELECT *, coalesce(date_diff('hour', last_hour, hour_start) - 1, 0) AS gap FROM steps)\n"
+    "SELECT meter_id, hour_start, energy, false AS is_filled, CAST(0 AS BIGINT) AS gap_hours FROM gaps UNION ALL "
+    "SELECT meter_id, last_hour + to_hours(CAST(i AS INTEGER)), last_energy + (energy - last_energy) * i / (gap + 1), true, gap "
+    "FROM (SELECT *, unnest(range(1, gap + 1)) AS i FROM gaps WHERE gap > 0)"
+)

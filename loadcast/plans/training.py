@@ -22,7 +22,7 @@ from loadcast.operators import models
 from loadcast.operators.profiling import describe_columns, target_correlation
 from loadcast.operators.sampling import split_flag
 from loadcast.schema import LINE_KEY, MODEL_INPUTS
-from loadcast.sources.tables import save_model, write_and_reload
+from loadcast.sources.tables import save_model, write_table
 
 MODEL_VERSIONS = ("v1", "v2")
 ROWS_PER_PARTITION = 25_000
@@ -61,10 +61,14 @@ def fit(version: str, train: DataFrame, params: models.TreeParams) -> PipelineMo
     return pipeline.fit(train)
 
 
+def test_predictions(model: PipelineModel, split: DataFrame) -> DataFrame:
+    keep = ["file_name", "line_no", "building_code", "season", "energy"]
+    return models.predict(model, split.filter(~F.col("is_train")), keep)
+
+
 def evaluate(version: str, model: PipelineModel, split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Test predictions and a one-row evaluation (n_train, n_test, metrics)."""
-    keep = ["file_name", "line_no", "building_code", "season", "energy"]
-    test_pred = models.predict(model, split.filter(~F.col("is_train")), keep)
+    test_pred = test_predictions(model, split)
     metrics = models.regression_metrics(test_pred).withColumnRenamed("n", "n_test")
     n_train = split.filter(F.col("is_train")).count()
     row = metrics.select(
@@ -86,34 +90,39 @@ def train_and_evaluate(
 ) -> TrainingResult:
     """Fit, evaluate and save each model version under ``model_dir/<version>``.
 
-    A summary of the model inputs and their correlations with the energy are
-    written beside the models, as ``input_summary`` and ``correlations``.
+    The evaluation, a summary of the model inputs and their correlations with the energy are
+    written beside the models, as ``evaluation``, ``input_summary`` and ``correlations``.
     """
     folder = model_dir.rstrip("/")
     split = with_split(features)
     train = training_rows(split.filter(F.col("is_train")))
-    fitted, paths, preds, rows = {}, {}, {}, []
+    evaluation = None
     for version in versions:
         model = fit(version, train, params)
-        path = f"{folder}/{version}"
-        save_model(model, path)
-        pred, row = evaluate(version, model, split)
-        fitted[version], paths[version], preds[version] = model, path, pred
-        rows.append(row)
+        save_model(model, f"{folder}/{version}")
+        _, row = evaluate(version, model, split)
+        evaluation = row if evaluation is None else evaluation.unionByName(row)
     train.unpersist()
-    evaluation = rows[0]
-    for r in rows[1:]:
-        evaluation = evaluation.unionByName(r)
+    write_table(evaluation, f"{folder}/evaluation")
+    write_table(describe_columns(features, MODEL_INPUTS), f"{folder}/input_summary")
+    write_table(target_correlation(features, MODEL_INPUTS, "energy"), f"{folder}/correlations")
+    return stored_training(features, folder, versions)
+
+
+def stored_training(features: DataFrame, model_dir: str, versions: tuple[str, ...] = MODEL_VERSIONS) -> TrainingResult:
+    """What :func:`train_and_evaluate` wrote for ``features``, without fitting anything."""
+    spark, folder = features.sparkSession, model_dir.rstrip("/")
+    split = with_split(features)
+    reports = [spark.read.parquet(f"{folder}/{name}") for name in ("evaluation", "input_summary", "correlations")]
+    fitted = {version: PipelineModel.load(f"{folder}/{version}") for version in versions}
     return TrainingResult(
         split=split,
         models=fitted,
-        model_paths=paths,
-        evaluation=evaluation,
-        test_predictions=preds,
-        input_summary=write_and_reload(describe_columns(features, MODEL_INPUTS), f"{folder}/input_summary"),
-        correlations=write_and_reload(
-            target_correlation(features, MODEL_INPUTS, "energy"), f"{folder}/correlations"
-        ),
+        model_paths={version: f"{folder}/{version}" for version in versions},
+        evaluation=reports[0],
+        test_predictions={version: test_predictions(model, split) for version, model in fitted.items()},
+        input_summary=reports[1],
+        correlations=reports[2],
     )
 
 
