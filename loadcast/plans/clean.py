@@ -25,25 +25,25 @@ from pyspark.sql import functions as F
 
 from loadcast.operators.cleaning import (
     SigmaStep,
-    clean_columns,
     complete_predicate,
     sigma_filter_sequential,
     with_parsed_time,
 )
-from loadcast.schema import FEED_TABLES, MEASURES, REQUIRED_VALUES
+from loadcast.schema import CLEAN_COLUMNS, FEED_TABLES, MEASURES, REQUIRED_VALUES
+from loadcast.sources.csv_exports import read_csv_feeds
 from loadcast.sources.feeds import check_feed_schema, raw_readings, read_table
 from loadcast.sources.tables import write_and_reload
 
 STAGES = ["raw", "complete", "distinct", "outliers_removed"]
 
 
-def parsed_readings(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``date`` replaced by the parsed ``ts``, clean column order."""
-    return clean_columns(with_parsed_time(raw))
+def parsed_readings(raw: DataFrame, extra_measures: tuple[str, ...] = ()) -> DataFrame:
+    """Raw rows with ``date`` replaced by the parsed ``ts``, clean column order, then ``extra_measures``."""
+    return with_parsed_time(raw).select(*CLEAN_COLUMNS, *extra_measures)
 
 
-def complete_readings(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(complete_predicate(parsed, ["ts", *REQUIRED_VALUES]))
+def complete_readings(parsed: DataFrame, extra_measures: tuple[str, ...] = ()) -> DataFrame:
+    return parsed.filter(complete_predicate(parsed, ["ts", *REQUIRED_VALUES, *extra_measures]))
 
 
 @dataclass
@@ -75,15 +75,30 @@ def run_clean(
     """
     for name in FEED_TABLES.values():
         check_feed_schema(read_table(spark, data_dir, name), name)
-    raw = raw_readings(spark, data_dir)
-    parsed = parsed_readings(raw)
-    copies = complete_readings(parsed).groupBy(*parsed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return clean_feeds(raw_readings(spark, data_dir), clean_path, distinct_path, measures)
+
+
+def clean_csv_exports(spark: SparkSession, exports: str, folder: str, extra_measures: tuple[str, ...] = ()) -> DataFrame:
+    """Clean the CSV exports under ``exports``, with ``extra_measures`` as further measures, the last to be filtered.
+
+    Text is parsed once: the typed rows are kept in ``folder``, beside the clean table.
+    """
+    raw = write_and_reload(read_csv_feeds(spark, exports, extra_measures), f"{folder}/raw")
+    return clean_feeds(raw, f"{folder}/clean_readings", f"{folder}/distinct_readings", extra_measures=extra_measures).clean
+
+
+def clean_feeds(
+    raw: DataFrame, clean_path: str, distinct_path: str, measures: list[str] | None = None, extra_measures: tuple[str, ...] = ()
+) -> CleanResult:
+    """Clean stacked readings that have the declared columns and ``extra_measures``."""
+    parsed = parsed_readings(raw, extra_measures)
+    copies = complete_readings(parsed, extra_measures).groupBy(*parsed.columns).agg(F.count(F.lit(1)).alias("_copies"))
     distinct_rows = Observation("cleaning_distinct")
     observed = copies.observe(
         distinct_rows, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_copies"), F.lit(0)).alias("complete")
     )
     distinct = write_and_reload(observed.drop("_copies"), distinct_path)
-    filtered, steps = sigma_filter_sequential(distinct, measures or MEASURES)
+    filtered, steps = sigma_filter_sequential(distinct, [*(measures or MEASURES), *extra_measures])
     kept = Observation("cleaning_kept")
     clean = write_and_reload(filtered.observe(kept, F.count(F.lit(1)).alias("n")), clean_path)
     counts = {

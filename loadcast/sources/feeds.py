@@ -28,22 +28,6 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(READING_SCHEMA).parquet(path).select(*READING_COLUMNS)
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A feed delivered as CSV text with a header, in declared column order.
-
-    Columns are matched by header name, not position, so feeds that order
-    their columns differently line up. Every value is read as text and cast
-    to its declared type with ``try_cast`` (text that is not a number becomes
-    NULL), so no inference pass over the files is needed. Files of one
-    ``path`` must share their header; one that doesn't fails the read.
-    """
-    text = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
-    missing = [f.name for f in READING_SCHEMA.fields if f.name not in text.columns]
-    if missing:
-        raise ValueError(f"CSV feed {path!r} lacks declared columns: {', '.join(missing)}")
-    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in READING_SCHEMA.fields])
-
-
 def measure_columns(df: DataFrame, exclude: tuple[str, ...] = ("date", "ts", "holiday")) -> list[str]:
     """Names of the double-typed measure columns of a reading table, in
     schema order, leaving out the time and the holiday flag; extra measures

@@ -3,24 +3,23 @@
 For an accepted reading r, ``high(r)`` is the greatest reading time among
 accepted readings that arrived strictly before r. r is late when
 ``ts < high(r) - 48 hours``. The result depends only on arrival times, not on
-how arrivals are batched.
+how arrivals are batched or in which order batches come.
 
-Within a batch, the running maximum over arrival times is computed without a
+The running maximum over arrival times is computed without a
 single-task window: arrivals are bucketed by hour, each bucket's maximum is
 carried forward across buckets (one row per hour), and the running maximum
-inside a bucket is a window over that bucket only. Between batches, a
-three-value state (newest arrival time seen, the maximum reading time of
-earlier arrivals, and that of the newest arrival time) is kept per batch in
-the checkpoint folder, so a replayed batch reads the same state and writes
-the same rows. Arrivals are expected in arrival order across batches, as a
-landing folder delivers them.
+inside a bucket is a window over that bucket only.
+
+Each batch stores its rows and the greatest reading time of each of its arrival times. Rows of
+earlier batches that arrived after the batch's first row are looked at again, as their ``high`` may
+have grown; where batches come in order of arrival there are hardly any. A row that is late stays late and can only fall
+further behind, so the table of late rows is only added to, and its readers take each row's greatest
+``behind_hours``. A replayed batch replaces what it wrote before.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -45,28 +44,11 @@ LATE_SCHEMA = T.StructType(
     ]
 )
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("last_arrival", T.TimestampNTZType()),
-        T.StructField("before_last", T.TimestampNTZType()),
-        T.StructField("at_last", T.TimestampNTZType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
-
-
-@dataclass
-class HighWater:
-    last_arrival: object = None
-    before_last: object = None
-    at_last: object = None
-
+SEEN_SCHEMA = T.StructType([*LATE_SCHEMA.fields[:5], LATE_SCHEMA["batch"]])
 
-def _ntz(value) -> Column:
-    """A zone-free timestamp literal (NULL for None)."""
-    if value is None:
-        return F.lit(None).cast("timestamp_ntz")
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+ARRIVAL_SCHEMA = T.StructType(
+    [T.StructField("received_at", T.TimestampNTZType()), T.StructField("ts", T.TimestampNTZType()), T.StructField("batch", T.LongType())]
+)
 
 
 def _prefix_max_by_arrival(rows: DataFrame) -> DataFrame:
@@ -86,56 +68,19 @@ def _prefix_max_by_arrival(rows: DataFrame) -> DataFrame:
     )
 
 
-def late_rows(rows: DataFrame, state: HighWater = HighWater(), behind_hours: float = 48.0) -> DataFrame:
-    """Late rows of ``rows``, given the high-water state of earlier arrivals."""
-    highs = _prefix_max_by_arrival(rows)
-    prior = F.lit(None).cast("timestamp_ntz")
-    if state.last_arrival is not None:
-        newer = F.col("received_at") > _ntz(state.last_arrival)
-        prior = F.when(newer, F.greatest(_ntz(state.before_last), _ntz(state.at_last))).otherwise(
-            _ntz(state.before_last)
-        )
-    joined = rows.join(highs.select("received_at", "high"), on="received_at").withColumn(
-        "high", F.greatest(prior, F.col("high"))
-    )
+def late_rows(rows: DataFrame, arrivals: DataFrame | None = None, behind_hours: float = 48.0) -> DataFrame:
+    """Late rows of ``rows``, given the ``received_at`` and ``ts`` of all ``arrivals`` (default: ``rows`` alone)."""
+    highs = _prefix_max_by_arrival(rows if arrivals is None else arrivals)
+    joined = rows.join(highs.select("received_at", "high"), on="received_at")
     late = joined.filter(
         F.col("high").isNotNull() & (F.col("ts") < F.col("high") - F.expr(f"INTERVAL {int(behind_hours * 60)} MINUTES"))
     )
     return late.select(*LATE_COLUMNS[:-1], hours_between("ts", "high").alias("behind_hours"))
 
 
-def advance(state: HighWater, rows: DataFrame) -> HighWater:
-    """State after ``rows`` have arrived (two small aggregations)."""
-    newest = rows.agg(F.max("received_at")).first()[0]
-    if newest is None:
-        return state
-    last = newest if state.last_arrival is None or newest > state.last_arrival else state.last_arrival
-    agg = rows.agg(
-        F.max(F.when(F.col("received_at") < _ntz(last), F.col("ts"))).alias("before"),
-        F.max(F.when(F.col("received_at") == _ntz(last), F.col("ts"))).alias("at"),
-    ).first()
-
-    def top(*values):
-        present = [v for v in values if v is not None]
-        return max(present) if present else None
-
-    if state.last_arrival is not None and last == state.last_arrival:
-        return HighWater(last, state.before_last, top(state.at_last, agg["at"]))
-    return HighWater(last, top(state.before_last, state.at_last, agg["before"]), agg["at"])
-
-
-def _load_state(spark: SparkSession, path: str, batch_id: int) -> HighWater:
-    states = read_table(spark, path, STATE_SCHEMA)
-    row = states.filter(F.col("batch") < batch_id).orderBy(F.desc("batch")).limit(1).collect()
-    if not row:
-        return HighWater()
-    r = row[0]
-    return HighWater(r.last_arrival, r.before_last, r.at_last)
-
-
-def _save_state(spark: SparkSession, path: str, batch_id: int, state: HighWater) -> None:
-    df = spark.createDataFrame([(state.last_arrival, state.before_last, state.at_last, batch_id)], STATE_SCHEMA)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    marked = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
 
 def start_late_rows(
@@ -148,17 +93,24 @@ def start_late_rows(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     source = file_stream(spark, accepted_folder, CLEAN_STREAM_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    state_path = f"{checkpoint.rstrip('/')}/high_water"
-    ensure_table(spark, state_path, STATE_SCHEMA, "batch")
+    seen_path, arrivals_path = (f"{checkpoint.rstrip('/')}/{name}" for name in ("seen_rows", "arrivals"))
+    ensure_table(spark, seen_path, SEEN_SCHEMA, "batch")
+    ensure_table(spark, arrivals_path, ARRIVAL_SCHEMA, "batch")
     ensure_table(spark, late_path, LATE_SCHEMA, "batch")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("file_name", "line_no", "meter_id", "ts", "received_at").persist()
-        state = _load_state(spark, state_path, batch_id)
-        out = late_rows(rows, state, behind_hours).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(late_path)
-        _save_state(spark, state_path, batch_id, advance(state, rows))
-        rows.unpersist()
+        slim = batch.select(*SEEN_SCHEMA.fieldNames()[:-1])
+        _write_batch(slim.sortWithinPartitions("received_at"), seen_path, batch_id)
+        seen = read_table(spark, seen_path, SEEN_SCHEMA)
+        rows = seen.where(F.col("batch") == batch_id)
+        _write_batch(rows.groupBy("received_at").agg(F.max("ts").alias("ts")), arrivals_path, batch_id)
+        first = rows.agg(F.min("received_at").cast("string")).first()[0]
+        if first is None:
+            return
+        again = (F.col("batch") < batch_id) & (F.col("received_at") > F.lit(first).cast("timestamp_ntz"))
+        arrivals = read_table(spark, arrivals_path, ARRIVAL_SCHEMA).where(F.col("batch") <= batch_id)
+        found = late_rows(seen.where((F.col("batch") == batch_id) | again), arrivals, behind_hours)
+        _write_batch(found, late_path, batch_id)
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -166,4 +118,6 @@ def start_late_rows(
 
 
 def read_late_rows(spark: SparkSession, late_path: str) -> DataFrame:
-    return read_table(spark, late_path, LATE_SCHEMA).select(*LATE_COLUMNS)
+    """One row per late reading."""
+    rows = read_table(spark, late_path, LATE_SCHEMA)
+    return rows.groupBy(*LATE_COLUMNS[:-1]).agg(F.max("behind_hours").alias("behind_hours"))

@@ -12,8 +12,6 @@ from loadcast.plans import quality
 from loadcast.plans.clean import run_clean
 from loadcast.plans.queries import clean_readings
 from loadcast.plans.training import training_rows
-from loadcast.schema import READING_COLUMNS
-from loadcast.sources.feeds import read_feed_csv
 from loadcast.streaming.clean_stream import FeedSource, read_clean_stream_table, start_clean_streams
 from loadcast.streaming.jobs import stream_clean_readings
 
@@ -68,14 +66,6 @@ def test_new_feed_files_reach_the_clean_table(spark, sf001, tmp_path):
     assert after.exceptAll(clean_readings(spark, sf001)).isEmpty() and after.count() > before.count()
 
 
-def test_csv_files_with_other_column_orders_are_not_misread(spark, sf001, tmp_path):
-    feed = spark.read.parquet(f"{sf001}/meter_readings.parquet").limit(20).coalesce(1)
-    for columns in (READING_COLUMNS, READING_COLUMNS[::-1]):
-        feed.select(*columns).write.mode("append").option("header", True).csv(str(tmp_path / "feed"))
-    with pytest.raises(Exception, match="header"):
-        read_feed_csv(spark, str(tmp_path / "feed")).collect()
-
-
 def test_good_lines_are_not_shuffled_for_quarantine(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/meter_readings.parquet")
     plan = quality.quarantine_bad_rows(raw)._jdf.queryExecution().optimizedPlan().toString()

@@ -71,24 +71,15 @@ def test_late_rows_equal_brute_force(spark, sf001):
     assert all(_close(streamed[k], expected[k]) for k in expected)
 
 
-def test_late_rows_do_not_depend_on_batching(spark, sf001):
-    accepted = distinct_table(spark, sf001).select("file_name", "line_no", "meter_id", "ts", "received_at")
-    whole = {(r.file_name, r.line_no) for r in late.late_rows(accepted).collect()}
-    times = sorted({r.received_at for r in accepted.select("received_at").collect()})
-    bounds = [times[len(times) // 3], times[2 * len(times) // 3]]
-    state = late.HighWater()
-    pieces = set()
-    lo = None
-    for hi in [*bounds, None]:
-        part = accepted
-        if lo is not None:
-            part = part.filter(F.col("received_at") >= F.lit(lo))
-        if hi is not None:
-            part = part.filter(F.col("received_at") < F.lit(hi))
-        pieces |= {(r.file_name, r.line_no) for r in late.late_rows(part, state).collect()}
-        state = late.advance(state, part)
-        lo = hi
-    assert pieces == whole
+def test_late_rows_do_not_depend_on_batching(spark, sf001, tmp_path):
+    accepted = jobs.stream_clean_readings(spark, sf001).withColumn("reading_date", F.to_date("ts")).select(*CLEAN_STREAM_SCHEMA.fieldNames())
+    expected = _brute_force_late(accepted.select("file_name", "line_no", "meter_id", "ts", "received_at").collect())
+    # Files in no order of arrival.
+    accepted.repartition(5, F.xxhash64("file_name")).write.parquet(f"{tmp_path}/accepted")
+    late.start_late_rows(spark, f"{tmp_path}/accepted", f"{tmp_path}/late", f"{tmp_path}/ck", max_files_per_trigger=1).awaitTermination()
+    got = late.read_late_rows(spark, f"{tmp_path}/late").collect()
+    assert len(got) == len(expected) > 0
+    assert all(_close(r.behind_hours, expected[r.file_name, r.line_no]) for r in got)
 
 
 def test_upsert_keeps_latest_per_hour(spark, sf001):
