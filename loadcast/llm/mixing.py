@@ -168,5 +168,6 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     size, copy = free_name(docs, "_size"), free_name(docs, "_copy")
     sized = docs.withColumn(size, F.size(words(F.col(f"`{text}`"))).cast("long"))
     same = F.col(f"`{key}`").eqNullSafe(F.col(k)) & F.col(f"`{source}`").eqNullSafe(F.col(s)) & (F.col(size) == F.col(z))
-    found = sized.join(taken, same).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(n))))
+    # Both sides grow with the corpus, so neither is sent whole to every executor.
+    found = sized.join(taken.hint("merge"), same).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(n))))
     return found.select(*[F.col(f"`{c}`") for c in docs.columns])
