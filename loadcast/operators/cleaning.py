@@ -9,6 +9,7 @@ down.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -112,6 +113,44 @@ def sigma_filter_sequential(
     return out, steps
 
 
+@dataclass(frozen=True)
+class Spread:
+    """How the values of one column lie: enough to merge two sets of rows exactly."""
+
+    n: int
+    mean: float | None
+    squares: float | None
+    least: float | None
+    greatest: float | None
+
+    @property
+    def stddev(self) -> float | None:
+        """Sample standard deviation: 0 for equal values, None for fewer than two."""
+        if self.n < 2:
+            return None
+        return 0.0 if self.least == self.greatest else math.sqrt(self.squares / (self.n - 1))
+
+    def merged(self, other: Spread) -> Spread:
+        if not self.n or not other.n:
+            return self if self.n else other
+        n, apart = self.n + other.n, other.mean - self.mean
+        return Spread(
+            n,
+            self.mean + apart * other.n / n,
+            self.squares + other.squares + apart * apart * self.n * other.n / n,
+            min(self.least, other.least),
+            max(self.greatest, other.greatest),
+        )
+
+
+def column_spreads(df: DataFrame, columns: list[str]) -> dict[str, Spread]:
+    """The spread of each column, none of which has missing values, from one aggregation."""
+    measured = [f(c) for c in columns for f in (F.avg, F.var_pop, F.min, F.max)]
+    n, *values = df.agg(F.count(F.lit(1)), *measured).first()
+    quads = zip(*[iter(values)] * 4)
+    return {c: Spread(n, mean, n * var if n else None, lo, hi) for c, (mean, var, lo, hi) in zip(columns, quads)}
+
+
 def sigma_filter_by_group(df: DataFrame, column: str, group: list[str], k: float = 3.0) -> DataFrame:
     """Keep rows within ``k`` sample deviations of their own group's mean.
 

@@ -20,11 +20,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators.cleaning import (
     SigmaStep,
+    column_spreads,
     complete_predicate,
     sigma_filter_sequential,
     with_parsed_time,
@@ -115,80 +116,59 @@ def sigma_filter_until_stable(
 ) -> tuple[DataFrame, int]:
     """Repeat the sequential sigma pass until a full pass removes nothing.
 
-    Range predicates on one column combine exactly into a single interval
-    (the greatest lower and the least upper bound seen), so the kept rows are
-    always the input filtered by at most one range per column: the plan stays
-    a scan plus a small filter however many passes run, nothing is rewritten,
-    and the ranges can be pushed into the Parquet scan.
-
-    Within a pass, the moments of all remaining columns are computed in one
-    aggregation over the rows kept so far. They are exactly what the
-    sequential pass would compute up to the first column whose bounds remove
-    a row, since until then the kept rows do not change; a second
-    aggregation counts, for each remaining column, the rows its bounds would
-    remove, which finds that column. Its bounds are applied and the pass
-    continues after it. A pass where nothing is removed costs two
-    aggregations, and ends the loop. Returns the survivors and the number of
-    passes, the last one (that removed nothing) included. Every pass but the
-    last removes a row, so the loop ends by itself.
+    ``df`` has no missing measures. Returns the survivors and the number of passes, the last one
+    (that removed nothing) included. Every pass but the last removes a row, so the loop ends by itself.
+
+    Range predicates on one column combine into a single interval, so the kept rows are always the
+    input filtered by at most one range per column: nothing is rewritten, and the ranges can be
+    pushed into the Parquet scan.
+
+    One aggregation gives the spread of all remaining columns. It is what the sequential pass would
+    see up to the first column whose range leaves out its least or greatest value. That column's
+    range is applied, and the pass goes on after it.
+
+    From the second pass on, rows well inside every range are represented by their spread alone, and
+    passes read the outer rows only. Should a range ever reach the inner rows, they are read again.
     """
     measures = measures or MEASURES
     bounds: dict[str, tuple[float, float]] = {}
 
-    def within(c: str, lo: float, hi: float):
-        return (F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi))
-
-    def kept(source: DataFrame) -> DataFrame:
+    def inside(ranges: dict[str, tuple[float, float]]) -> Column:
         pred = F.lit(True)
-        for c, (lo, hi) in bounds.items():
-            pred = pred & within(c, lo, hi)
-        return source.filter(pred) if bounds else source
-
-    def narrow(c: str, lo: float, hi: float) -> None:
-        old = bounds.get(c)
-        bounds[c] = (lo, hi) if old is None else (max(lo, old[0]), min(hi, old[1]))
+        for c, (lo, hi) in ranges.items():
+            pred = pred & F.col(c).between(F.lit(lo), F.lit(hi))
+        return pred
 
-    # The measures are cached once for the many small aggregations; the
-    # survivors returned are defined over the input itself.
-    cached = df.select(*measures).persist()
+    rows = df.select(*measures).persist()
+    outer, inner = rows, None
+    passes, removed = 0, True
     try:
-        passes = 0
-        while True:
-            passes += 1
-            removed, i = False, 0
+        while removed:
+            passes, removed, i = passes + 1, False, 0
+            if bounds and inner is None:
+                core = inside({c: (lo + (hi - lo) / 10, hi - (hi - lo) / 10) for c, (lo, hi) in bounds.items()})
+                inner = column_spreads(rows.where(core), measures)
+                outer = rows.where(inside(bounds) & ~core).persist()
             while i < len(measures):
-                rest = measures[i:]
-                current = kept(cached)
-                row = current.agg(
-                    *[F.avg(c).alias(f"_m{j}") for j, c in enumerate(rest)],
-                    *[F.stddev_samp(c).alias(f"_s{j}") for j, c in enumerate(rest)],
-                ).first()
-                ranges = {}
-                for j, c in enumerate(rest):
-                    m, sd = row[f"_m{j}"], row[f"_s{j}"]
-                    if sd is not None and sd != 0:
-                        ranges[j] = (m - k * sd, m + k * sd)
-                if not ranges:
-                    break
-                # A row is removed unless its value is within the range (NULL
-                # and NaN are removed too, as the filter would).
-                drops = current.agg(
-                    *[
-                        F.count_if(F.coalesce(~within(rest[j], lo, hi), F.lit(True))).alias(f"_d{j}")
-                        for j, (lo, hi) in ranges.items()
-                    ]
-                ).first()
-                first = next((j for j in ranges if drops[f"_d{j}"] > 0), None)
-                for j, (lo, hi) in ranges.items():
-                    if first is None or j <= first:
-                        narrow(rest[j], lo, hi)
-                if first is None:
-                    break
-                removed, i = True, i + first + 1
-            if not removed:
-                return kept(df), passes
+                spreads = column_spreads(outer.where(inside(bounds)), measures[i:])
+                for c, spread in spreads.items():
+                    i += 1
+                    spread = spread.merged(inner[c]) if inner else spread
+                    if not spread.stddev:
+                        continue
+                    lo, hi = spread.mean - k * spread.stddev, spread.mean + k * spread.stddev
+                    old = bounds.get(c, (lo, hi))
+                    bounds[c] = max(lo, old[0]), min(hi, old[1])
+                    if spread.least < lo or spread.greatest > hi:
+                        removed = True
+                        if inner and inner[c].n and (inner[c].least < lo or inner[c].greatest > hi):
+                            outer.unpersist()
+                            outer, inner = rows, None
+                        break
+        return df.where(inside(bounds)), passes
     finally:
-        cached.unpersist()
+        outer.unpersist()
+        rows.unpersist()
 
 
 # ---------------------------------------------------------------------------
@@ -226,6 +206,8 @@ def _sigma_ctes() -> str:
     return ",\n".join(parts) + f",\nclean_rows AS (SELECT * FROM {prev})"
 
 
+SIGMA_CTES = _sigma_ctes()
+
 RAW_ROWS_CTE = (
     "raw_rows AS ("
     + _FEED_SELECT.format(t="meter_readings")
@@ -255,7 +237,7 @@ CLEAN_ROWS_CTE = (
     + ",\n"
     + COMPLETE_ROWS_CTE
     + ",\ndistinct_rows AS (SELECT DISTINCT * FROM complete_rows),\n"
-    + _sigma_ctes()
+    + SIGMA_CTES
     + "\n"
 )
 

@@ -124,6 +124,49 @@ def weather_normalised_consumption(clean: DataFrame, buildings: DataFrame) -> Da
     )
 
 
+def consumption_level_shifts(clean: DataFrame, least_days: int = 14) -> DataFrame:
+    """Per meter, the day that best parts its daily levels into an earlier and a later mean, weather aside.
+
+    Readings are summed per meter and day first, so a window holds one row per day of a meter. Both
+    parts have ``least_days`` days or more; meters with too few days are left out. Levels that differ by
+    rounding only count as equal.
+    """
+    days = clean.groupBy("meter_id", F.to_date("ts").alias("day")).agg(
+        F.avg("energy").alias("energy"), F.avg("hdd18_3").alias("hdd"), F.avg("cdd10").alias("cdd")
+    )
+    level = F.col("energy") - F.col("hdd_slope") * F.col("hdd") - F.col("cdd_slope") * F.col("cdd")
+    days = days.join(_weather_slopes(clean), "meter_id").select("meter_id", "day", "energy", level.alias("level"))
+
+    meter = Window.partitionBy("meter_id")
+    earlier = meter.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.max("level").over(meter) - F.min("level").over(meter)
+    days = days.withColumns({
+        "_n": F.count(F.lit(1)).over(meter),
+        "_before": F.count(F.lit(1)).over(earlier),
+        "_off": F.when(apart > 1e-9 * F.max(F.abs("energy")).over(meter), F.col("level") - F.avg("level").over(meter)).otherwise(0.0),
+    })
+    after = F.col("_n") - F.col("_before")
+    days = days.withColumns({"_sum": F.sum("_off").over(earlier), "_uncut": F.sum(F.col("_off") * F.col("_off")).over(meter)})
+    # By how much a cut before this day lowers the squared deviations.
+    gain = F.when((F.col("_before") >= least_days) & (after >= least_days), F.col("_sum") * F.col("_sum") * (1 / F.col("_before") + 1 / after))
+    days = days.withColumn("_gain", gain).withColumn("_best", F.max("_gain").over(meter))
+    first = F.min(F.when(F.col("_gain") >= F.col("_best") - 1e-9 * F.col("_uncut"), F.col("day"))).over(meter)
+    days = days.withColumn("shift_date", first).where(F.col("shift_date").isNotNull())
+
+    is_before = F.col("day") < F.col("shift_date")
+    explained = F.when(F.max("_uncut") > 0, F.least(F.max("_best") / F.max("_uncut"), F.lit(1.0)))
+    return days.groupBy("meter_id", "shift_date").agg(
+        F.count_if(is_before).alias("n_before"),
+        F.count_if(~is_before).alias("n_after"),
+        F.avg(F.when(is_before, F.col("level"))).alias("level_before"),
+        F.avg(F.when(~is_before, F.col("level"))).alias("level_after"),
+        explained.alias("explained"),
+    ).select(
+        "meter_id", "shift_date", "n_before", "n_after", "level_before", "level_after",
+        (F.col("level_after") - F.col("level_before")).alias("change"), "explained",
+    )
+
+
 def normalised_category(col: str = "category") -> Column:
     """Trimmed, lower-cased category; NULL becomes 'unknown'."""
     return F.coalesce(F.lower(F.trim(F.col(col))), F.lit("unknown"))
@@ -292,14 +335,17 @@ DEGREE_DAY_SENSITIVITY_SQL = CLEAN_ROWS_CTE + (
     "FROM daily GROUP BY meter_id"
 )
 
-WEATHER_NORMALISED_CONSUMPTION_SQL = CLEAN_ROWS_CTE + (
+_SLOPES_CTE = (
     ", sums AS (SELECT meter_id, var_pop(hdd18_3) AS h, var_pop(cdd10) AS c, min(hdd18_3) < max(hdd18_3) AS heats, "
     "min(cdd10) < max(cdd10) AS cools, covar_pop(hdd18_3, cdd10) AS hc, covar_pop(energy, hdd18_3) AS eh, "
     "covar_pop(energy, cdd10) AS ec FROM clean_rows GROUP BY meter_id),\n"
     "kinds AS (SELECT *, heats AND cools AND abs(hc) <= 0.99 * sqrt(h * c) AS apart FROM sums),\n"
     "slopes AS (SELECT meter_id, CASE WHEN apart THEN (eh * c - ec * hc) / (h * c - hc * hc) WHEN heats THEN eh / h ELSE 0 END AS b1, "
-    "CASE WHEN apart THEN (ec * h - eh * hc) / (h * c - hc * hc) WHEN cools AND NOT heats THEN ec / c ELSE 0 END AS b2 FROM kinds),\n"
-    "totals AS (SELECT building_code, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, count(*) AS n_rows, "
+    "CASE WHEN apart THEN (ec * h - eh * hc) / (h * c - hc * hc) WHEN cools AND NOT heats THEN ec / c ELSE 0 END AS b2 FROM kinds)\n"
+)
+
+WEATHER_NORMALISED_CONSUMPTION_SQL = CLEAN_ROWS_CTE + _SLOPES_CTE + (
+    ", totals AS (SELECT building_code, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, count(*) AS n_rows, "
     "sum(energy) AS total_energy, sum(b1 * hdd18_3 + b2 * cdd10) AS weather_energy "
     "FROM clean_rows JOIN slopes USING (meter_id) GROUP BY ALL)\n"
     "SELECT building_code, year, month, climate_zone, n_rows, total_energy, weather_energy, "
@@ -308,6 +354,21 @@ WEATHER_NORMALISED_CONSUMPTION_SQL = CLEAN_ROWS_CTE + (
     "FROM totals LEFT JOIN (SELECT building_code, climate_zone, floor_area_m2 FROM buildings) USING (building_code)"
 )
 
+CONSUMPTION_LEVEL_SHIFTS_SQL = CLEAN_ROWS_CTE + _SLOPES_CTE + (
+    ", days AS (SELECT meter_id, CAST(ts AS DATE) AS day, avg(energy - b1 * hdd18_3 - b2 * cdd10) AS level "
+    "FROM clean_rows JOIN slopes USING (meter_id) GROUP BY ALL),\n"
+    "cuts AS (SELECT c.meter_id, c.day, count(*) FILTER (d.day < c.day) AS n_before, count(*) FILTER (d.day >= c.day) AS n_after, "
+    "avg(d.level) FILTER (d.day < c.day) AS level_before, avg(d.level) FILTER (d.day >= c.day) AS level_after, "
+    "var_pop(d.level) FILTER (d.day < c.day) AS v_before, var_pop(d.level) FILTER (d.day >= c.day) AS v_after, "
+    "var_pop(d.level) * count(*) AS uncut, max(d.level) - min(d.level) > 1e-9 AS differ "
+    "FROM days c JOIN days d USING (meter_id) GROUP BY c.meter_id, c.day),\n"
+    "cut_sums AS (SELECT *, n_before * v_before + n_after * v_after AS cut FROM cuts WHERE n_before >= 14 AND n_after >= 14),\n"
+    "best AS (SELECT *, min(cut) OVER (PARTITION BY meter_id) AS least FROM cut_sums)\n"
+    "SELECT meter_id, day AS shift_date, n_before, n_after, level_before, level_after, level_after - level_before AS change, "
+    "CASE WHEN differ THEN 1 - least / uncut END AS explained FROM best WHERE cut <= least + 1e-9 * uncut OR NOT differ "
+    "QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY day) = 1"
+)
+
 ENERGY_INTENSITY_BY_CATEGORY_SQL = CLEAN_ROWS_CTE + (
     ", per_building AS (SELECT building_code, CAST(year(ts) AS INTEGER) AS year, sum(energy) AS e "
     "FROM clean_rows GROUP BY building_code, year(ts)),\n"

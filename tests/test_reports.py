@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.operators.cleaning import sigma_filter_sequential
-from loadcast.plans import quality
+from loadcast.plans import quality, reports
 from loadcast.plans import queries as q
 from loadcast.plans.stages import clean_table
 from loadcast.schema import CLEAN_COLUMNS, MEASURES
@@ -138,3 +138,36 @@ def test_sigma_until_stable_equals_brute_force(spark):
     got, got_passes = sigma_filter_until_stable(df, ["a", "b"])
     assert sorted(r.id for r in got.collect()) == sorted(r["id"] for r in expected)
     assert got_passes == passes
+
+
+def test_sigma_until_stable_on_long_tails(spark):
+    """Many passes over made-up values with long tails, so that ranges keep moving in."""
+    import random
+
+    from loadcast.plans.clean import sigma_filter_until_stable
+
+    draw = random.Random(5)
+    rows = [{"id": i, "a": draw.lognormvariate(0, 1.2), "b": draw.gauss(0, 1) ** 3, "c": 0.1} for i in range(3000)]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], "id int, a double, b double, c double")
+    expected, passes = _brute_sigma_until_stable(rows, ["a", "b", "c"])
+    got, got_passes = sigma_filter_until_stable(df, ["a", "b", "c"])
+    assert passes > 5 and got_passes == passes
+    assert sorted(r.id for r in got.collect()) == sorted(r["id"] for r in expected)
+
+
+def test_level_shifts_of_made_meters(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for day in range(40):
+        at = start + dt.timedelta(days=day)
+        noise = (day * 7 % 5) / 10
+        # Meter 1 moves on day 20, meter 2 never, meter 3 on day 5, too early for a cut; meter 4 is too short.
+        rows += [(1, at, 10.0 + noise + 5 * (day >= 20)), (1, at, 12.0 + noise + 5 * (day >= 20)), (2, at, 0.1), (3, at, 3.0 + (day >= 5))]
+        rows += [(4, at, float(day))] if day < 27 else []
+    readings = spark.createDataFrame(rows, "meter_id long, ts timestamp_ntz, energy double").selectExpr("*", "0D hdd18_3", "0D cdd10")
+    got = {r.meter_id: r for r in reports.consumption_level_shifts(readings).collect()}
+    assert set(got) == {1, 2, 3}
+    assert (got[1].shift_date, got[1].n_before, got[1].n_after) == (dt.date(2024, 1, 21), 20, 20)
+    assert got[1].change == pytest.approx(5) and 0.9 < got[1].explained < 1
+    assert (got[2].shift_date, got[2].explained) == (dt.date(2024, 1, 15), None)
+    assert (got[3].shift_date, got[3].level_after) == (dt.date(2024, 1, 15), 4.0)

@@ -13,6 +13,7 @@ CASES = [
     ("building_season_profile", rs.BUILDING_SEASON_PROFILE_SQL, ["building_code", "season"]),
     ("holiday_effect", rs.HOLIDAY_EFFECT_SQL, ["building_code"]),
     ("degree_day_sensitivity", rs.DEGREE_DAY_SENSITIVITY_SQL, ["meter_id"]),
+    ("consumption_level_shifts", rs.CONSUMPTION_LEVEL_SHIFTS_SQL, ["meter_id"]),
     ("energy_intensity_by_category", rs.ENERGY_INTENSITY_BY_CATEGORY_SQL, ["category", "year"]),
     ("peak_hours_top10", rs.PEAK_HOURS_TOP10_SQL, ["building_code", "rank"]),
     ("monthly_consumption_trend", rs.MONTHLY_CONSUMPTION_TREND_SQL, ["building_code", "year", "month"]),
