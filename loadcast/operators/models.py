@@ -74,8 +74,8 @@ def season_indexer(handle_invalid: str = "error") -> StringIndexer:
     )
 
 
-def base_pipeline(params: TreeParams = TreeParams(), label: str = "energy") -> Pipeline:
-    return Pipeline(stages=[assembler(), scaler(), _gbt("scaled_features", params, label)])
+def base_pipeline(params: TreeParams = TreeParams(), label: str = "energy", inputs: list[str] | None = None) -> Pipeline:
+    return Pipeline(stages=[assembler(inputs), scaler(), _gbt("scaled_features", params, label)])
 
 
 def seasonal_pipeline(params: TreeParams = TreeParams(), label: str = "energy") -> Pipeline:

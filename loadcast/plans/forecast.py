@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcast.functions.calendar import day_of_week, hour_of_day
 from loadcast.functions.keyed_random import keyed_uniform
 from loadcast.functions.weather import temp_avg
 from loadcast.operators import models
@@ -16,6 +17,9 @@ from loadcast.schema import LINE_KEY, MODEL_INPUTS
 from loadcast.sources.feeds import is_hourly_file
 
 
+DAY_AHEAD_INPUTS = ["energy_1d", "energy_1w", "hour", "day_of_week"]
+
+
 def score_features(features: DataFrame, base: PipelineModel, seasonal: PipelineModel) -> DataFrame:
     """Every feature row with the predictions of both models, in one pass."""
     keep = [*LINE_KEY, "meter_id", "ts", "season", "energy"]
@@ -59,6 +63,35 @@ def forecast_next_reading(clean: DataFrame, leak_free: PipelineModel) -> DataFra
     return models.predict(leak_free, inputs.where(whole), inputs.columns).unionByName(short)
 
 
+def day_ahead_hours(series: DataFrame) -> DataFrame:
+    """Each hour of complete hourly series, and the 24 hours after each series, with the inputs of a day-ahead forecast.
+
+    ``is_real`` marks hours that were read and whose earlier hours were read too; the hours to come have no ``energy``.
+    """
+    key = ["meter_id", "hour_start"]
+
+    def later(hours: int | Column) -> Column:
+        return (F.col("hour_start") + F.make_dt_interval(hours=F.lit(hours))).alias("hour_start")
+
+    last = series.groupBy("meter_id").agg(F.max("hour_start").alias("hour_start"))
+    coming = last.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(24)))).select("meter_id", later(F.col("_ahead")))
+    hours = series.select(*key, "energy", (~F.col("is_filled")).alias("is_real")).unionByName(coming, allowMissingColumns=True)
+    for name, back in (("energy_1d", 24), ("energy_1w", 7 * 24)):
+        earlier = series.select("meter_id", later(back), F.col("energy").alias(name), (~F.col("is_filled")).alias("_real"))
+        hours = hours.join(earlier, key, "left").withColumn("is_real", F.coalesce(F.col("is_real") & F.col("_real"), F.lit(False))).drop("_real")
+    return hours.withColumns({"hour": hour_of_day("hour_start"), "day_of_week": day_of_week("hour_start")})
+
+
+def forecast_next_day(hours: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """The hours to come in ``hours`` with their forecast; NULL where an earlier hour is missing or no model could be fitted."""
+    coming = hours.where(F.col("energy").isNull()).drop("energy", "is_real")
+    whole = F.col("energy_1d").isNotNull() & F.col("energy_1w").isNotNull()
+    if model is None:
+        return coming.withColumn("prediction", F.lit(None).cast("double"))
+    short = coming.where(~whole).withColumn("prediction", F.lit(None).cast("double"))
+    return models.predict(model, coming.where(whole), coming.columns).unionByName(short)
+
+
 def time_until_share(rows: DataFrame, share: tuple[int, int] = (4, 5), ts: str = "ts") -> datetime | None:
     """The least time with at least ``share`` of all rows at or before it; None without rows.
 

@@ -23,7 +23,7 @@ from loadcast.operators.scenarios import append_category_rows as append_rows
 from loadcast.operators.scenarios import category_table, null_pad as pad
 from loadcast.operators.scenarios import perturb_columns as perturb
 from loadcast.plans import features as feature_plan
-from loadcast.plans import forecast, quality, reports, scoring, stages, training
+from loadcast.plans import drift, forecast, quality, reports, scoring, stages, training
 from loadcast.plans.clean import CLEAN_ROWS_CTE, sigma_filter_until_stable, stage_counts_frame
 from loadcast.plans.features import FEATURE_ROWS_CTE
 from loadcast.plans.stages import (
@@ -432,6 +432,16 @@ def weather_normalised_consumption(spark: SparkSession, data_dir: str) -> DataFr
     return reports.weather_normalised_consumption(clean_table(spark, data_dir), read_buildings(spark, data_dir))
 
 
+def consumption_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter, the day on which its consumption, weather aside, most clearly moved to another level."""
+    return reports.consumption_level_shifts(clean_table(spark, data_dir))
+
+
+def clean_with_filled_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean both feeds, with missing weather filled in from the same building's readings around that time."""
+    return stages.filled_weather_table(spark, data_dir)
+
+
 # -- models -------------------------------------------------------------------------
 
 
@@ -498,6 +508,14 @@ def forecast_next_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_next_reading(clean_table(spark, data_dir), model).select(*columns)
 
 
+def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hourly meter's energy in the 24 hours after its last reading, forecast from the day and the week before."""
+    series = complete_hourly_series(spark, data_dir)
+    hours = stages.table_stage(spark, data_dir, "day_ahead_hours", lambda: forecast.day_ahead_hours(series))
+    model = stages.day_ahead_model(spark, data_dir, hours)
+    return forecast.forecast_next_day(hours, model).select("meter_id", "hour_start", *forecast.DAY_AHEAD_INPUTS, "prediction")
+
+
 def model_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each saved model's test error rises when the values of one input are exchanged among the rows."""
     result = training_result(spark, data_dir)
@@ -574,6 +592,11 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_requests(read_scoring_requests(spark, data_dir), base, seasonal)
 
 
+def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and input, how far the values that clients send have moved from the feature rows."""
+    return drift.scoring_input_drift(read_scoring_requests(spark, data_dir), feature_table(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the queries above whose plans live in this module.
 

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from loadcast.plans.clean import CleanResult, run_clean
 from loadcast.plans.features import build_features
-from loadcast.operators.models import TreeParams
-from loadcast.plans.forecast import time_until_share
+from loadcast.operators.models import TreeParams, base_pipeline
+from loadcast.plans.forecast import DAY_AHEAD_INPUTS, time_until_share
 from loadcast.plans.training import TrainingResult, fit, stored_training, train_and_evaluate, training_rows
+from loadcast.plans.weather_fill import clean_with_filled_weather
+from loadcast.sources.feeds import raw_readings
 from loadcast.sources.tables import save_model, write_table
 from loadcast.workspace import workspace_for
 
@@ -73,6 +75,17 @@ def table_stage(spark: SparkSession, data_dir: str, name: str, build: Callable[[
     )
 
 
+def filled_weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings with missing weather filled in."""
+    return _stage(
+        spark,
+        data_dir,
+        "clean_filled_weather",
+        lambda folder: clean_with_filled_weather(raw_readings(spark, data_dir), folder),
+        lambda folder, _: spark.read.parquet(f"{folder}/clean_filled_weather"),
+    )
+
+
 def feature_table(spark: SparkSession, data_dir: str, renew: bool = False) -> DataFrame:
     return table_stage(spark, data_dir, "features", lambda: build_features(clean_table(spark, data_dir)), renew)
 
@@ -107,6 +120,19 @@ def leak_free_training_result(spark: SparkSession, data_dir: str) -> TrainingRes
     return _training(spark, data_dir, "training_leak_free", leak_free_feature_table(spark, data_dir), ("v1",))
 
 
+def day_ahead_model(spark: SparkSession, data_dir: str, hours: DataFrame) -> PipelineModel | None:
+    """A model of each hour's energy from the same hour a day and a week before; None without complete hours to fit on."""
+
+    def write(folder: str) -> bool:
+        rows = training_rows(hours.where("is_real"), key=["meter_id", "hour_start"])
+        if found := not rows.isEmpty():
+            save_model(base_pipeline(inputs=DAY_AHEAD_INPUTS).fit(rows), f"{folder}/model")
+        rows.unpersist()
+        return found
+
+    return _stage(spark, data_dir, "training_day_ahead", write, lambda folder, found: PipelineModel.load(f"{folder}/model") if found else None)
+
+
 def backtest_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, datetime] | None:
     """A leak-free base model of the earlier four fifths of the readings, and the time they end; None without later ones."""
     features = leak_free_feature_table(spark, data_dir)

@@ -12,6 +12,7 @@ and test error does not measure forecasting skill; the leak-free variant
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -43,17 +44,18 @@ def with_split(features: DataFrame, train_fraction: float = 0.8, seed: int = 42)
     return features.withColumn("is_train", split_flag(train_fraction, seed))
 
 
-def training_rows(train: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+def training_rows(train: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION, key: list[str] = LINE_KEY) -> DataFrame:
     """Training rows in a layout fixed by their number and their key.
 
     The fitted trees depend on how rows are spread, so the number of
     partitions follows from the rows alone: the same rows give the same model
-    on any cluster, and partitions stay small however many rows there are.
-    Hash partitioning by the line key and sorting within partitions makes the
+    on any cluster. From about 40 million rows on, partitions grow with the root of
+    that number, so that their count does too. Hash partitioning by the line key and sorting within partitions makes the
     layout independent of how the feature files were written.
     """
-    n = max(1, -(-train.count() // rows_per_partition))
-    return train.repartition(n, *LINE_KEY).sortWithinPartitions(*LINE_KEY).persist()
+    rows = train.count()
+    n = max(1, -(-rows // max(rows_per_partition, 4 * math.isqrt(rows))))
+    return train.repartition(n, *key).sortWithinPartitions(*key).persist()
 
 
 def fit(version: str, train: DataFrame, params: models.TreeParams) -> PipelineModel:

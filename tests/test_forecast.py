@@ -168,3 +168,27 @@ def test_predictions_need_known_seasons(spark, sf001):
     rows = stages.feature_table(spark, sf001).limit(3).withColumn("season", F.lit("monsoon"))
     with pytest.raises(Exception, match="monsoon|nseen"):
         forecast.score_features(rows, model["v1"], models.set_unseen_labels(model["v2"], "error")).collect()
+
+
+def test_day_ahead_hours_look_back_by_time(spark):
+    series = [(1, hour(h), float(h), h == 30, 0) for h in range(200)] + [(2, hour(h), 1.0, False, 0) for h in range(3)]
+    series = spark.createDataFrame(series, "meter_id long, hour_start timestamp_ntz, energy double, is_filled boolean, gap_hours long")
+    rows = {(r["meter_id"], r["hour_start"]): r for r in forecast.day_ahead_hours(series).collect()}
+    assert len(rows) == 200 + 24 + 3 + 24
+    for h in range(224):
+        r = rows[1, hour(h)]
+        assert r["energy_1d"] == (h - 24 if h >= 24 else None) and r["energy_1w"] == (h - 168 if h >= 168 else None)
+        assert r["is_real"] == (168 <= h < 200 and h != 198) and r["hour"] == hour(h).hour
+        assert r["day_of_week"] == hour(h).isoweekday() % 7 + 1 and (r["energy"] is None) == (h >= 200)
+
+
+def test_next_day_forecast_covers_every_hourly_meter(spark, sf001):
+    got = q.forecast_next_day(spark, sf001).collect()
+    last = {r[0]: r[1] for r in q.complete_hourly_series(spark, sf001).groupBy("meter_id").agg(F.max("hour_start")).collect()}
+    assert {(r["meter_id"], r["hour_start"]) for r in got} == {(m, at + timedelta(hours=h)) for m, at in last.items() for h in range(1, 25)}
+    assert len(got) == 24 * len(last)
+    assert all((r["prediction"] is None) == (r["energy_1d"] is None or r["energy_1w"] is None) for r in got)
+    scored = [r for r in got if r["prediction"] is not None]
+    assert len(scored) >= 100
+    rmse = math.sqrt(statistics.fmean((r["prediction"] - r["energy_1w"]) ** 2 for r in scored))
+    assert rmse < statistics.pstdev(r["energy_1w"] for r in scored)
