@@ -23,7 +23,7 @@ from loadcast.operators.scenarios import append_category_rows as append_rows
 from loadcast.operators.scenarios import category_table, null_pad as pad
 from loadcast.operators.scenarios import perturb_columns as perturb
 from loadcast.plans import features as feature_plan
-from loadcast.plans import drift, forecast, quality, reports, scoring, stages, training
+from loadcast.plans import drift, forecast, load_shapes, quality, reports, scoring, stages, training
 from loadcast.plans.clean import CLEAN_ROWS_CTE, sigma_filter_until_stable, stage_counts_frame
 from loadcast.plans.features import FEATURE_ROWS_CTE
 from loadcast.plans.stages import (
@@ -437,6 +437,11 @@ def consumption_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.consumption_level_shifts(clean_table(spark, data_dir))
 
 
+def meter_load_shape_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly meters in groups that use energy at the same times of day and week."""
+    return load_shapes.shape_groups(load_shapes.load_shapes(clean_table(spark, data_dir)).checkpoint())
+
+
 def clean_with_filled_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean both feeds, with missing weather filled in from the same building's readings around that time."""
     return stages.filled_weather_table(spark, data_dir)
