@@ -513,6 +513,11 @@ def forecast_next_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_next_reading(clean_table(spark, data_dir), model).select(*columns)
 
 
+def choose_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare four regression models on leak-free inputs and save the one with the least validation error."""
+    return stages.model_choice(spark, data_dir)
+
+
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hourly meter's energy in the 24 hours after its last reading, forecast from the day and the week before."""
     series = complete_hourly_series(spark, data_dir)

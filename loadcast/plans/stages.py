@@ -21,6 +21,7 @@ from loadcast.plans.clean import CleanResult, run_clean
 from loadcast.plans.features import build_features
 from loadcast.operators.models import TreeParams, base_pipeline
 from loadcast.plans.forecast import DAY_AHEAD_INPUTS, time_until_share
+from loadcast.plans.model_choice import choose_model
 from loadcast.plans.training import TrainingResult, fit, stored_training, train_and_evaluate, training_rows
 from loadcast.plans.weather_fill import clean_with_filled_weather
 from loadcast.sources.feeds import raw_readings
@@ -120,6 +121,14 @@ def leak_free_training_result(spark: SparkSession, data_dir: str) -> TrainingRes
     return _training(spark, data_dir, "training_leak_free", leak_free_feature_table(spark, data_dir), ("v1",))
 
 
+def model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of the choice among several models, the best of which is kept beside it."""
+    features = leak_free_feature_table(spark, data_dir)
+    return _stage(
+        spark, data_dir, "training_choice", lambda folder: choose_model(features, folder), lambda folder, _: spark.read.parquet(f"{folder}/report")
+    )
+
+
 def day_ahead_model(spark: SparkSession, data_dir: str, hours: DataFrame) -> PipelineModel | None:
     """A model of each hour's energy from the same hour a day and a week before; None without complete hours to fit on."""
 
