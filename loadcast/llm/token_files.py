@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 from dataclasses import dataclass
 from functools import cache
 
@@ -30,9 +31,10 @@ from pyspark.sql import functions as F
 from loadcast.llm.storage import new_folder, stored
 
 MAX_BITS = 18
-BLOCK_IDS = 1 << 16
+BLOCK_IDS = 1 << 18
 OFFSET_EVERY = 128
 FILE_IDS = 1 << 22
+_COUNTED_TOGETHER = 64
 _CACHED_WORDS = 600_000
 _CACHED_RUNS = 1_200_000
 _BLOCKS = "part int, start long, keys array<long>, lengths array<int>, bits binary, offsets binary"
@@ -42,6 +44,8 @@ _ODD_SPACE = re.compile(r" \s")
 #: Within a word, letters and other signs are apart, but for apostrophes and white space of several signs.
 _RUNS = re.compile(r"[^\W\d_]+|[\W\d_]+")
 _JOINED = re.compile(r"['\s]\s|'")
+#: Most words that aren't letters only end with one of these.
+_MARKS = frozenset(".,;:!?)")
 
 
 class _Kept(dict):
@@ -76,6 +80,7 @@ class Encoder:
         added = [re.escape(t["content"]) for t in parts["added_tokens"]]
         self.added = re.compile("|".join(added) or r"(?!)")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelled = _Kept(lambda code: spell(chr(code))[0][0], 1 << 21)
         self.model = self.tokenizer.model
@@ -89,10 +94,14 @@ class Encoder:
         """The ids of a run; letters are one unit to the tokenizer and go straight to its merges."""
         if not run.lstrip(" ").isalpha():
             return self.whole(run)
-        return np.array([t.id for t in self.model.tokenize(run.translate(self.spelled))], dtype=self.dtype).tobytes()
+        return array(self.code, [t.id for t in self.model.tokenize(run.translate(self.spelled))]).tobytes()
 
     def _word(self, word: str) -> bytes:
         """The ids of a word and the space before it."""
+        if word.isalpha():
+            return self.runs[" " + word]
+        if word[-1:] in _MARKS and word[:-1].isalpha():
+            return self.runs[" " + word[:-1]] + self.runs[word[-1]]
         if not word or _JOINED.search(word):
             return self.whole(" " + word)
         first, *more = _RUNS.findall(word)
@@ -150,21 +159,25 @@ class Codebook:
         starts = np.cumsum(spans) - spans
         self.codes = np.zeros(len(self.lengths), dtype=np.uint64)
         self.codes[order] = starts // spans
+        #: For every row of bits the symbol that it begins with, and the length of its code in the highest byte.
         self.symbols = np.zeros(1 << self.bits, dtype=np.uint32)
-        self.symbols[: spans.sum()] = np.repeat(order, spans)
+        self.symbols[: spans.sum()] = np.repeat(order | self.lengths[order].astype(np.int64) << 24, spans)
 
     def coded(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The bits of ``ids`` and the offset of every 128th."""
-        lengths, codes = self.lengths[ids].astype(np.int64), self.codes[ids]
-        starts = np.cumsum(lengths) - lengths
+        lengths, codes = self.lengths[ids], self.codes[ids]
+        starts = np.cumsum(lengths, dtype=np.int64) - lengths
         word, room = starts >> 6, 64 - (starts & 63) - lengths
         out = np.zeros(int(starts[-1] + lengths[-1]) // 64 + 2, dtype=np.uint64)
-        placed = np.where(room >= 0, codes << np.maximum(room, 0).astype(np.uint64), codes >> np.maximum(-room, 0).astype(np.uint64))
+        over = np.flatnonzero(room < 0)
+        beyond = (-room[over]).astype(np.uint64)
+        room[over] = 0
+        placed = codes << room.view(np.uint64)
+        placed[over] >>= beyond
         # Codes are shorter than a word, so a code starts in every word but perhaps the last.
-        firsts = np.nonzero(np.diff(word, prepend=-1))[0]
+        firsts = np.append(0, np.flatnonzero(word[1:] != word[:-1]) + 1)
         out[: len(firsts)] = np.bitwise_or.reduceat(placed, firsts)
-        over = room < 0
-        out[word[over] + 1] |= codes[over] << (64 + room[over]).astype(np.uint64)
+        out[word[over] + 1] |= codes[over] << (np.uint64(64) - beyond)
         return out.astype(">u8").tobytes(), starts[::OFFSET_EVERY].astype("<u4")
 
     def decoded(self, bits: bytes, offsets: np.ndarray, n: int) -> np.ndarray:
@@ -176,16 +189,17 @@ class Codebook:
         for step in range(OFFSET_EVERY):
             window = (ahead[np.minimum(at >> 3, last)] << (at & 7).astype(np.uint32)) >> np.uint32(32 - self.bits)
             out[step] = self.symbols[window]
-            at += self.lengths[out[step]]
-        return out.T.reshape(-1)[:n]
+            at += out[step] >> 24
+        return (out.T.reshape(-1)[:n]) & np.uint32(0xFFFFFF)
 
 
 def _counted(ids: DataFrame, dtype: str, vocabulary: int) -> np.ndarray:
     def count(batches):
         total = np.zeros(vocabulary, dtype=np.int64)
         for batch in batches:
-            for x in batch["ids"]:
-                total += np.bincount(np.frombuffer(x, dtype=dtype), minlength=vocabulary)
+            for i in range(0, len(batch), _COUNTED_TOGETHER):
+                joined = b"".join(batch["ids"].iloc[i : i + _COUNTED_TOGETHER])
+                total += np.bincount(np.frombuffer(joined, dtype=dtype), minlength=vocabulary)
         yield pd.DataFrame({"id": np.nonzero(total)[0], "n": total[total > 0]})
 
     found = ids.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
