@@ -1,8 +1,8 @@
 """Date-partitioned Parquet tables that micro-batches update and can be replayed into.
 
-A batch first writes its own contribution, partitioned by day and batch id.
-The days it touches are then rebuilt from the contributions of all batches
-and replace those days of the published table. Nothing is read from the
+A batch first writes its own contribution to one folder, in order of days, so that
+a later read skips the parts of other days. The days it touches are then rebuilt
+from the contributions of all batches and replace those days of the published table. Nothing is read from the
 table being replaced, so a replay after a failure at any point, even between
 the removal of a day and its replacement, gives the same result. A batch costs
 the size of the days it touches, not of the table.
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BATCH = "_batch_id"
+LARGE_DAY = 5_000_000
+#: Writers that share a large day.
+_WRITERS = 32
+_DAYS_A_TASK = 4
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str | None = None) -> None:
@@ -47,17 +51,21 @@ def merge_into_partitions(
     """Store a batch's ``contribution`` and rebuild the days of ``path`` that it touches.
 
     ``combine`` turns the contributions of all batches to some days into the
-    published rows of those days; both have the column ``partition``. A
-    rebalance hint lets adaptive execution split a very large day across
-    several writers and pack small days into few files.
+    published rows of those days; both have the column ``partition``. Each day
+    has one writer, but for days of more than ``LARGE_DAY`` rows, which several share.
     """
     spark = contribution.sparkSession
     schema = T.StructType([*contribution.schema.fields, T.StructField(_BATCH, T.LongType())])
     marked = contribution.withColumn(_BATCH, F.lit(batch_id).cast("long"))
-    _replace_partitions(marked, contributions_path, partition, _BATCH)
+    _replace_partitions(marked.sortWithinPartitions(partition), contributions_path, _BATCH)
     stored = read_table(spark, contributions_path, schema)
     # One value per day of the batch.
     days = [r[0] for r in stored.where(F.col(_BATCH) == batch_id).select(partition).distinct().collect()]
     if days:
-        rebuilt = combine(stored.where(F.col(partition).isin(days)).drop(_BATCH))
-        _replace_partitions(rebuilt.hint("rebalance", partition), path, partition)
+        touched = stored.where(F.col(partition).isin(days))
+        large = [r[0] for r in touched.groupBy(partition).count().where(F.col("count") > LARGE_DAY).collect()]
+        rebuilt = combine(touched.drop(_BATCH))
+        writer = F.when(F.col(partition).isin(large), F.pmod(F.xxhash64(*rebuilt.columns), F.lit(_WRITERS))) if large else F.lit(0)
+        # A set number of tasks, as writing many small days takes long however few rows they have.
+        tasks = max(spark.sparkContext.defaultParallelism, len(days) // _DAYS_A_TASK) + _WRITERS * len(large)
+        _replace_partitions(rebuilt.repartition(tasks, partition, writer), path, partition)

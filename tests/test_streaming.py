@@ -15,6 +15,7 @@ from loadcast.plans.stages import distinct_table
 from loadcast.schema import CLEAN_COLUMNS, READING_SCHEMA
 from loadcast.streaming import jobs
 from loadcast.streaming import late_rows as late
+from loadcast.streaming import merge
 from loadcast.streaming.clean_stream import (
     CLEAN_STREAM_SCHEMA,
     FeedSource,
@@ -169,6 +170,20 @@ def test_upsert_replays_without_change_and_keeps_newest(spark):
     assert apply(older, 1, os.path.join(root, "lost")) == first
 
 
+def test_batches_write_one_folder_and_large_days_have_several_writers(spark, monkeypatch, tmp_path):
+    """Made-up readings of two days; the first has more rows than one writer takes."""
+    monkeypatch.setattr(merge, "LARGE_DAY", 100)
+    parts, path = f"{tmp_path}/parts", f"{tmp_path}/table"
+    rows = spark.range(220).selectExpr("id", "date_add(DATE'2024-03-01', int(id >= 200)) AS day")
+    for batch_id in (0, 0, 1):
+        merge_into_partitions(rows, batch_id, parts, path, "day", lambda found: found.distinct())
+    assert sorted(f for f in os.listdir(parts) if f.startswith("_batch_id")) == ["_batch_id=0", "_batch_id=1"]
+    assert all(f.endswith((".parquet", ".crc")) for f in os.listdir(f"{parts}/_batch_id=0"))
+    files = {day: sum(f.endswith(".parquet") for f in os.listdir(f"{path}/day={day}")) for day in ("2024-03-01", "2024-03-02")}
+    assert files["2024-03-01"] > 1 and files["2024-03-02"] == 1
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == list(range(220))
+
+
 def test_hourly_totals_do_not_depend_on_batching(spark, sf001):
     """One file per batch, and one batch applied twice, give the totals of a single pass."""
     rows = distinct_table(spark, sf001).withColumn("reading_date", F.to_date("ts"))
