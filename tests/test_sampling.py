@@ -75,5 +75,5 @@ def test_preview_is_small_and_repeatable(spark, sf01):
 def test_preview_caps_columns(spark):
     df = spark.createDataFrame([("f", i, 1.0) for i in range(30)], "file_name string, line_no int, x double")
     out = preview_sample(df, "x", 11, fraction=1.0)
-    assert out.count() == 30 or out.count() == 50 or out.count() <= 50
+    assert out.count() == 30
     assert set(out.columns) == {"file_name", "line_no", "x"}
