@@ -41,6 +41,8 @@ _WORDS_AT_ONCE = 500_000
 _KNOWN_AT_ONCE = 200_000
 _ROWS_AT_ONCE = 100_000
 _MOST_BITS = 1 << 28
+#: So many numbers of 64 bits travel as one block of the bitmap.
+_BLOCK = 1 << 13
 #: No text in UTF-8 has this byte.
 _BREAK = b"\xff"
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
@@ -182,16 +184,32 @@ def _phrase_counts(size: int, bits: np.ndarray):
     return counts
 
 
+def bitmap_blocks(phrases: DataFrame, bits: int) -> DataFrame:
+    """A bitmap of the phrases' hashes in blocks of 64 KB; blocks without any are left out."""
+    at = F.pmod(F.xxhash64("phrase"), F.lit(bits))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
+    found = phrases.select(F.floor(at / 64).alias("at"), bit.alias("bit")).groupBy("at").agg(F.bit_or("bit").alias("bits"))
+
+    def packed(found: pd.DataFrame) -> pd.DataFrame:
+        out = np.zeros(_BLOCK, dtype=np.int64)
+        out[found["at"] % _BLOCK] = found["bits"]
+        return pd.DataFrame({"block": found["block"][:1], "bits": [out.tobytes()]})
+
+    return found.withColumn("block", F.floor(F.col("at") / _BLOCK)).groupBy("block").applyInPandas(packed, "block long, bits binary")
+
+
 def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """A bitmap of the phrases' hashes, of at most 32 MB; frequent phrases share bits only by chance."""
+    """A bitmap of the phrases' hashes, of at most 32 MB; frequent phrases share bits only by chance.
+
+    It reaches the driver as at most 512 blocks, not as a row for each of up to four million numbers.
+    """
     bits = 1 << 12
     while bits < min(16 * phrases.count(), _MOST_BITS):
         bits *= 2
-    at = F.pmod(F.xxhash64("phrase"), F.lit(bits))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
-    found = phrases.select(F.floor(at / 64).alias("at"), bit.alias("bit")).groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
     out = np.zeros(bits // 64, dtype=np.uint64)
-    out[found["at"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    for block, packed in bitmap_blocks(phrases, bits).collect():
+        part = out[block * _BLOCK : (block + 1) * _BLOCK]
+        part[:] = np.frombuffer(packed, dtype=np.uint64)[: len(part)]
     return out
 
 

@@ -74,3 +74,11 @@ def test_scores_of_huge_counts_are_exact(spark):
     totals = spark.createDataFrame([("en", 9 * big)], "lang string, n long")
     got = phrases.ranked(found, totals).collect()
     assert [tuple(r) for r in got] == [("en", 1, "a b", big - 5, big, big - 2, 9 * big, 10**6 * (big - 5) ** 2 // (big * (big - 2)))]
+
+
+def test_bitmap_reaches_the_driver_in_few_blocks(spark):
+    words = spark.range(60_000).selectExpr("concat('word', id) AS phrase")
+    assert phrases.bitmap_blocks(words, 1 << 20).count() == 2
+    frequent = phrases._Frequent(phrases._bitmap(words))
+    assert all(frequent.has(b"word%d" % i) for i in range(60_000))
+    assert sum(frequent.has(b"other%d" % i) for i in range(10_000)) < 1_000
