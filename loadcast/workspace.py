@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from loadcast.schema import FEED_TABLES
 
 #: Part of what a stored stage is found by; raise it when stages are built in another way.
-STAGES_VERSION = 1
+STAGES_VERSION = 2
 _RECORD = "stage string, feeds string, folder string, about string, published_at timestamp_ntz"
 
 
