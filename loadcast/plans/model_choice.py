@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.keyed_random import keyed_uniform
 from loadcast.operators import models
-from loadcast.plans.training import training_rows, with_split
-from loadcast.schema import LINE_KEY
+from loadcast.plans.training import fit_pipeline, training_rows, with_split
+from loadcast.schema import LINE_KEY, MODEL_INPUTS
 from loadcast.sources.tables import save_model, write_table
 
 REPORT = "model_name string, n_fit bigint, n_validation bigint, validation_rmse double, is_chosen boolean, test_rmse double"
@@ -40,15 +40,15 @@ def choose_model(features: DataFrame, folder: str, params: models.TreeParams = m
     Equal errors go to the first name in the alphabet.
     """
     split = with_split(features).withColumn("_judges", keyed_uniform(seed, "validation", LINE_KEY) < 0.2)
-    train = split.where("is_train")
+    train = split.where("is_train").select(*LINE_KEY, *MODEL_INPUTS, "energy", "_judges")
     fitted_on = training_rows(train.where("NOT _judges"))
     pipelines, n_fit = candidates(params), fitted_on.count()
-    errors = {name: _error(pipeline.fit(fitted_on), train.where("_judges")) for name, pipeline in pipelines.items()}
+    errors = {name: _error(fit_pipeline(pipeline, fitted_on), train.where("_judges")) for name, pipeline in pipelines.items()}
     fitted_on.unpersist()
 
     chosen = min(errors, key=lambda name: (errors[name][1] or 0.0, name))
     rows = training_rows(train)
-    model = pipelines[chosen].fit(rows)
+    model = fit_pipeline(pipelines[chosen], rows)
     rows.unpersist()
     save_model(model, f"{folder}/model")
     test_rmse = _error(model, split.where("NOT is_train"))[1]
