@@ -22,7 +22,7 @@ from loadcast.plans.features import build_features
 from loadcast.operators.models import TreeParams, base_pipeline
 from loadcast.plans.forecast import DAY_AHEAD_INPUTS, time_until_share
 from loadcast.plans.model_choice import choose_model
-from loadcast.plans.training import TrainingResult, fit, stored_training, train_and_evaluate, training_rows
+from loadcast.plans.training import TrainingResult, fit, fit_pipeline, stored_training, train_and_evaluate, training_rows
 from loadcast.plans.weather_fill import clean_with_filled_weather
 from loadcast.sources.feeds import raw_readings
 from loadcast.sources.tables import save_model, write_table
@@ -133,9 +133,10 @@ def day_ahead_model(spark: SparkSession, data_dir: str, hours: DataFrame) -> Pip
     """A model of each hour's energy from the same hour a day and a week before; None without complete hours to fit on."""
 
     def write(folder: str) -> bool:
-        rows = training_rows(hours.where("is_real"), key=["meter_id", "hour_start"])
+        key = ["meter_id", "hour_start"]
+        rows = training_rows(hours.where("is_real"), key=key)
         if found := not rows.isEmpty():
-            save_model(base_pipeline(inputs=DAY_AHEAD_INPUTS).fit(rows), f"{folder}/model")
+            save_model(fit_pipeline(base_pipeline(inputs=DAY_AHEAD_INPUTS), rows, key), f"{folder}/model")
         rows.unpersist()
         return found
 
