@@ -24,6 +24,7 @@ from loadcast.plans.forecast import DAY_AHEAD_INPUTS, time_until_share
 from loadcast.plans.model_choice import choose_model
 from loadcast.plans.training import TrainingResult, fit, fit_pipeline, stored_training, train_and_evaluate, training_rows
 from loadcast.plans.weather_fill import clean_with_filled_weather
+from loadcast.schema import LINE_KEY, MODEL_INPUTS
 from loadcast.sources.feeds import raw_readings
 from loadcast.sources.tables import save_model, write_table
 from loadcast.workspace import workspace_for
@@ -152,7 +153,7 @@ def backtest_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, d
         end = F.lit(until).cast("timestamp_ntz")
         if until is None or features.where(F.col("ts") > end).isEmpty():
             return None
-        rows = training_rows(features.where(F.col("ts") <= end))
+        rows = training_rows(features.where(F.col("ts") <= end).select(*LINE_KEY, *MODEL_INPUTS, "energy"))
         save_model(fit("v1", rows, TreeParams()), f"{folder}/model")
         rows.unpersist()
         return until.isoformat()
