@@ -30,12 +30,14 @@ from loadcast.operators.cleaning import (
     sigma_filter_sequential,
     with_parsed_time,
 )
-from loadcast.schema import CLEAN_COLUMNS, FEED_TABLES, MEASURES, REQUIRED_VALUES
+from loadcast.schema import CLEAN_COLUMNS, FEED_TABLES, LINE_KEY, MEASURES, REQUIRED_VALUES
 from loadcast.sources.csv_exports import read_csv_feeds
 from loadcast.sources.feeds import check_feed_schema, raw_readings, read_table
 from loadcast.sources.tables import write_and_reload
 
 STAGES = ["raw", "complete", "distinct", "outliers_removed"]
+#: About so many rows are compared by one task when copies are dropped.
+ROWS_PER_PART = 500_000
 
 
 def parsed_readings(raw: DataFrame, extra_measures: tuple[str, ...] = ()) -> DataFrame:
@@ -47,6 +49,17 @@ def complete_readings(parsed: DataFrame, extra_measures: tuple[str, ...] = ()) -
     return parsed.filter(complete_predicate(parsed, ["ts", *REQUIRED_VALUES, *extra_measures]))
 
 
+def counted_copies(rows: DataFrame, about: int) -> DataFrame:
+    """The different rows, with their number of ``_copies``; ``about`` is how many rows there are at most.
+
+    Few rows are copies, so looking for them within each task that reads a feed finds little and holds nearly all
+    its rows in memory. Many rows are dealt out by line first, and compared in parts of bounded size.
+    """
+    parts = -(-about // ROWS_PER_PART)
+    dealt = rows.repartition(parts, *LINE_KEY) if parts > rows.sparkSession.sparkContext.defaultParallelism else rows
+    return dealt.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 @dataclass
 class CleanResult:
     clean: DataFrame
@@ -93,7 +106,8 @@ def clean_feeds(
 ) -> CleanResult:
     """Clean stacked readings that have the declared columns and ``extra_measures``."""
     parsed = parsed_readings(raw, extra_measures)
-    copies = complete_readings(parsed, extra_measures).groupBy(*parsed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    n_raw = raw.count()
+    copies = counted_copies(complete_readings(parsed, extra_measures), n_raw)
     distinct_rows = Observation("cleaning_distinct")
     observed = copies.observe(
         distinct_rows, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_copies"), F.lit(0)).alias("complete")
@@ -103,7 +117,7 @@ def clean_feeds(
     kept = Observation("cleaning_kept")
     clean = write_and_reload(filtered.observe(kept, F.count(F.lit(1)).alias("n")), clean_path)
     counts = {
-        "raw": raw.count(),
+        "raw": n_raw,
         "complete": distinct_rows.get["complete"],
         "distinct": distinct_rows.get["n"],
         "outliers_removed": kept.get["n"],

@@ -71,3 +71,14 @@ def test_stage_counts_match_sql(spark, sf01):
     assert_same_rows(counts, duck(sf01), clean_plan.CLEANING_STAGE_COUNTS_SQL)
     values = [r.n_rows for r in counts.orderBy("stage_order").collect()]
     assert values == sorted(values, reverse=True)
+
+
+def test_many_rows_are_dealt_out_before_copies_are_looked_for(spark, monkeypatch):
+    lines = "concat(id % 70 % 2, '.csv') AS file_name", "CAST(id % 70 AS int) AS line_no", "CAST(id % 7 AS double) AS energy"
+    rows = spark.range(100).selectExpr(*lines)
+    monkeypatch.setattr(clean_plan, "ROWS_PER_PART", 10)
+    copies = clean_plan.counted_copies(rows, 100)
+    below_exchange = copies._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(file_name")[1]
+    assert "HashAggregate" not in below_exchange
+    found = {(r.line_no, r.energy): r._copies for r in copies.collect()}
+    assert found == {(i, float(i % 7)): 2 if i < 30 else 1 for i in range(70)}
