@@ -34,6 +34,7 @@ from loadcast.plans.stages import (
     leak_free_training_result,
     saved_model_path,
     training_result,
+    version_result,
 )
 from loadcast.schema import (
     CLEAN_COLUMNS,
@@ -457,13 +458,13 @@ def train_evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_base_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the base model; its predictions on the test rows."""
-    pred = training_result(spark, data_dir).test_predictions["v1"]
+    pred = version_result(spark, data_dir, "v1").test_predictions["v1"]
     return pred.select(*LINE_KEY, "energy", "prediction")
 
 
 def fit_seasonal_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the seasonal model; its predictions on the test rows."""
-    pred = training_result(spark, data_dir).test_predictions["v2"]
+    pred = version_result(spark, data_dir, "v2").test_predictions["v2"]
     return pred.select(*LINE_KEY, "season", "energy", "prediction")
 
 
@@ -481,7 +482,7 @@ def error_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the base model to a fresh folder, load it back, and score the test rows with
     both copies."""
-    result = training_result(spark, data_dir)
+    result = version_result(spark, data_dir, "v1")
     test = result.split.filter(~F.col("is_train"))
     path = workspace_for(spark, data_dir).fresh("model_save_reload")
     return training.save_and_reload(spark, result.models["v1"], path, test)
@@ -543,7 +544,8 @@ def score_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Tables and models come from the store of stages; only what it lacks is built first.
     """
     features = feature_table(spark, data_dir)
-    base, seasonal = (PipelineModel.load(saved_model_path(spark, data_dir, v)) for v in ("v1", "v2"))
+    paths = training_result(spark, data_dir).model_paths
+    base, seasonal = (PipelineModel.load(paths[v]) for v in ("v1", "v2"))
     return stages.table_stage(spark, data_dir, "predictions", lambda: forecast.score_features(features, base, seasonal), renew=True)
 
 
@@ -597,8 +599,8 @@ def score_perturbed_seasonal(spark: SparkSession, data_dir: str, on_invalid: str
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate client requests and score each valid one with the saved model version it
     asks for."""
-    base = PipelineModel.load(saved_model_path(spark, data_dir, "v1"))
-    seasonal = PipelineModel.load(saved_model_path(spark, data_dir, "v2"))
+    paths = training_result(spark, data_dir).model_paths
+    base, seasonal = (PipelineModel.load(paths[v]) for v in ("v1", "v2"))
     return scoring.score_requests(read_scoring_requests(spark, data_dir), base, seasonal)
 
 

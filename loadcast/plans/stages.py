@@ -114,6 +114,14 @@ def training_result(spark: SparkSession, data_dir: str, renew: bool = False) ->
     return _training(spark, data_dir, "training", feature_table(spark, data_dir), ("v1", "v2"), renew)
 
 
+def version_result(spark: SparkSession, data_dir: str, version: str) -> TrainingResult:
+    """One saved model with its evaluation: out of both, if they have been fitted for these feeds, or else fitted alone."""
+    ws = workspace_for(spark, data_dir)
+    if "training" in ws.stages or ws.store.current("training", ws.feeds):
+        return training_result(spark, data_dir)
+    return _training(spark, data_dir, f"training_{version}", feature_table(spark, data_dir), (version,))
+
+
 def saved_model_path(spark: SparkSession, data_dir: str, version: str) -> str:
     return training_result(spark, data_dir).model_paths[version]
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.plans.stages import saved_model_path
+from loadcast.plans.stages import training_result
 from loadcast.sources.feeds import read_scoring_requests, table_path
 from loadcast.streaming import late_rows as late
 from loadcast.streaming import scoring as stream_scoring
@@ -86,13 +86,14 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ws.fresh("stream_predictions")
     schema = read_scoring_requests(spark, data_dir).schema
     source = landing_folder(spark, data_dir, "scoring_requests")
+    models = training_result(spark, data_dir).model_paths
     stream_scoring.start_request_scoring(
         spark,
         source.folder,
         source.pattern,
         schema,
-        saved_model_path(spark, data_dir, "v1"),
-        saved_model_path(spark, data_dir, "v2"),
+        models["v1"],
+        models["v2"],
         out,
         ws.fresh("checkpoint_scoring"),
     ).awaitTermination()

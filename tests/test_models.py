@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from loadcast import workspace
 from loadcast.operators import models
 from loadcast.plans import queries as q
 from loadcast.plans import training
@@ -76,6 +77,18 @@ def test_versions_are_fitted_side_by_side(spark, sf001, tmp_path, monkeypatch):
     assert [r.model_version for r in result.evaluation.orderBy("model_version").collect()] == ["v1", "v2"]
 
 
+def test_a_query_fits_only_the_model_that_it_uses(spark, sf001, tmp_path, monkeypatch):
+    fit, fitted = training.fit, []
+    monkeypatch.setattr(workspace, "_WORKSPACES", {})
+    monkeypatch.setattr(training, "fit", lambda version, rows, _: (fitted.append(version), fit(version, rows, models.TreeParams(trees=1)))[1])
+    spark.conf.set("spark.loadcast.store", str(tmp_path))
+    try:
+        assert all(f(spark, sf001).count() for f in (q.model_save_reload,))
+        assert fitted == ["v1"]
+    finally:
+        spark.conf.unset("spark.loadcast.store")
+
+
 def test_saved_models_shape(trained):
     v1 = PipelineModel.load(trained.model_paths["v1"])
     v2 = PipelineModel.load(trained.model_paths["v2"])
