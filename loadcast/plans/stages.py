@@ -123,7 +123,7 @@ def version_result(spark: SparkSession, data_dir: str, version: str) -> Training
 
 
 def saved_model_path(spark: SparkSession, data_dir: str, version: str) -> str:
-    return training_result(spark, data_dir).model_paths[version]
+    return version_result(spark, data_dir, version).model_paths[version]
 
 
 def leak_free_training_result(spark: SparkSession, data_dir: str) -> TrainingResult:
