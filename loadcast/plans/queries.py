@@ -471,7 +471,7 @@ def fit_seasonal_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season on the test rows: mean actual and mean predicted energy of the seasonal
     model."""
-    return training.seasonal_actual_vs_predicted(training_result(spark, data_dir).test_predictions["v2"])
+    return training.seasonal_actual_vs_predicted(version_result(spark, data_dir, "v2").test_predictions["v2"])
 
 
 def error_by_building(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def test_a_query_fits_only_the_model_that_it_uses(spark, sf001, tmp_path, monkey
     try:
         assert all(f(spark, sf001).count() for f in (q.model_save_reload, q.score_perturbed_base))
         assert fitted == ["v1"]
-        assert all(f(spark, sf001).count() for f in (q.score_perturbed_seasonal,))
+        assert all(f(spark, sf001).count() for f in (q.score_perturbed_seasonal, q.seasonal_actual_vs_predicted))
         assert fitted == ["v1", "v2"]
     finally:
         spark.conf.unset("spark.loadcast.store")
