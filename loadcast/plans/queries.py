@@ -476,7 +476,7 @@ def seasonal_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFram
 
 def error_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of the base model per building, to find where it predicts poorly."""
-    return training.error_by_building(training_result(spark, data_dir).test_predictions["v1"])
+    return training.error_by_building(version_result(spark, data_dir, "v1").test_predictions["v1"])
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:

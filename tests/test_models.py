@@ -83,7 +83,7 @@ def test_a_query_fits_only_the_model_that_it_uses(spark, sf001, tmp_path, monkey
     monkeypatch.setattr(training, "fit", lambda version, rows, _: (fitted.append(version), fit(version, rows, models.TreeParams(trees=1)))[1])
     spark.conf.set("spark.loadcast.store", str(tmp_path))
     try:
-        assert all(f(spark, sf001).count() for f in (q.model_save_reload, q.score_perturbed_base))
+        assert all(f(spark, sf001).count() for f in (q.model_save_reload, q.score_perturbed_base, q.error_by_building))
         assert fitted == ["v1"]
         assert all(f(spark, sf001).count() for f in (q.score_perturbed_seasonal, q.seasonal_actual_vs_predicted))
         assert fitted == ["v1", "v2"]
