@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 from loadcast.functions.timeparse import parse_reading_time
 from loadcast.schema import MEASURES, REQUIRED_VALUES
 
+#: About so many rows show where the outlier filters' bounds will lie.
+SAMPLED_ROWS = 20_000
+
 
 def with_parsed_time(df: DataFrame, text: str = "date", out: str = "ts") -> DataFrame:
     """Replace the time text by the parsed ``ts`` (NULL when unparseable)."""
@@ -81,38 +84,6 @@ class SigmaStep:
     rows: int | None = None
 
 
-def sigma_step(df: DataFrame, column: str, k: float = 3.0) -> tuple[DataFrame, SigmaStep]:
-    """One sigma filter step: moments and row count in one aggregation, then
-    the literal range predicate (no-op when the deviation is NULL or 0)."""
-    row = df.agg(F.avg(column).alias("m"), F.stddev_samp(column).alias("s"), F.count(F.lit(1)).alias("n")).first()
-    m, s = row["m"], row["s"]
-    step = SigmaStep(column, m, s, row["n"])
-    if s is None or s == 0:
-        return df, step
-    lo, hi = m - k * s, m + k * s
-    return df.filter((F.col(column) >= F.lit(lo)) & (F.col(column) <= F.lit(hi))), step
-
-
-def sigma_filter_sequential(
-    df: DataFrame, columns: list[str] | None = None, k: float = 3.0
-) -> tuple[DataFrame, list[SigmaStep]]:
-    """One pass of :func:`sigma_filter` per column, in order.
-
-    Each column's bounds come from the rows the earlier columns kept, so the
-    result depends on column order; computing all bounds at once is not the
-    same filter. ``df`` should be materialised (a written table or a
-    checkpoint): every step runs one aggregation over it with the earlier
-    predicates applied, reading only the columns involved.
-    """
-    columns = columns if columns is not None else MEASURES
-    steps = []
-    out = df
-    for c in columns:
-        out, step = sigma_step(out, c, k)
-        steps.append(step)
-    return out, steps
-
-
 @dataclass(frozen=True)
 class Spread:
     """How the values of one column lie: enough to merge two sets of rows exactly."""
@@ -130,6 +101,9 @@ class Spread:
             return None
         return 0.0 if self.least == self.greatest else math.sqrt(self.squares / (self.n - 1))
 
+    def reaches_out_of(self, lo: float, hi: float) -> bool:
+        return self.n > 0 and (self.least < lo or self.greatest > hi)
+
     def merged(self, other: Spread) -> Spread:
         if not self.n or not other.n:
             return self if self.n else other
@@ -144,11 +118,81 @@ class Spread:
 
 
 def column_spreads(df: DataFrame, columns: list[str]) -> dict[str, Spread]:
-    """The spread of each column, none of which has missing values, from one aggregation."""
-    measured = [f(c) for c in columns for f in (F.avg, F.var_pop, F.min, F.max)]
-    n, *values = df.agg(F.count(F.lit(1)), *measured).first()
-    quads = zip(*[iter(values)] * 4)
-    return {c: Spread(n, mean, n * var if n else None, lo, hi) for c, (mean, var, lo, hi) in zip(columns, quads)}
+    """The spread of each column's values, from one aggregation."""
+    measured = [f(c) for c in columns for f in (F.count, F.avg, F.var_pop, F.min, F.max)]
+    values = df.agg(*measured).first()
+    fives = zip(*[iter(values)] * 5)
+    return {c: Spread(n, mean, n * var if n else None, lo, hi) for c, (n, mean, var, lo, hi) in zip(columns, fives)}
+
+
+def inside(ranges: dict[str, tuple[float, float]]) -> Column:
+    """True when every column lies in its range; missing values don't."""
+    pred = F.lit(True)
+    for c, (lo, hi) in ranges.items():
+        pred = pred & F.col(c).between(F.lit(lo), F.lit(hi))
+    return F.coalesce(pred, F.lit(False))
+
+
+def likely_ranges(df: DataFrame, columns: list[str], k: float = 3.0, until_stable: bool = False) -> dict[str, tuple[float, float]]:
+    """Ranges somewhat narrower than those that the outlier filter will find, judged by about ``SAMPLED_ROWS`` rows.
+
+    How many rare, far outliers get into a sample is chance, so its outermost values are drawn in first.
+    """
+    sample = df.select(*columns).sample(min(1.0, SAMPLED_ROWS / max(df.count(), 1)), seed=42).toPandas().astype("float64")
+    ranges = {c: (-math.inf, math.inf) for c in columns}
+    before = None
+    while before is None or (until_stable and len(sample) < before):
+        before = len(sample)
+        for c in columns:
+            drawn_in = sample[c].clip(*sample[c].quantile([0.005, 0.995]))
+            mean, reach = drawn_in.mean(), k * drawn_in.std()
+            if reach > 0:
+                ranges[c] = float(mean - 0.9 * reach), float(mean + 0.9 * reach)
+                sample = sample[sample[c].between(mean - reach, mean + reach)]
+    return ranges
+
+
+def split_common(df: DataFrame, columns: list[str], ranges: dict[str, tuple[float, float]]) -> tuple[DataFrame, dict[str, Spread]]:
+    """The rows with a value outside ``ranges`` or missing, persisted, and the spreads of all others."""
+    common = inside(ranges)
+    return df.where(~common).select(*columns).persist(), column_spreads(df.where(common), columns)
+
+
+def sigma_filter_sequential(
+    df: DataFrame, columns: list[str] | None = None, k: float = 3.0
+) -> tuple[DataFrame, list[SigmaStep]]:
+    """One pass of :func:`sigma_filter` per column, in order.
+
+    Each column's bounds come from the rows the earlier columns kept, so the
+    result depends on column order; computing all bounds at once is not the
+    same filter. ``df`` should be materialised (a written table or a
+    checkpoint), since it is read several times.
+
+    Most rows are common ones, which no column removes. They are summed up once, and
+    the steps read the other rows only. Should a range leave out a common row after all, later
+    steps read all rows that are left.
+    """
+    columns = columns if columns is not None else MEASURES
+    steps: list[SigmaStep] = []
+    out = df
+    rows, common = split_common(df, columns, likely_ranges(df, columns, k))
+    try:
+        left = rows
+        for c in columns:
+            spread = column_spreads(left, [c])[c]
+            if common:
+                spread = spread.merged(common[c])
+            steps.append(SigmaStep(c, spread.mean, spread.stddev, spread.n))
+            if not spread.stddev:
+                continue
+            lo, hi = spread.mean - k * spread.stddev, spread.mean + k * spread.stddev
+            kept = (F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi))
+            out, left = out.filter(kept), left.filter(kept)
+            if common and common[c].reaches_out_of(lo, hi):
+                left, common = out.select(*columns), None
+        return out, steps
+    finally:
+        rows.unpersist()
 
 
 def sigma_filter_by_group(df: DataFrame, column: str, group: list[str], k: float = 3.0) -> DataFrame:

@@ -20,14 +20,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators.cleaning import (
     SigmaStep,
     column_spreads,
     complete_predicate,
+    inside,
+    likely_ranges,
     sigma_filter_sequential,
+    split_common,
     with_parsed_time,
 )
 from loadcast.schema import CLEAN_COLUMNS, FEED_TABLES, LINE_KEY, MEASURES, REQUIRED_VALUES
@@ -141,28 +144,19 @@ def sigma_filter_until_stable(
     see up to the first column whose range leaves out its least or greatest value. That column's
     range is applied, and the pass goes on after it.
 
-    From the second pass on, rows well inside every range are represented by their spread alone, and
-    passes read the outer rows only. Should a range ever reach the inner rows, they are read again.
+    Rows well inside every range are represented by their spread alone, and passes read the outer rows
+    only. A sample shows at first where the ranges will lie. Should a range ever reach the inner rows, they are read again.
     """
     measures = measures or MEASURES
     bounds: dict[str, tuple[float, float]] = {}
-
-    def inside(ranges: dict[str, tuple[float, float]]) -> Column:
-        pred = F.lit(True)
-        for c, (lo, hi) in ranges.items():
-            pred = pred & F.col(c).between(F.lit(lo), F.lit(hi))
-        return pred
-
-    rows = df.select(*measures).persist()
-    outer, inner = rows, None
+    outer, inner = split_common(df, measures, likely_ranges(df, measures, k, until_stable=True))
     passes, removed = 0, True
     try:
         while removed:
             passes, removed, i = passes + 1, False, 0
-            if bounds and inner is None:
-                core = inside({c: (lo + (hi - lo) / 10, hi - (hi - lo) / 10) for c, (lo, hi) in bounds.items()})
-                inner = column_spreads(rows.where(core), measures)
-                outer = rows.where(inside(bounds) & ~core).persist()
+            if inner is None:
+                core = {c: (lo + (hi - lo) / 10, hi - (hi - lo) / 10) for c, (lo, hi) in bounds.items()}
+                outer, inner = split_common(df.where(inside(bounds)), measures, core)
             while i < len(measures):
                 spreads = column_spreads(outer.where(inside(bounds)), measures[i:])
                 for c, spread in spreads.items():
@@ -175,14 +169,13 @@ def sigma_filter_until_stable(
                     bounds[c] = max(lo, old[0]), min(hi, old[1])
                     if spread.least < lo or spread.greatest > hi:
                         removed = True
-                        if inner and inner[c].n and (inner[c].least < lo or inner[c].greatest > hi):
+                        if inner and inner[c].reaches_out_of(lo, hi):
                             outer.unpersist()
-                            outer, inner = rows, None
+                            outer, inner = df.select(*measures), None
                         break
         return df.where(inside(bounds)), passes
     finally:
         outer.unpersist()
-        rows.unpersist()
 
 
 # ---------------------------------------------------------------------------

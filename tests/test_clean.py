@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-
+import pytest
 
 from loadcast.functions.timeparse import parse_reading_time
+from loadcast.operators import cleaning
 from loadcast.operators.cleaning import drop_incomplete, sigma_filter, sigma_filter_sequential
 from loadcast.plans import clean as clean_plan
 from loadcast.plans.stages import clean_result
@@ -59,6 +60,29 @@ def test_sequential_order_matters(spark):
     assert ba.count() == 19
 
 
+def test_outlier_steps_read_few_rows(spark):
+    rows = spark.range(50_000).selectExpr("CAST(id % 1000 AS double) AS a", "IF(id % 5000 = 0, 1e9, CAST(id % 7 AS double)) AS b")
+    outer, common = cleaning.split_common(rows, ["a", "b"], cleaning.likely_ranges(rows, ["a", "b"]))
+    assert outer.count() == 10
+    whole = cleaning.column_spreads(rows, ["a", "b"])
+    for c, spread in cleaning.column_spreads(outer, ["a", "b"]).items():
+        merged = spread.merged(common[c])
+        assert (merged.n, merged.least, merged.greatest) == (whole[c].n, whole[c].least, whole[c].greatest)
+        assert merged.stddev == pytest.approx(whole[c].stddev)
+    outer.unpersist()
+
+
+@pytest.mark.parametrize("ranges", [{"a": (-1e12, 1e12), "b": (-1e12, 1e12)}, {"a": (10.0, 20.0), "b": (2.0, 3.0)}])
+def test_outlier_bounds_hold_whatever_the_sample_shows(spark, monkeypatch, ranges):
+    monkeypatch.setattr(cleaning, "likely_ranges", lambda *_: ranges)
+    values = [(float(i % 50), 4e3 if i % 100 == 0 else None if i % 90 == 0 else float(i % 7)) for i in range(1000)]
+    df = spark.createDataFrame([*values, (9e5, 1.0)], "a double, b double")
+    step_by_step = cleaning.sigma_filter(cleaning.sigma_filter(df, "a"), "b")
+    got, steps = sigma_filter_sequential(df, ["a", "b"])
+    assert [s.column for s in steps] == ["a", "b"]
+    assert sorted(got.collect()) == sorted(step_by_step.collect())
+
+
 def test_clean_readings_matches_sql(spark, sf01):
     res = clean_result(spark, sf01)
     con = duck(sf01)
