@@ -13,21 +13,15 @@ READING_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 def parse_reading_time(text: str | Column = "date") -> Column:
     """``M/d/yyyy H:mm`` text to a zone-free timestamp, NULL when unparseable.
 
-    The text is checked against the layout first, then its parts are built
-    into a ``timestamp_ntz`` with ``try_make_timestamp_ntz``, which yields
+    The text is checked against the layout first, then its parts are put in
+    the order of a ``timestamp_ntz`` text. ``try_cast`` yields
     NULL for impossible values (February 30, month 13, hour 24, minute 60).
     No session time zone is involved, so a wall-clock time that falls in a
     daylight-saving gap is kept as written.
     """
     col = F.col(text) if isinstance(text, str) else text
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, READING_TIME_PATTERN, i).cast("int")
-
-    return F.when(
-        col.rlike(READING_TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
-    )
+    ordered = F.regexp_replace(col, READING_TIME_PATTERN, "$3-$1-$2 $4:$5")
+    return F.when(col.rlike(READING_TIME_PATTERN), ordered.try_cast("timestamp_ntz"))
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:

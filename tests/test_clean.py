@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loadcast.functions.timeparse import parse_reading_time
+from loadcast.functions.timeparse import READING_TIME_PATTERN, parse_reading_time
 from loadcast.operators import cleaning
 from loadcast.operators.cleaning import drop_incomplete, sigma_filter, sigma_filter_sequential
 from loadcast.plans import clean as clean_plan
@@ -44,6 +44,10 @@ def test_sigma_filter_noop_cases(spark):
         assert sigma_filter(df, "x").count() == df.count()
 
 
+def test_time_text_is_matched_once_and_taken_apart_once():
+    assert str(parse_reading_time("date")).count(READING_TIME_PATTERN) <= 2
+
+
 def test_sequential_order_matters(spark):
     rows = []
     for i in range(1, 21):
