@@ -40,7 +40,7 @@ from loadcast.sources.tables import write_and_reload
 
 STAGES = ["raw", "complete", "distinct", "outliers_removed"]
 #: About so many rows are compared by one task when copies are dropped.
-ROWS_PER_PART = 500_000
+ROWS_PER_PART = 200_000
 
 
 def parsed_readings(raw: DataFrame, extra_measures: tuple[str, ...] = ()) -> DataFrame:

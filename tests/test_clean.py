@@ -110,3 +110,10 @@ def test_many_rows_are_dealt_out_before_copies_are_looked_for(spark, monkeypatch
     assert "HashAggregate" not in below_exchange
     found = {(r.line_no, r.energy): r._copies for r in copies.collect()}
     assert found == {(i, float(i % 7)): 2 if i < 30 else 1 for i in range(70)}
+
+
+def test_one_task_never_compares_more_lines_as_tables_grow(spark):
+    rows = spark.range(10).selectExpr("'a.csv' AS file_name", "CAST(id AS int) AS line_no")
+    parts = spark.sparkContext.defaultParallelism + 1
+    plan = clean_plan.counted_copies(rows, 200_000 * parts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and f", {parts}" in plan
